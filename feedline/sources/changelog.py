@@ -1,0 +1,60 @@
+"""Append-only change-log tables read as a current view (merge on read).
+
+A table is a folder of commits, ``<root>/commit=<id>/attempt=<token>/``, each
+a Parquet data set written by one Spark job. A commit counts once its
+``_SUCCESS`` marker exists; a retried commit id whose earlier attempt
+finished is skipped, so writes are idempotent per commit id. Nothing is ever
+deleted or rewritten: readers combine the commits (for example newest row
+per key), and a failed attempt is simply never read.
+"""
+
+from __future__ import annotations
+
+import uuid
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class ChangeLog:
+    def __init__(self, spark: SparkSession, root: str, schema: str):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.schema = schema
+
+    def _fs_path(self, path: str):
+        jvm = self.spark.sparkContext._jvm
+        hpath = jvm.org.apache.hadoop.fs.Path(path)
+        return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
+
+    def committed(self) -> dict[int, str]:
+        """Commit id -> folder of its first finished attempt."""
+        fs, pattern = self._fs_path(f"{self.root}/commit=*/attempt=*/_SUCCESS")
+        found: dict[int, str] = {}
+        for status in fs.globStatus(pattern) or []:
+            folder = status.getPath().getParent()
+            commit = int(folder.getParent().getName().split("=", 1)[1])
+            name = folder.toString()
+            if commit not in found or name < found[commit]:
+                found[commit] = name
+        return found
+
+    def next_commit(self) -> int:
+        done = self.committed()
+        return max(done) + 1 if done else 0
+
+    def append(self, df: DataFrame, commit: int) -> bool:
+        """Write ``df`` as commit ``commit`` unless that commit already finished."""
+        if commit in self.committed():
+            return False
+        target = f"{self.root}/commit={commit}/attempt=a{uuid.uuid4().hex}"
+        df.write.mode("errorifexists").parquet(target)
+        return True
+
+    def read(self) -> DataFrame:
+        """All finished commits, with an integer ``commit`` column."""
+        folders = sorted(self.committed().items())
+        if not folders:
+            return self.spark.createDataFrame([], f"{self.schema}, commit INT")
+        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*[f for _, f in folders])
+        return df.withColumn("commit", F.col("commit").cast("int")).drop("attempt")
