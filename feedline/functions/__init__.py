@@ -2,7 +2,7 @@
 
 from feedline.functions.fields import (
     CONTROL_AND_SPACE,
-    EMPTY_STRING_ARRAY,
+    empty_string_array,
     field,
     joined_fields,
     split_fields,
@@ -15,7 +15,7 @@ from feedline.functions.tokens import ASCII_WHITESPACE, split_tokens
 __all__ = [
     "ASCII_WHITESPACE",
     "CONTROL_AND_SPACE",
-    "EMPTY_STRING_ARRAY",
+    "empty_string_array",
     "field",
     "joined_fields",
     "split_fields",

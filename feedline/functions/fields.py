@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from feedline.functions._cols import as_col
 
-EMPTY_STRING_ARRAY = F.array().cast("array<string>")
+def empty_string_array() -> Column:
+    return F.array().cast("array<string>")
 
 # Characters U+0000 to U+0020: what a Java-style trim() strips from tags.
 CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
@@ -38,14 +39,14 @@ def split_fields(line: Column | str, sep: str = ",") -> Column:
     pattern = literal_pattern(sep)
     if len(sep) == 1:
         trimmed = F.rtrim(line, F.lit(sep))
-        return F.when((line != "") & (trimmed == ""), EMPTY_STRING_ARRAY).otherwise(
+        return F.when((line != "") & (trimmed == ""), empty_string_array()).otherwise(
             F.split(trimmed, pattern, -1)
         )
     parts = F.split(line, pattern, -1)
     trailing = F.array_position(F.reverse(F.transform(parts, lambda p: p != "")), True)
     return (
         F.when(line == "", F.array(F.lit("")))
-        .when(trailing == 0, EMPTY_STRING_ARRAY)
+        .when(trailing == 0, empty_string_array())
         .otherwise(F.slice(parts, F.lit(1), F.size(parts) - trailing + 1))
     )
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from feedline.functions._cols import as_col
-from feedline.functions.fields import EMPTY_STRING_ARRAY
+from feedline.functions.fields import empty_string_array
 
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 ASCII_WHITESPACE = " \t\n\x0b\f\r"
@@ -23,7 +23,7 @@ def split_tokens(text: Column | str) -> Column:
     """Array of the tokens of ``text``; NULL text gives NULL."""
     text = as_col(text)
     trimmed = F.rtrim(text, F.lit(ASCII_WHITESPACE))
-    return F.when((text != "") & (trimmed == ""), EMPTY_STRING_ARRAY).otherwise(
+    return F.when((text != "") & (trimmed == ""), empty_string_array()).otherwise(
         F.split(trimmed, WHITESPACE_RUN, -1)
     )
 
