@@ -11,7 +11,7 @@ def _qualified_root(spark: SparkSession, folder: str) -> str:
     hadoop_conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
     fs = path.getFileSystem(hadoop_conf)
-    return fs.makeQualified(path).toUri().toString().rstrip("/") + "/"
+    return fs.makeQualified(path).toString().rstrip("/") + "/"
 
 
 def read_text_files(spark: SparkSession, folder: str, line_sep: str | None = "\n") -> DataFrame:
