@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from feedline.functions import fields as fx
 from feedline.operators.aggregates import count_by_key, labelled_count, with_sorted_position
 from feedline.operators.filters import has_all_tags
+from feedline.operators.graph import connected_components
 from feedline.operators.records import guard_aborts, split_records
 from feedline.sources.landing import read_landing
 
@@ -177,6 +178,19 @@ def delimited_fields(lines: DataFrame, sep: str = ",") -> DataFrame:
     )
 
 
+def tag_components(lines: DataFrame) -> DataFrame:
+    """``tag, component``: tags linked by sharing a record, labelled by their
+    smallest tag. Each record links its tags to its own smallest tag (a star,
+    not all pairs), which connects the same tags."""
+    tag_sets = movie_records(lines, 3).select(F.array_sort(clean_tags()).alias("tags"))
+    vertices = tag_sets.select(F.explode("tags").alias("vertex"))
+    edges = tag_sets.where(F.size("tags") >= 2).select(
+        F.col("tags")[0].alias("src"), F.explode(F.slice("tags", 2, F.size("tags") - 1)).alias("dst")
+    )
+    labels = connected_components(vertices, edges.distinct())
+    return labels.select(F.col("vertex").alias("tag"), "component")
+
+
 # Jobs over the landing table -------------------------------------------------
 
 
@@ -251,3 +265,7 @@ def movie_line_check(spark: SparkSession, root: str) -> DataFrame:
 
 def split_movie_records(spark: SparkSession, root: str) -> DataFrame:
     return delimited_fields(_movies(spark, root, "path", "offset", "line"))
+
+
+def genre_components(spark: SparkSession, root: str) -> DataFrame:
+    return tag_components(_movies(spark, root, "line"))

@@ -67,10 +67,10 @@ def reviews_with_empty_user(lines: DataFrame) -> DataFrame:
     )
 
 
-def estimate_distinct_users(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    return well_formed_reviews(lines).agg(
-        F.approx_count_distinct("user_id", rsd).cast("double").alias("distinct_users")
-    )
+def estimate_distinct_users(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """``distinct_users``: HyperLogLog estimate from per-task fixed-size sketches."""
+    sketch = F.hll_sketch_agg("user_id", lg_k)
+    return well_formed_reviews(lines).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_users"))
 
 
 def review_word_counts(lines: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedline.functions.tokens import is_blank, split_tokens
 from feedline.operators.aggregates import append_summary, count_by_key, labelled_count, top_k
 from feedline.operators.deliveries import newest_delivery
+from feedline.operators.sketches import count_min_estimates, count_min_sketch, frequent_items, sketch_shape
 from feedline.sources.landing import read_landing
 
 LONG_TOKEN_LABEL = "Total count for token"
@@ -136,9 +137,41 @@ def lines_repeated_across_files(lines: DataFrame, min_paths: int = 2) -> DataFra
     )
 
 
-def estimate_distinct_tokens(lines: DataFrame, rsd: float = 0.005) -> DataFrame:
-    """``distinct_tokens``: HyperLogLog++ estimate of the distinct-token count."""
-    return tokens(lines).agg(F.approx_count_distinct("token", rsd).cast("double").alias("distinct_tokens"))
+def estimate_distinct_tokens(lines: DataFrame, lg_k: int = 16) -> DataFrame:
+    """``distinct_tokens``: HyperLogLog estimate of the distinct-token count.
+
+    Each task builds a fixed-size sketch (2^lg_k four-bit registers, about
+    0.4% relative error at the default) and the sketches are unioned, so the
+    estimate needs no shuffle of tokens.
+    """
+    sketch = F.hll_sketch_agg("token", lg_k)
+    return tokens(lines).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_tokens"))
+
+
+def sketched_token_counts(lines: DataFrame, epsilon: float = 0.0002, delta: float = 0.001) -> DataFrame:
+    """``token, n_est`` for every distinct token, read from a count-min sketch.
+
+    Estimates never undercount; with probability ``1 - delta`` a token's
+    estimate exceeds its count by at most ``epsilon`` times all occurrences.
+    The sketch itself has ``width * depth`` cells whatever the corpus size.
+    """
+    width, depth = sketch_shape(epsilon, delta)
+    toks = tokens(lines)
+    sketch = count_min_sketch(toks, "token", width, depth)
+    return count_min_estimates(toks.select("token").distinct(), "token", sketch, width, depth)
+
+
+def approximate_top_tokens(lines: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:
+    """``token, n_est`` for about the ``k`` most frequent tokens.
+
+    Each task streams its tokens through a Misra-Gries summary of at most
+    ``capacity`` counters; estimates undercount by at most
+    ``total / (capacity + 1)``, so every token far enough above the k-th
+    count is returned.
+    """
+    candidates = frequent_items(tokens(lines), "token", capacity)
+    ranked = top_k(candidates, k, [F.col("n_est").desc(), F.col("item").asc()])
+    return ranked.select(F.col("item").alias("token"), "n_est")
 
 
 # Jobs over the landing table -------------------------------------------------
@@ -194,3 +227,11 @@ def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
 
 def approx_distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
     return estimate_distinct_tokens(_text(spark, root))
+
+
+def sketch_token_count(spark: SparkSession, root: str) -> DataFrame:
+    return sketched_token_counts(_text(spark, root))
+
+
+def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    return approximate_top_tokens(_text(spark, root), k=20)
