@@ -31,9 +31,10 @@ def newest_delivery(df: DataFrame, max_broadcast_paths: int = 200_000) -> DataFr
     """Rows of the newest delivery of each path, each (path, offset) once.
 
     The per-path maximum is a small aggregate (one row per file). It is
-    joined back null-safely on (path, arrived_at); copies within the newest
-    delivery collapse in a final de-duplication by (path, offset), which is
-    partially aggregated before its shuffle.
+    joined back null-safely on (path, arrived_at). Rows equal in (path,
+    offset, arrived_at) are copies of one line, so a keys-only ``distinct``
+    leaves each (path, offset) of the newest delivery once; it is partially
+    aggregated before its shuffle.
     """
     newest = newest_arrival_per_path(df).withColumnRenamed("path", "_path")
     kept = join_small(
@@ -42,7 +43,7 @@ def newest_delivery(df: DataFrame, max_broadcast_paths: int = 200_000) -> DataFr
         (df["path"] == F.col("_path")) & df["arrived_at"].eqNullSafe(F.col("newest")),
         max_rows=max_broadcast_paths,
     ).drop("_path", "newest")
-    return kept.dropDuplicates(["path", "offset"])
+    return kept.distinct()
 
 
 def drop_repeated_rows(df: DataFrame, columns: Sequence[str] = tuple(LANDING_COLUMNS)) -> DataFrame:

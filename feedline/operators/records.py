@@ -10,9 +10,23 @@ from feedline.functions import fields as fx
 ON_ERROR_CHOICES = ("drop", "fail")
 
 
+def compute_once(df: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that are evaluated once per row.
+
+    Catalyst substitutes a projected expression into every filter and
+    projection that references it, so a ``split`` used by four predicates
+    runs four times per row. Producing the values through a one-element
+    ``inline`` generator keeps them as real columns: later predicates read
+    them instead of recomputing them. The generator stays inside code
+    generation and emits exactly one row per input row.
+    """
+    structs = F.struct(*[expr.alias(name) for name, expr in columns.items()])
+    return df.select("*", F.inline(F.array(structs)))
+
+
 def split_records(df: DataFrame, sep: str = ",", line: str = "line") -> DataFrame:
     """Add ``fields`` (the split line) and ``n_fields`` (its size, INT)."""
-    return df.withColumn("fields", fx.split_fields(line, sep)).withColumn(
+    return compute_once(df, fields=fx.split_fields(line, sep)).withColumn(
         "n_fields", F.when(F.col("fields").isNotNull(), F.size("fields")).cast("int")
     )
 

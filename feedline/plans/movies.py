@@ -17,7 +17,7 @@ from feedline.functions import fields as fx
 from feedline.operators.aggregates import count_by_key, labelled_count, with_sorted_position
 from feedline.operators.filters import has_all_tags
 from feedline.operators.graph import connected_components
-from feedline.operators.records import guard_aborts, split_records
+from feedline.operators.records import compute_once, guard_aborts, split_records
 from feedline.sources.landing import read_landing
 
 DOCUMENTARY_LABEL = "Documentary movies count in 1995"
@@ -87,14 +87,14 @@ def all_tags_count(
 ) -> DataFrame:
     """``label, n``: records whose trimmed tag set holds every wanted tag."""
     recs = _guarded(lines, 2, on_error, "drama_romantic_count")
-    kept = recs.where(F.col("line").isNotNull() & (F.col("n_fields") >= 3)).withColumn(
-        "tags", fx.tag_list(fx.field("fields", 2))
+    kept = compute_once(
+        recs.where(F.col("line").isNotNull() & (F.col("n_fields") >= 3)), tags=fx.tag_list(fx.field("fields", 2))
     )
     return labelled_count(kept.where(has_all_tags("tags", wanted)), label)
 
 
 def with_all_tags(lines: DataFrame, wanted: Sequence[str] = ("Comedy", "Drama")) -> DataFrame:
-    recs = movie_records(lines, 3).withColumn("tags", fx.tag_list("genres"))
+    recs = compute_once(movie_records(lines, 3), tags=fx.tag_list("genres"))
     return recs.where(has_all_tags("tags", wanted)).select("title", fx.joined_fields("fields").alias("record"))
 
 
@@ -128,7 +128,7 @@ def tag_pair_counts(lines: DataFrame) -> DataFrame:
     Pairs are formed inside each record's own (small) tag set, then counted
     with a partially aggregated ``groupBy``.
     """
-    tags = F.array_sort(clean_tags())
+    tags = F.col("tags")
     pairs = F.flatten(
         F.transform(
             tags,
@@ -138,7 +138,8 @@ def tag_pair_counts(lines: DataFrame) -> DataFrame:
             ),
         )
     )
-    exploded = movie_records(lines, 3).select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
+    tagged = compute_once(movie_records(lines, 3), tags=F.array_sort(clean_tags()))
+    exploded = tagged.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
     return count_by_key(exploded, "tag_a", "tag_b")
 
 
@@ -182,7 +183,7 @@ def tag_components(lines: DataFrame) -> DataFrame:
     """``tag, component``: tags linked by sharing a record, labelled by their
     smallest tag. Each record links its tags to its own smallest tag (a star,
     not all pairs), which connects the same tags."""
-    tag_sets = movie_records(lines, 3).select(F.array_sort(clean_tags()).alias("tags"))
+    tag_sets = compute_once(movie_records(lines, 3), tags=F.array_sort(clean_tags())).select("tags")
     vertices = tag_sets.select(F.explode("tags").alias("vertex"))
     edges = tag_sets.where(F.size("tags") >= 2).select(
         F.col("tags")[0].alias("src"), F.explode(F.slice("tags", 2, F.size("tags") - 1)).alias("dst")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from feedline.functions import fields as fx
 from feedline.operators.deliveries import newest_delivery
 from feedline.operators.joins import join_small
-from feedline.operators.records import guard_aborts, split_records
+from feedline.operators.records import compute_once, guard_aborts, split_records
 from feedline.sources.landing import read_landing
 
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -24,9 +24,9 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``n_fields``, ``date``, ``station``, ``temperature``,
     ``year`` and the ``usable`` flag to landing rows."""
-    recs = split_records(lines)
+    recs = compute_once(split_records(lines), temperature=fx.strict_int(fx.field("fields", 2)))
     date = fx.field("fields", 0)
-    temperature = fx.strict_int(fx.field("fields", 2))
+    temperature = F.col("temperature")
     usable = (
         F.col("line").isNotNull()
         & (F.col("n_fields") == 3)
@@ -37,7 +37,6 @@ def parse_readings(lines: DataFrame) -> DataFrame:
         "*",
         date.alias("date"),
         fx.field("fields", 1).alias("station"),
-        temperature.alias("temperature"),
         fx.year_prefix(date).alias("year"),
         F.coalesce(usable, F.lit(False)).alias("usable"),
     )

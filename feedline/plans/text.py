@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from feedline.functions.tokens import is_blank, split_tokens
 from feedline.operators.aggregates import append_summary, count_by_key, labelled_count, top_k
 from feedline.operators.deliveries import newest_delivery
+from feedline.operators.records import compute_once
 from feedline.operators.sketches import count_min_estimates, count_min_sketch, frequent_items, sketch_shape
 from feedline.sources.landing import read_landing
 
@@ -90,7 +91,8 @@ def token_length_distribution(lines: DataFrame) -> DataFrame:
 
 def count_bigrams(lines: DataFrame) -> DataFrame:
     """``first, second, n``: adjacent token pairs within one line."""
-    toks = split_tokens("line")
+    lines = compute_once(lines.where(F.col("line").isNotNull()), toks=split_tokens("line"))
+    toks = F.col("toks")
     size = F.size(toks)
     pairs = F.when(
         size >= 2,
@@ -100,7 +102,7 @@ def count_bigrams(lines: DataFrame) -> DataFrame:
             lambda a, b: F.struct(a.alias("first"), b.alias("second")),
         ),
     )
-    exploded = lines.where(F.col("line").isNotNull()).select(F.explode(pairs).alias("pair"))
+    exploded = lines.select(F.explode(pairs).alias("pair"))
     return count_by_key(exploded.select("pair.first", "pair.second"), "first", "second")
 
 
