@@ -73,9 +73,12 @@ def with_sorted_position(df: DataFrame, order: Sequence[Column | str], out: str
     ``monotonically_increasing_id`` counts rows in order, and each partition's
     first position comes from a running sum over per-partition row counts
     (one small row per partition), so no step gathers the data in one task.
-    Rows equal in every ``order`` column are interchangeable.
+    Rows equal in every ``order`` column are interchangeable; a per-row
+    tiebreaker lets the range partitioner split a long run of equal keys
+    over several tasks instead of one.
     """
-    sorted_rows = df.orderBy(*order).select(
+    tiebreak = F.monotonically_increasing_id().alias("_tiebreak")
+    sorted_rows = df.select("*", tiebreak).orderBy(*order, "_tiebreak").drop("_tiebreak").select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row_id")
     )
     sizes = sorted_rows.groupBy("_part").agg(

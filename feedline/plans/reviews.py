@@ -90,7 +90,7 @@ def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFr
 
 
 def _reviews(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    df = read_landing(spark, root, "raw_reviews")
+    df = read_landing(spark, root, "raw_reviews", spread=True)
     return df.select(*cols) if cols else df
 
 

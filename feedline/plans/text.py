@@ -180,7 +180,7 @@ def approximate_top_tokens(lines: DataFrame, k: int = 20, capacity: int = 2000)
 
 
 def _text(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_landing(spark, root, "raw_text").select(*(cols or ("line",)))
+    return read_landing(spark, root, "raw_text", spread=True).select(*(cols or ("line",)))
 
 
 def token_count(spark: SparkSession, root: str) -> DataFrame:
@@ -220,7 +220,7 @@ def case_folded_token_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
-    return line_stats_per_file(newest_delivery(read_landing(spark, root, "raw_text")))
+    return line_stats_per_file(newest_delivery(read_landing(spark, root, "raw_text", spread=True)))
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -18,10 +18,19 @@ def landing_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
-def read_landing(spark: SparkSession, root: str, table: str) -> DataFrame:
+def read_landing(spark: SparkSession, root: str, table: str, spread: bool = False) -> DataFrame:
     """Read one landing table stored as Parquet under ``root``.
 
     The scan is lazy: later ``select``/``where`` calls prune columns and push
-    filters into the Parquet reader.
+    filters into the Parquet reader. With ``spread``, a scan that yields fewer
+    splits than the session's default parallelism (a small table stored as
+    one row group) is dealt round-robin over that many tasks, so per-line
+    work such as tokenizing uses every core; a large input already has more
+    splits than cores and is left as it is.
     """
-    return spark.read.parquet(landing_path(root, table))
+    df = spark.read.parquet(landing_path(root, table))
+    if spread:
+        parallelism = spark.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() < parallelism:
+            df = df.repartition(parallelism)
+    return df
