@@ -135,7 +135,9 @@ def review_token_count(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_lines(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    return sample_rows(_reviews(spark, root), fraction, seed)
+    """Sample of the review rows as stored (no spreading, so the partition
+    layout, and with it the sample, depends only on the input files)."""
+    return sample_rows(read_landing(spark, root, "raw_reviews"), fraction, seed)
 
 
 def drop_repeated_review_rows(spark: SparkSession, root: str) -> DataFrame:
