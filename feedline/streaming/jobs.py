@@ -89,7 +89,11 @@ def run_reviews_per_arrival_day(
     can no longer change; rows without an arrival time are skipped.
     """
     stream = landing_stream(spark, source, max_files_per_trigger).where(F.col("arrived_at").isNotNull())
-    events = reviews.well_formed_reviews(stream).withColumn("event_time", F.col("arrived_at").cast("timestamp"))
+    # Watermarks need a zoned timestamp: read the wall-clock arrival as UTC so
+    # that one-day windows start at wall-clock midnight in any session zone.
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    event_time = F.to_utc_timestamp(F.col("arrived_at").cast("timestamp"), zone)
+    events = reviews.well_formed_reviews(stream).withColumn("event_time", event_time)
     counts = (
         events.withWatermark("event_time", allowed_lateness)
         .groupBy(
