@@ -7,13 +7,20 @@ import uuid
 
 from pyspark.sql import SparkSession
 
-# Settings every job assumes: adaptive execution (runtime coalescing,
-# skew-join splitting and size-checked broadcast conversion) and UTC.
+# Settings every job assumes: adaptive execution (runtime coalescing of
+# small shuffle partitions toward the advisory size, skew-join splitting),
+# UTC, and the RocksDB state store so streaming state (a whole vocabulary or
+# voter roll) lives off the JVM heap and is checkpointed incrementally.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.session.timeZone": "UTC",
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
