@@ -24,10 +24,25 @@ CONTROL_AND_SPACE = "".join(chr(code) for code in range(0x21))
 INT_TEXT = r"\A[+-]?[0-9]+\z"
 
 
+# Characters with a meaning in Java regular expressions.
+REGEX_META = ".$|()[]{}^?*+\\"
+
+
 def literal_pattern(sep: str) -> str:
-    """Java regex that matches ``sep`` literally (``split`` takes a regex)."""
+    """Java regex that matches ``sep`` literally (``split`` takes a regex).
+
+    A one-character separator is written as itself, or as a backslash and
+    itself when it is a regex metacharacter: Java's ``String.split`` splits
+    such patterns without compiling a regex for every row.
+    """
     if not sep:
         raise ValueError("separator must not be empty")
+    if len(sep) == 1:
+        if sep in REGEX_META:
+            return "\\" + sep
+        if sep.isalnum():
+            return "\\Q" + sep + "\\E"
+        return sep
     if "\\E" in sep:
         return "".join("\\" + ch if not ch.isalnum() else ch for ch in sep)
     return "\\Q" + sep + "\\E"

@@ -31,3 +31,11 @@ def read_text_files(spark: SparkSession, folder: str, line_sep: str | None = "\n
     file_path = F.col("_metadata.file_path")
     relative = F.when(file_path.startswith(root), F.substring(file_path, len(root) + 1, 1 << 30)).otherwise(file_path)
     return lines.select(relative.alias("path"), F.col("value").alias("line"))
+
+
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """One ``line`` row per line of a file or folder, blank lines included.
+
+    LF, CR and CRLF all end a line, as in most delivered text.
+    """
+    return read_text_files(spark, path, line_sep=None).select("line")
