@@ -3,7 +3,6 @@
 import math
 import random
 
-from pyspark.sql import functions as F
 
 from feedline.plans import movies, reviews, temperatures, text
 from feedline.sources.landing import read_landing

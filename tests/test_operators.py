@@ -69,6 +69,7 @@ def test_compute_once_keeps_one_row_per_input(spark):
 
 
 def test_voter_roll_prefers_later_arrival_path_and_offset(spark):
+    # Made-up voter records for the test.
     rows = [
         ("p/2", 9, "1,Ann,F,30", None),
         ("p/1", 1, "1,Ann,F,31", T1),

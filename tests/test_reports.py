@@ -5,6 +5,7 @@ import pytest
 from feedline.plans import movies, reviews, temperatures, text, voters
 from tests.conftest import landing_rows
 
+# Made-up lines for the tests, including deliberately malformed ones.
 TEXT_BASIC = ["Train To Town at Midnight", "Train To Town at Sunrise", "Train To Town at AM"]
 TEXT_EDGE = [" lead word", "", "   ", "word\tWord word,  ", "AverageCount", None]
 TEMPERATURES = [

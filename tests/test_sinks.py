@@ -66,6 +66,7 @@ def test_runner_restart_writes_only_missing_reports(spark, tmp_path, data_dir):
 
 
 def test_read_text_files_keeps_source_and_odd_lines(spark, tmp_path):
+    # Made-up files for the test, with control characters on purpose.
     root = tmp_path / "landing"
     (root / "a" / "b").mkdir(parents=True)
     (root / "a" / "b" / "one.txt").write_bytes("x y\n\n  \n\x0bvt\x0c\nno break\n".encode("utf-8"))

@@ -41,6 +41,7 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
+# Made-up deliveries for the tests.
 TEXT_SPECS = [
     ("landing/books/2021/02/27/a.txt", None, ["old backfill line", ""]),
     ("landing/books/2021/02/28/b.txt", T0, ["the cat", "  the dog  ", "", "\t", None]),
@@ -99,6 +100,7 @@ def test_reviews_streams_match_batch(spark, tmp_path):
 
 
 def test_voter_roll_stream_matches_batch_roll(spark, tmp_path):
+    # Made-up voter records for the test.
     specs = [
         ("landing/voters/2021/02/01/v.csv", None, ["id,name,gender,age", "1,Ann Lee,F,30", "2,Bo Ray,M,41"]),
         ("landing/voters/2021/02/02/v.csv", T0, ["1,Ann Lee,F,31", "3,Cy Dee,f,22", "x,Bad Id,F,20"]),

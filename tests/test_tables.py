@@ -34,6 +34,7 @@ def test_snapshot_merge_is_idempotent_and_newer_delivery_replaces_path(spark, tm
 
 def test_voter_roll_merge_inserts_updates_and_ignores_reruns(spark, tmp_path):
     root = str(tmp_path / "roll")
+    # Made-up voter records for the test.
     first = spark.createDataFrame(
         [("v/1", 0, "id,name,gender,age", T1), ("v/1", 19, "1,Ann Lee,F,30", T1), ("v/1", 34, "2,Bo Ray,M,41", T1)],
         SCHEMA,
