@@ -115,6 +115,7 @@ REFERENCE_SQL.update(
         "split_records": "split_movie_records.sql",
         "latest_deliveries_table": "latest_deliveries.sql",
         "write_key_value": "review_count_lines.sql",
+        "genre_components": "genre_components.sql",
     }
 )
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,6 +49,18 @@ REPORTS = (
 )
 
 
+def report_rows_sql() -> str:
+    """SQL for ``report, rows``: the row count of every report's own SQL."""
+    folder = Path(__file__).resolve().parent
+    parts = [
+        f"SELECT '{r.name}' AS report, CAST(count(*) AS BIGINT) AS rows FROM (\n"
+        + (folder / f"{r.name}.sql").read_text().strip()
+        + "\n)"
+        for r in REPORTS
+    ]
+    return "\nUNION ALL\n".join(parts)
+
+
 def _fs(spark: SparkSession, path: str):
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)

@@ -126,3 +126,20 @@ def test_genre_components_match_union_find(spark):
         if line and len(line.rstrip(",").split(",")) >= 3
     ]
     assert got == _brute_components(tag_sets)
+
+
+def test_case_folding_matches_full_lower_case_mapping(spark, data_dir):
+    for sf in ("sf0.01", "odd"):
+        lines = read_landing(spark, f"{data_dir}/{sf}", "raw_text")
+        expected = {}
+        for token, n in _exact_counts(spark, f"{data_dir}/{sf}").items():
+            expected[token.lower()] = expected.get(token.lower(), 0) + n
+        got = {r.token: r.n for r in text.count_tokens_case_folded(lines).collect()}
+        assert got == expected
+
+
+def test_case_folding_ignores_input_case(spark):
+    lower = landing_rows(spark, ["the cat", "The CAT sat", "ΟΔΟΣ οδος"])
+    upper = landing_rows(spark, ["THE CAT", "the cat SAT", "οδος ΟΔΟΣ"])
+    fold = text.count_tokens_case_folded
+    assert sorted(map(tuple, fold(lower).collect())) == sorted(map(tuple, fold(upper).collect()))
