@@ -135,6 +135,30 @@ def yearly_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def write_readings_table(readings: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
+    """Write typed readings as a Parquet table partitioned by year.
+
+    Each task writes its own rows into the year folders it sees, so no year
+    is gathered into one task; queries filtering on year read only that
+    folder.
+    """
+    (
+        readings.write.mode("errorifexists")
+        .option("maxRecordsPerFile", max_rows_per_file)
+        .partitionBy("year")
+        .parquet(path)
+    )
+
+
+def quarantine_then_report(lines: DataFrame, quarantine_path: str, report_path: str) -> None:
+    """Write unusable lines (with reasons) to a quarantine table, then the
+    yearly-minimum report of the usable rest as ``year TAB min`` text."""
+    from feedline.sources.key_value import write_key_value
+
+    quarantined_lines(lines).write.mode("errorifexists").parquet(quarantine_path)
+    write_key_value(yearly_minimum(lines), report_path, "year", "min_temperature")
+
+
 # Jobs over the landing table -------------------------------------------------
 
 

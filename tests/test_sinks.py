@@ -78,3 +78,19 @@ def test_read_text_files_keeps_source_and_odd_lines(spark, tmp_path):
         ("a/b/one.txt", "\x0bvt\x0c"), ("a/b/one.txt", "no break"),
         ("two.txt", "last line without newline"),
     ])
+
+
+def test_readings_table_and_quarantine(spark, tmp_path):
+    from feedline.plans import temperatures
+
+    # Made-up readings for the test, some deliberately malformed.
+    lines = landing_rows(spark, ["date,station,temp", "2020-01-05,S1,-3", "2021-02-01,S2,+4", "93,S1,1", None])
+    temperatures.write_readings_table(temperatures.typed_readings(lines), str(tmp_path / "readings"))
+    assert sorted(p for p in os.listdir(tmp_path / "readings") if p.startswith("year=")) == ["year=2020", "year=2021"]
+    back = spark.read.parquet(str(tmp_path / "readings")).where("year = '2020'")
+    assert [(r.station, r.temperature) for r in back.collect()] == [("S1", -3)]
+    temperatures.quarantine_then_report(lines, str(tmp_path / "quarantine"), str(tmp_path / "report"))
+    reasons = sorted(r.reason for r in spark.read.parquet(str(tmp_path / "quarantine")).collect())
+    assert reasons == ["bad_temperature", "null_line", "short_date"]
+    report = [r.line for r in read_written_lines(spark, str(tmp_path / "report")).orderBy("pos").collect()]
+    assert report == ["2020\t-3", "2021\t4"]
