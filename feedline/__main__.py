@@ -33,6 +33,7 @@ def _session() -> SparkSession:
 
 
 def main(argv: list[str] | None = None) -> None:
+    """Parse the command line and run it."""
     parser = argparse.ArgumentParser(prog="feedline")
     sub = parser.add_subparsers(dest="command", required=True)
     sub.add_parser("list")

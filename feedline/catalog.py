@@ -123,4 +123,5 @@ SQL_DIR = Path(__file__).resolve().parent / "plans"
 
 
 def reference_sql(file_name: str) -> str:
+    """Text of a reference SQL file in ``feedline/plans``."""
     return (SQL_DIR / file_name).read_text()

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from feedline.functions._cols import as_col
 
 def empty_string_array() -> Column:
+    """An empty ``array<string>`` literal."""
     return F.array().cast("array<string>")
 
 # Characters U+0000 to U+0020: what a Java-style trim() strips from tags.

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 
 
 def count_by_key(df: DataFrame, *keys: str, out: str = "n") -> DataFrame:
+    """``keys..., n``: rows per key combination (NULL keys form one group)."""
     return df.groupBy(*keys).agg(F.count(F.lit(1)).alias(out))
 
 
 def min_by_key(df: DataFrame, key: str, value: str, out: str | None = None) -> DataFrame:
+    """``key, min_<value>``: the smallest value per key."""
     return df.groupBy(key).agg(F.min(value).alias(out or f"min_{value}"))
 
 
@@ -40,6 +42,7 @@ def mean_count_per_key(counts: DataFrame, n: str = "n") -> DataFrame:
 
 
 def distinct_keys(df: DataFrame, *keys: str) -> DataFrame:
+    """One row per distinct key combination."""
     return df.select(*keys).distinct()
 
 

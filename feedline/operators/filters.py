@@ -29,6 +29,7 @@ def filter_min_length(df: DataFrame, col: str, n: int) -> DataFrame:
 
 
 def has_all_tags(col: str, wanted: Iterable[str]):
+    """Condition: the array column holds every wanted tag."""
     cond = F.lit(True)
     for tag in wanted:
         cond = cond & F.array_contains(F.col(col), tag)

@@ -49,14 +49,17 @@ def project_fields(df: DataFrame, **positions: int) -> DataFrame:
 
 
 def with_year_prefix(df: DataFrame, col: str, out: str = "year") -> DataFrame:
+    """Add the first four characters of ``col`` (NULL when shorter)."""
     return df.withColumn(out, fx.year_prefix(col))
 
 
 def with_parsed_int(df: DataFrame, col: str, out: str) -> DataFrame:
+    """Add ``col`` parsed as a strict signed 32-bit integer (NULL when invalid)."""
     return df.withColumn(out, fx.strict_int(col))
 
 
 def with_joined_fields(df: DataFrame, sep: str = ",", out: str = "record") -> DataFrame:
+    """Add ``record``: the fields joined again with ``sep``."""
     return df.withColumn(out, fx.joined_fields("fields", sep))
 
 

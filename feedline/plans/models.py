@@ -143,8 +143,10 @@ def suggest_genres(lines: DataFrame, top_labels: int = 30, suggestions: int = 3,
 
 
 def station_temperature_clusters(spark: SparkSession, root: str) -> DataFrame:
+    """``station, cluster, n, mean_temperature, profile``: k-means clusters of seasonal profiles."""
     return cluster_stations(read_landing(spark, root, "raw_temperatures").select("line"))
 
 
 def genre_from_title_model(spark: SparkSession, root: str) -> DataFrame:
+    """``title, tags, suggested, hit`` for held-out records scored by the title-word model."""
     return suggest_genres(read_landing(spark, root, "raw_movies").select("line"))

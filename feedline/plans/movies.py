@@ -94,15 +94,18 @@ def all_tags_count(
 
 
 def with_all_tags(lines: DataFrame, wanted: Sequence[str] = ("Comedy", "Drama")) -> DataFrame:
+    """``title, record`` of records whose tag set holds every wanted tag."""
     recs = compute_once(movie_records(lines, 3), tags=fx.tag_list("genres"))
     return recs.where(has_all_tags("tags", wanted)).select("title", fx.joined_fields("fields").alias("record"))
 
 
 def named_fields(lines: DataFrame) -> DataFrame:
+    """``title, movie_id, genres, year`` of records with at least four fields."""
     return movie_records(lines, 4).select("title", "movie_id", "genres", "year")
 
 
 def genre_sets(lines: DataFrame) -> DataFrame:
+    """``title, movie_id, tags``: trimmed, de-duplicated, byte-sorted tags joined with ``|``."""
     tags = F.array_join(F.array_sort(F.array_distinct(fx.tag_list("genres"))), "|")
     return movie_records(lines, 3).select("title", "movie_id", tags.alias("tags"))
 
@@ -113,11 +116,13 @@ def clean_tags(genres: str = "genres"):
 
 
 def tag_counts(lines: DataFrame) -> DataFrame:
+    """``tag, n``: records carrying each non-empty tag, once per record."""
     tagged = movie_records(lines, 3).select(F.explode(clean_tags()).alias("tag"))
     return count_by_key(tagged, "tag")
 
 
 def tag_year_counts(lines: DataFrame) -> DataFrame:
+    """``tag, year, n`` over records with at least four fields."""
     tagged = movie_records(lines, 4).select(F.explode(clean_tags()).alias("tag"), "year")
     return count_by_key(tagged, "tag", "year")
 
@@ -144,16 +149,19 @@ def tag_pair_counts(lines: DataFrame) -> DataFrame:
 
 
 def repeated_records(lines: DataFrame) -> DataFrame:
+    """``record, n``: rejoined records occurring at least twice."""
     recs = movie_records(lines, 0).select(fx.joined_fields("fields").alias("record"))
     return count_by_key(recs, "record").where(F.col("n") >= 2)
 
 
 def titles_under_several_ids(lines: DataFrame) -> DataFrame:
+    """``title, n_ids`` for titles seen under at least two movie ids."""
     pairs = movie_records(lines, 2).select("title", "movie_id").distinct()
     return pairs.groupBy("title").agg(F.count(F.lit(1)).alias("n_ids")).where(F.col("n_ids") >= 2)
 
 
 def records_per_year(lines: DataFrame) -> DataFrame:
+    """``year, n``: records per year field as text."""
     return count_by_key(movie_records(lines, 4), "year")
 
 
@@ -174,6 +182,7 @@ def aborting_lines(lines: DataFrame) -> DataFrame:
 
 
 def delimited_fields(lines: DataFrame, sep: str = ",") -> DataFrame:
+    """``path, offset, line, fields, n_fields`` for every non-NULL line."""
     return split_records(lines.where(F.col("line").isNotNull()), sep).select(
         "path", "offset", "line", "fields", "n_fields"
     )
@@ -201,72 +210,90 @@ def _movies(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def comedy_movies(spark: SparkSession, root: str, on_error: str = "drop") -> DataFrame:
+    """``title, record`` of every record whose genres field contains ``Comedy``."""
     return movies_in_genre(_movies(spark, root, "line"), on_error=on_error)
 
 
 def documentary_count_1995(spark: SparkSession, root: str, on_error: str = "drop") -> DataFrame:
+    """``label, n``: Documentary records whose year field is exactly ``1995``."""
     return genre_year_count(_movies(spark, root, "line"), on_error=on_error)
 
 
 def missing_genre_count(spark: SparkSession, root: str) -> DataFrame:
+    """``label, n``: records whose genres field is empty."""
     return missing_genres(_movies(spark, root, "line"))
 
 
 def gold_titles(spark: SparkSession, root: str) -> DataFrame:
+    """``title``: distinct titles containing ``Gold`` (case-sensitive)."""
     return titles_containing(_movies(spark, root, "line"))
 
 
 def drama_romantic_count(spark: SparkSession, root: str, on_error: str = "drop") -> DataFrame:
+    """``label, n``: records whose tag set holds both ``Drama`` and ``Romantic``."""
     return all_tags_count(_movies(spark, root, "line"), on_error=on_error)
 
 
 def movies_with_all_genres(spark: SparkSession, root: str) -> DataFrame:
+    """``title, record`` of records tagged both ``Comedy`` and ``Drama``."""
     return with_all_tags(_movies(spark, root, "line"))
 
 
 def project_movie_fields(spark: SparkSession, root: str) -> DataFrame:
+    """``title, movie_id, genres, year`` as written."""
     return named_fields(_movies(spark, root, "line"))
 
 
 def movie_genre_sets(spark: SparkSession, root: str) -> DataFrame:
+    """``title, movie_id, tags`` with normalised tag sets."""
     return genre_sets(_movies(spark, root, "line"))
 
 
 def genre_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``tag, n``: records per genre tag."""
     return tag_counts(_movies(spark, root, "line"))
 
 
 def genre_year_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``tag, year, n``: records per genre tag and year field."""
     return tag_year_counts(_movies(spark, root, "line"))
 
 
 def genre_pair_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``tag_a, tag_b, n``: records holding each pair of distinct tags."""
     return tag_pair_counts(_movies(spark, root, "line"))
 
 
 def duplicate_movie_records(spark: SparkSession, root: str) -> DataFrame:
+    """``record, n`` for records occurring more than once."""
     return repeated_records(_movies(spark, root, "line"))
 
 
 def titles_with_multiple_ids(spark: SparkSession, root: str) -> DataFrame:
+    """``title, n_ids`` for titles under more than one movie id."""
     return titles_under_several_ids(_movies(spark, root, "line"))
 
 
 def movies_per_year(spark: SparkSession, root: str) -> DataFrame:
+    """``year, n``: records per year field."""
     return records_per_year(_movies(spark, root, "line"))
 
 
 def movie_titles_sorted(spark: SparkSession, root: str) -> DataFrame:
+    """``pos, title, record`` in ascending title, then record, byte order."""
     return sorted_catalogue(_movies(spark, root, "line"))
 
 
 def movie_line_check(spark: SparkSession, root: str) -> DataFrame:
+    """``path, offset, line, n_fields, jobs``: lines a positional movie report would abort on."""
     return aborting_lines(_movies(spark, root, "path", "offset", "line"))
 
 
 def split_movie_records(spark: SparkSession, root: str) -> DataFrame:
+    """``path, offset, line, fields, n_fields`` for every movie line."""
     return delimited_fields(_movies(spark, root, "path", "offset", "line"))
 
 
 def genre_components(spark: SparkSession, root: str) -> DataFrame:
+    """``tag, component``: connected components of tags that share a record."""
     return tag_components(_movies(spark, root, "line"))

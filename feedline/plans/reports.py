@@ -102,6 +102,7 @@ def run_all_reports(spark: SparkSession, input_root: str, output_root: str) -> D
 
 
 def all_reports(spark: SparkSession, root: str, output_root: str | None = None) -> DataFrame:
+    """Write the eleven line reports under a new scratch folder (or ``output_root``) and count their rows."""
     return run_all_reports(spark, root, output_root or scratch_path(spark, "reports"))
 
 

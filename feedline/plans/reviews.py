@@ -21,6 +21,7 @@ from feedline.sources.landing import read_landing
 
 
 def well_formed_reviews(lines: DataFrame) -> DataFrame:
+    """Non-NULL 3-field review lines with ``review_id, user_id, review`` as written."""
     recs = split_records(lines)
     return recs.where(F.col("line").isNotNull() & (F.col("n_fields") == 3)).select(
         "*",
@@ -36,23 +37,28 @@ def count_per_user(lines: DataFrame) -> DataFrame:
 
 
 def mean_per_user(lines: DataFrame) -> DataFrame:
+    """``total, n_keys, mean_count`` over per-user review counts."""
     return mean_count_per_key(count_per_user(lines))
 
 
 def busiest_users(lines: DataFrame, k: int = 10) -> DataFrame:
+    """``rank, user_id, n`` for the ``k`` users with the most reviews (ties by user id)."""
     ranked = top_k(count_per_user(lines), k, [F.col("n").desc(), F.col("user_id").asc()])
     return ranked.select("rank", "user_id", "n")
 
 
 def users_with_at_least(lines: DataFrame, min_reviews: int = 5) -> DataFrame:
+    """``user_id, n`` for users with at least ``min_reviews`` reviews."""
     return count_per_user(lines).where(F.col("n") >= min_reviews)
 
 
 def mentions_per_user(lines: DataFrame, term: str = "guitar") -> DataFrame:
+    """``user_id, n``: reviews whose text contains ``term`` (case-sensitive)."""
     return count_by_key(well_formed_reviews(lines).where(F.col("review").contains(term)), "user_id")
 
 
 def length_stats_per_user(lines: DataFrame) -> DataFrame:
+    """``user_id, n, max_chars, mean_chars`` over review lengths in code points."""
     length = F.char_length("review")
     return well_formed_reviews(lines).groupBy("user_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -62,6 +68,7 @@ def length_stats_per_user(lines: DataFrame) -> DataFrame:
 
 
 def reviews_with_empty_user(lines: DataFrame) -> DataFrame:
+    """``path, offset, review_id, review`` of reviews whose user id field is empty."""
     return well_formed_reviews(lines).where(F.col("user_id") == "").select(
         "path", "offset", "review_id", "review"
     )
@@ -74,6 +81,7 @@ def estimate_distinct_users(lines: DataFrame, lg_k: int = 16) -> DataFrame:
 
 
 def review_word_counts(lines: DataFrame) -> DataFrame:
+    """``token, n`` over the review text, tokenized like the prose corpus."""
     return count_tokens(well_formed_reviews(lines).select("review"), text="review")
 
 
@@ -95,42 +103,52 @@ def _reviews(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def reviews_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, n``: well-formed review lines per user id as written."""
     return count_per_user(_reviews(spark, root, "line"))
 
 
 def reviews_per_user_deduplicated(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, n`` over the newest delivery of each file, each offset once."""
     return count_per_user(newest_delivery(_reviews(spark, root)))
 
 
 def mean_reviews_per_user(spark: SparkSession, root: str) -> DataFrame:
+    """``total, n_keys, mean_count``: reviews, users and floor(reviews / users)."""
     return mean_per_user(_reviews(spark, root, "line"))
 
 
 def top_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """``rank, user_id, n`` for the ten busiest reviewers."""
     return busiest_users(_reviews(spark, root, "line"), k=10)
 
 
 def users_with_min_reviews(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, n`` for users with at least five well-formed reviews."""
     return users_with_at_least(_reviews(spark, root, "line"), min_reviews=5)
 
 
 def reviews_mentioning_term(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, n``: well-formed reviews mentioning ``guitar`` per user."""
     return mentions_per_user(_reviews(spark, root, "line"), term="guitar")
 
 
 def review_length_stats_by_user(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, n, max_chars, mean_chars`` per user."""
     return length_stats_per_user(_reviews(spark, root, "line"))
 
 
 def reviews_without_user(spark: SparkSession, root: str) -> DataFrame:
+    """``path, offset, review_id, review`` of reviews with an empty user id."""
     return reviews_with_empty_user(_reviews(spark, root, "path", "offset", "line"))
 
 
 def approx_distinct_reviewers(spark: SparkSession, root: str) -> DataFrame:
+    """``distinct_users``: estimated number of distinct user ids in well-formed lines."""
     return estimate_distinct_users(_reviews(spark, root, "line"))
 
 
 def review_token_count(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n``: word counts over well-formed review text."""
     return review_word_counts(_reviews(spark, root, "line"))
 
 
@@ -141,4 +159,5 @@ def sample_lines(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
 
 
 def drop_repeated_review_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Review rows with retried copies removed (re-deliveries kept)."""
     return drop_repeated_rows(_reviews(spark, root))

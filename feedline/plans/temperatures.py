@@ -56,6 +56,7 @@ def yearly_minimum(lines: DataFrame, on_error: str = "drop") -> DataFrame:
 
 
 def typed_readings(lines: DataFrame) -> DataFrame:
+    """``path, offset, arrived_at, date, year, station, temperature`` for usable rows."""
     return usable_readings(lines).select(
         "path", "offset", "arrived_at", "date", "year", "station", "temperature"
     )
@@ -74,16 +75,19 @@ def quarantined_lines(lines: DataFrame) -> DataFrame:
 
 
 def station_minimum(lines: DataFrame) -> DataFrame:
+    """``station, min_temperature, n`` over usable readings."""
     return usable_readings(lines).groupBy("station").agg(
         F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("n")
     )
 
 
 def station_year_minimum(lines: DataFrame) -> DataFrame:
+    """``station, year, min_temperature`` over usable readings."""
     return usable_readings(lines).groupBy("station", "year").agg(F.min("temperature").alias("min_temperature"))
 
 
 def yearly_stats(lines: DataFrame) -> DataFrame:
+    """``year, n, min_temperature, max_temperature, mean_temperature`` over usable readings."""
     return usable_readings(lines).groupBy("year").agg(
         F.count(F.lit(1)).alias("n"),
         F.min("temperature").alias("min_temperature"),
@@ -106,6 +110,7 @@ def coldest_per_year(lines: DataFrame) -> DataFrame:
 
 
 def monthly_minimum(lines: DataFrame) -> DataFrame:
+    """``month, min_temperature, n`` over usable readings with a ``dddd-dd-dd`` date."""
     readings = usable_readings(lines).where(F.col("date").rlike(ISO_DATE))
     return readings.groupBy(F.substring("date", 1, 7).alias("month")).agg(
         F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("n")
@@ -113,6 +118,7 @@ def monthly_minimum(lines: DataFrame) -> DataFrame:
 
 
 def stations_in_three_field_lines(lines: DataFrame) -> DataFrame:
+    """Distinct ``station`` fields of 3-field lines, whatever their date and temperature."""
     recs = split_records(lines)
     return recs.where(F.col("line").isNotNull() & (F.col("n_fields") == 3)).select(
         fx.field("fields", 1).alias("station")
@@ -168,44 +174,55 @@ def _temps(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def min_temperature_by_year(spark: SparkSession, root: str, on_error: str = "drop") -> DataFrame:
+    """``year, min_temperature``: the lowest usable reading per year prefix."""
     return yearly_minimum(_temps(spark, root, "line"), on_error)
 
 
 def min_temperature_by_year_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """``year, min_temperature`` over the newest delivery of each file, so re-delivered corrections replace the originals."""
     return yearly_minimum(newest_delivery(_temps(spark, root)))
 
 
 def typed_temperature_readings(spark: SparkSession, root: str) -> DataFrame:
+    """Usable temperature lines as typed readings (repeats and re-deliveries kept)."""
     return typed_readings(_temps(spark, root))
 
 
 def temperature_quarantine(spark: SparkSession, root: str) -> DataFrame:
+    """``path, offset, line, arrived_at, reason`` for every row the yearly report cannot use."""
     return quarantined_lines(_temps(spark, root))
 
 
 def min_temperature_by_station(spark: SparkSession, root: str) -> DataFrame:
+    """``station, min_temperature, n`` per station field as written."""
     return station_minimum(_temps(spark, root, "line"))
 
 
 def min_temperature_by_station_year(spark: SparkSession, root: str) -> DataFrame:
+    """``station, year, min_temperature``."""
     return station_year_minimum(_temps(spark, root, "line"))
 
 
 def temperature_stats_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """``year, n, min_temperature, max_temperature, mean_temperature``."""
     return yearly_stats(_temps(spark, root, "line"))
 
 
 def coldest_readings_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """``year, date, station, temperature``: distinct readings that reach their year's minimum."""
     return coldest_per_year(_temps(spark, root, "line"))
 
 
 def monthly_min_temperature(spark: SparkSession, root: str) -> DataFrame:
+    """``month, min_temperature, n`` from well-formed ISO dates."""
     return monthly_minimum(_temps(spark, root, "line"))
 
 
 def distinct_stations(spark: SparkSession, root: str) -> DataFrame:
+    """``station``: every distinct station field of 3-field lines."""
     return stations_in_three_field_lines(_temps(spark, root, "line"))
 
 
 def approx_temperature_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
+    """``year, p10, p50, p90``: approximate percentiles with 1/10000 rank error."""
     return yearly_quantiles(_temps(spark, root, "line"))

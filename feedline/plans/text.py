@@ -184,56 +184,70 @@ def _text(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def token_count(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n``: occurrences of each token over every prose row (repeats and re-deliveries count)."""
     return count_tokens(_text(spark, root))
 
 
 def token_count_with_average(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n, is_summary``: token counts plus one ``AverageCount`` row, floor(total / distinct tokens)."""
     return count_tokens_with_average(_text(spark, root))
 
 
 def long_token_count(spark: SparkSession, root: str) -> DataFrame:
+    """``label, n``: token occurrences of at least four code points; no row when there are none."""
     return count_long_tokens(_text(spark, root))
 
 
 def line_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """``path, offset, arrived_at, position, token``: every token occurrence with its 0-based position in the line."""
     return positioned_tokens(_text(spark, root, "path", "offset", "line", "arrived_at"))
 
 
 def top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """``rank, token, n``: the hundred most frequent tokens, ties broken by token in byte order."""
     return most_frequent_tokens(_text(spark, root), k=100)
 
 
 def token_document_frequency(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n_files, n``: distinct paths holding each token and its total occurrences."""
     return token_file_frequency(_text(spark, root, "path", "line"))
 
 
 def token_length_histogram(spark: SparkSession, root: str) -> DataFrame:
+    """``length, n, n_distinct``: occurrences and distinct tokens per code-point length."""
     return token_length_distribution(_text(spark, root))
 
 
 def bigram_count(spark: SparkSession, root: str) -> DataFrame:
+    """``first, second, n``: adjacent token pairs within one line."""
     return count_bigrams(_text(spark, root))
 
 
 def case_folded_token_count(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n``: counts after the full Unicode lower-case mapping of each token."""
     return count_tokens_case_folded(_text(spark, root))
 
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
+    """``path, n_lines, n_null, n_blank, n_tokens, max_chars`` over the newest delivery of each prose file."""
     return line_stats_per_file(newest_delivery(read_landing(spark, root, "raw_text", spread=True)))
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:
+    """``line, n_paths, n``: non-blank lines found under at least two paths, such as boilerplate."""
     return lines_repeated_across_files(_text(spark, root, "path", "line"))
 
 
 def approx_distinct_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """``distinct_tokens``: estimated number of distinct tokens (about 0.4% relative error)."""
     return estimate_distinct_tokens(_text(spark, root))
 
 
 def sketch_token_count(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n_est``: every distinct token with a count-min estimate that never undercounts."""
     return sketched_token_counts(_text(spark, root))
 
 
 def approx_top_tokens(spark: SparkSession, root: str) -> DataFrame:
+    """``token, n_est``: about the twenty most frequent tokens, from bounded per-task summaries."""
     return approximate_top_tokens(_text(spark, root), k=20)

@@ -20,6 +20,7 @@ ROLL_COLUMNS = ["voter_id", "name", "gender", "age", "arrived_at"]
 
 
 def four_field_records(lines: DataFrame) -> DataFrame:
+    """Non-NULL 4-field voter lines with ``voter_id, name, gender, age`` as written."""
     recs = split_records(lines)
     return recs.where(F.col("line").isNotNull() & (F.col("n_fields") == 4)).select(
         "*",
@@ -36,10 +37,12 @@ def count_gender(lines: DataFrame, gender: str = "F", label: str = FEMALE_LABEL)
 
 
 def gender_counts(lines: DataFrame) -> DataFrame:
+    """``gender, n``: 4-field records per exact gender value."""
     return count_by_key(four_field_records(lines), "gender")
 
 
 def well_formed_voters(lines: DataFrame) -> DataFrame:
+    """4-field voter records whose id is one or more ASCII digits."""
     return four_field_records(lines).where(F.col("voter_id").rlike(r"\A[0-9]+\z"))
 
 
@@ -75,6 +78,7 @@ def current_roll(lines: DataFrame) -> DataFrame:
 
 
 def roll_female_count(roll: DataFrame, gender: str = "F") -> DataFrame:
+    """``n_voters, n_female`` over a current roll."""
     return roll.agg(
         F.count(F.lit(1)).alias("n_voters"),
         F.count(F.when(F.col("gender") == gender, 1)).alias("n_female"),
@@ -82,6 +86,7 @@ def roll_female_count(roll: DataFrame, gender: str = "F") -> DataFrame:
 
 
 def roll_by_gender_decade(roll: DataFrame) -> DataFrame:
+    """``gender, decade, n`` over a current roll; NULL decade for a non-digit age."""
     decade = F.when(
         F.col("age").rlike(r"\A[0-9]+\z"),
         (F.floor(F.col("age").try_cast("decimal(38,0)") / 10) * 10).try_cast("int"),
@@ -98,10 +103,12 @@ def _voters(spark: SparkSession, root: str, *cols: str) -> DataFrame:
 
 
 def female_voter_count(spark: SparkSession, root: str) -> DataFrame:
+    """``label, n``: 4-field voter records whose gender field is exactly ``F``."""
     return count_gender(_voters(spark, root, "line"))
 
 
 def voter_gender_counts(spark: SparkSession, root: str) -> DataFrame:
+    """``gender, n``: 4-field voter records per exact gender value."""
     return gender_counts(_voters(spark, root, "line"))
 
 
@@ -111,8 +118,10 @@ def voter_roll(spark: SparkSession, root: str) -> DataFrame:
 
 
 def current_female_voter_count(spark: SparkSession, root: str) -> DataFrame:
+    """``n_voters, n_female`` on the current roll rather than in raw records."""
     return roll_female_count(current_roll(_voters(spark, root)))
 
 
 def current_voters_by_gender_age(spark: SparkSession, root: str) -> DataFrame:
+    """``gender, decade, n`` on the current roll."""
     return roll_by_gender_decade(current_roll(_voters(spark, root)))

@@ -15,6 +15,7 @@ LANDING_SCHEMA = "path STRING, offset BIGINT, line STRING, arrived_at TIMESTAMP_
 
 
 def landing_path(root: str, table: str) -> str:
+    """Path of a landing table stored under ``root``."""
     return f"{root.rstrip('/')}/{table}.parquet"
 
 

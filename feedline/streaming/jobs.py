@@ -41,6 +41,7 @@ def _stateful_counts(counts: DataFrame, table: ChangeLog, checkpoint: str, **tri
 
 
 def token_count_table(spark: SparkSession, table_root: str) -> ChangeLog:
+    """Change-log table of token counts written by the streaming job."""
     return ChangeLog(spark, table_root, TOKEN_SCHEMA)
 
 
@@ -51,6 +52,7 @@ def run_token_count(spark: SparkSession, source: str, table_root: str, checkpoin
 
 
 def current_token_counts(spark: SparkSession, table_root: str) -> DataFrame:
+    """``token, n``: the latest count of each token."""
     return _latest(token_count_table(spark, table_root), ["token"], ["n"])
 
 
@@ -58,19 +60,23 @@ def current_token_counts(spark: SparkSession, table_root: str) -> DataFrame:
 
 
 def reviews_table(spark: SparkSession, table_root: str) -> ChangeLog:
+    """Change-log table of per-user review counts."""
     return ChangeLog(spark, table_root, USER_SCHEMA)
 
 
 def run_reviews_per_user(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
+    """Keep ``user_id, n`` current as review files land."""
     counts = reviews.count_per_user(landing_stream(spark, source, max_files_per_trigger))
     return _stateful_counts(counts, reviews_table(spark, table_root), checkpoint, **trigger)
 
 
 def current_reviews_per_user(spark: SparkSession, table_root: str) -> DataFrame:
+    """``user_id, n``: the latest count of each user."""
     return _latest(reviews_table(spark, table_root), ["user_id"], ["n"])
 
 
 def daily_table(spark: SparkSession, table_root: str) -> ChangeLog:
+    """Change-log table of per-day, per-user review counts."""
     return ChangeLog(spark, table_root, DAY_SCHEMA)
 
 
@@ -108,6 +114,7 @@ def run_reviews_per_arrival_day(
 
 
 def current_reviews_per_arrival_day(spark: SparkSession, table_root: str) -> DataFrame:
+    """``window_start, user_id, n``: the latest count of each day and user."""
     return _latest(daily_table(spark, table_root), ["window_start", "user_id"], ["n"])
 
 
@@ -115,6 +122,7 @@ def current_reviews_per_arrival_day(spark: SparkSession, table_root: str) -> Dat
 
 
 def roll_table(spark: SparkSession, table_root: str) -> ChangeLog:
+    """Change-log table of voter records."""
     return ChangeLog(spark, table_root, ROLL_SCHEMA)
 
 
@@ -125,6 +133,7 @@ def run_voter_roll(spark: SparkSession, source: str, table_root: str, checkpoint
 
 
 def current_voter_roll(spark: SparkSession, table_root: str) -> DataFrame:
+    """``voter_id, name, gender, age, arrived_at``: the current roll."""
     return _latest(roll_table(spark, table_root), ["voter_id"], ["name", "gender", "age", "arrived_at"])
 
 

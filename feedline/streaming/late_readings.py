@@ -82,6 +82,7 @@ def run_min_temperature_watermarked(
     max_files_per_trigger: int = 1,
     **trigger,
 ):
+    """Run the late-reading yearly minimum over a landing folder."""
     stats, marks = _tables(spark, table_root)
     writer = (
         landing_stream(spark, source, max_files_per_trigger)
@@ -92,6 +93,7 @@ def run_min_temperature_watermarked(
 
 
 def current_min_temperature(spark: SparkSession, table_root: str) -> DataFrame:
+    """``year, min_temperature, n_used, n_late`` from the committed batches."""
     stats, _ = _tables(spark, table_root)
     return stats.read().groupBy("year").agg(
         F.min("min_temperature").alias("min_temperature"),
