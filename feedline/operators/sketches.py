@@ -65,8 +65,11 @@ def _misra_gries(capacity: int):
             counts = batch["item"].value_counts()
             summary = summary.add(counts, fill_value=0).astype("int64")
             if len(summary) > capacity:
+                # Subtract the (capacity + 1)-th largest count from every
+                # counter and keep the largest ``capacity``; counters tied at
+                # zero stay, so the summary never empties on flat counts.
                 cut = summary.nlargest(capacity + 1).iloc[-1]
-                summary = summary[summary > cut] - cut
+                summary = (summary - cut).nlargest(capacity)
         yield pd.DataFrame({"item": summary.index.astype(object), "n": summary.values.astype("int64")})
 
     return summarize
@@ -76,8 +79,8 @@ def frequent_items(items: DataFrame, col: str, capacity: int) -> DataFrame:
     """``item, n_est`` candidates from per-task Misra-Gries summaries.
 
     Any item with more than ``total / (capacity + 1)`` occurrences is
-    present, and ``n - total / (capacity + 1) <= n_est <= n``. The result
-    has at most ``capacity`` rows per input task.
+    present, and ``n - total / (capacity + 1) <= n_est <= n``. Each task
+    contributes ``min(capacity, distinct items it saw)`` rows.
     """
     per_task = items.where(F.col(col).isNotNull()).select(F.col(col).alias("item")).mapInPandas(
         _misra_gries(capacity), "item STRING, n BIGINT"

@@ -143,3 +143,15 @@ def test_case_folding_ignores_input_case(spark):
     upper = landing_rows(spark, ["THE CAT", "the cat SAT", "οδος ΟΔΟΣ"])
     fold = text.count_tokens_case_folded
     assert sorted(map(tuple, fold(lower).collect())) == sorted(map(tuple, fold(upper).collect()))
+
+
+def test_top_tokens_on_flat_counts_still_return_k_rows(spark):
+    from feedline.operators.sketches import frequent_items
+
+    words = [f"w{i}" for i in range(500)]
+    df = spark.createDataFrame([(w,) for w in words * 3], "item STRING").repartition(2)
+    got = frequent_items(df, "item", capacity=50).collect()
+    assert len(got) >= 50
+    assert all(0 <= r.n_est <= 3 for r in got)
+    lines = landing_rows(spark, [" ".join(words)] * 2)
+    assert text.approximate_top_tokens(lines, k=20, capacity=30).count() == 20
