@@ -80,6 +80,9 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "movie_line_check": movies.movie_line_check,
     "split_records": movies.split_movie_records,
     "late_deliveries": landing.late_deliveries,
+    "delivery_lag_profile": landing.delivery_lag_profile,
+    "reviews_per_normalized_user": reviews.reviews_per_normalized_user,
+    "temperature_corrections": temperatures.temperature_corrections,
     "field_count_profile": landing.field_count_profile,
     "latest_deliveries": landing.latest_deliveries,
     "latest_deliveries_table": landing.latest_deliveries_table,
@@ -105,7 +108,8 @@ REFERENCE_SQL: dict[str, str] = {
         "movies_with_all_genres", "project_movie_fields", "movie_genre_sets", "genre_counts",
         "genre_year_counts", "genre_pair_counts", "duplicate_movie_records", "titles_with_multiple_ids",
         "movies_per_year", "movie_titles_sorted", "movie_line_check", "late_deliveries",
-        "field_count_profile", "latest_deliveries",
+        "field_count_profile", "latest_deliveries", "delivery_lag_profile", "reviews_per_normalized_user",
+        "temperature_corrections",
     )
 }
 REFERENCE_SQL.update(

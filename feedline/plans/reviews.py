@@ -85,6 +85,19 @@ def review_word_counts(lines: DataFrame) -> DataFrame:
     return count_tokens(well_formed_reviews(lines).select("review"), text="review")
 
 
+def count_per_normalized_user(lines: DataFrame) -> DataFrame:
+    """``user_id, n, n_variants``: reviews per user id after trimming spaces
+    and upper-casing, so ``' A1B2'`` and ``'a1b2'`` count with ``'A1B2'``.
+
+    ``n_variants`` is the number of distinct spellings merged into the id.
+    Counting per spelling first keeps the merge to one row per spelling.
+    """
+    per_spelling = count_per_user(lines)
+    return per_spelling.groupBy(F.upper(F.btrim("user_id")).alias("user_id")).agg(
+        F.sum("n").cast("bigint").alias("n"), F.count(F.lit(1)).alias("n_variants")
+    )
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each row kept independently with ``fraction``.
 
@@ -152,6 +165,11 @@ def review_token_count(spark: SparkSession, root: str) -> DataFrame:
     return review_word_counts(_reviews(spark, root, "line"))
 
 
+def reviews_per_normalized_user(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, n, n_variants`` with user ids trimmed and upper-cased."""
+    return count_per_normalized_user(_reviews(spark, root, "line"))
+
+
 def sample_lines(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Sample of the review rows as stored (no spreading, so the partition
     layout, and with it the sample, depends only on the input files)."""

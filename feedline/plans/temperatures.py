@@ -141,6 +141,24 @@ def yearly_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
     )
 
 
+def corrected_readings(lines: DataFrame) -> DataFrame:
+    """``path, offset, old_line, old_arrived_at, new_line, new_arrived_at``.
+
+    Lines that the newest delivery of a file changed: each older delivery's
+    line at an offset whose newest line differs (NULL-safe). The join key is
+    (path, offset), which has only a few rows per key even for a large file.
+    """
+    newest = newest_delivery(lines).select(
+        "path", "offset", F.col("line").alias("new_line"), F.col("arrived_at").alias("new_arrived_at")
+    )
+    older = lines.select("path", "offset", F.col("line").alias("old_line"), F.col("arrived_at").alias("old_arrived_at"))
+    joined = older.join(newest, ["path", "offset"])
+    changed = joined.where(
+        ~F.col("old_arrived_at").eqNullSafe(F.col("new_arrived_at")) & ~F.col("old_line").eqNullSafe(F.col("new_line"))
+    )
+    return changed.select("path", "offset", "old_line", "old_arrived_at", "new_line", "new_arrived_at").distinct()
+
+
 def write_readings_table(readings: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write typed readings as a Parquet table partitioned by year.
 
@@ -223,6 +241,11 @@ def distinct_stations(spark: SparkSession, root: str) -> DataFrame:
     return stations_in_three_field_lines(_temps(spark, root, "line"))
 
 
+def temperature_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """Lines that a re-delivery of a temperature file changed, old and new."""
+    return corrected_readings(_temps(spark, root))
+
+
 def approx_temperature_quantiles_by_year(spark: SparkSession, root: str) -> DataFrame:
     """``year, p10, p50, p90``: approximate percentiles with 1/10000 rank error."""
     return yearly_quantiles(_temps(spark, root, "line"))
