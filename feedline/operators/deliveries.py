@@ -46,6 +46,31 @@ def newest_delivery(df: DataFrame, max_broadcast_paths: int = 200_000) -> DataFr
     return kept.distinct()
 
 
+def line_ordinals(df: DataFrame, max_broadcast_deliveries: int = 200_000) -> DataFrame:
+    """Distinct landing rows with ``ordinal``: the 0-based line number within
+    their delivery (path, arrived_at), in offset order.
+
+    Offsets shift when a re-delivery changes a line's length; ordinals do
+    not. Rows get global positions from a range-partitioned sort (so a large
+    file is spread over many tasks, never one), and each delivery's first
+    position, one small row per delivery, is subtracted.
+    """
+    from feedline.operators.aggregates import with_sorted_position
+
+    rows = drop_repeated_rows(df)
+    placed = with_sorted_position(rows, [F.col("path"), *arrival_order_key(), F.col("offset")])
+    firsts = placed.groupBy("path", "arrived_at").agg(F.min("pos").alias("_first")).select(
+        F.col("path").alias("_path"), F.col("arrived_at").alias("_arrived"), "_first"
+    )
+    joined = join_small(
+        placed,
+        firsts,
+        (placed["path"] == F.col("_path")) & placed["arrived_at"].eqNullSafe(F.col("_arrived")),
+        max_rows=max_broadcast_deliveries,
+    )
+    return joined.select(*LANDING_COLUMNS, (F.col("pos") - F.col("_first")).alias("ordinal"))
+
+
 def drop_repeated_rows(df: DataFrame, columns: Sequence[str] = tuple(LANDING_COLUMNS)) -> DataFrame:
     """One row per distinct combination of ``columns`` (NULLs compare equal)."""
     return df.select(*columns).distinct()

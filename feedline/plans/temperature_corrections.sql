@@ -1,10 +1,11 @@
--- Older temperature lines whose offset holds a different line in the newest delivery of the file.
-WITH newest AS (SELECT path, max(arrived_at) AS a FROM raw_temperatures GROUP BY path),
-snap AS (
-    SELECT DISTINCT r.path, r."offset", r.line, r.arrived_at
-    FROM raw_temperatures r JOIN newest m ON r.path = m.path AND r.arrived_at IS NOT DISTINCT FROM m.a
+-- Lines that the newest delivery of a temperature file changed, matched by line number within each delivery.
+WITH rows AS (SELECT DISTINCT path, "offset", line, arrived_at FROM raw_temperatures),
+numbered AS (
+    SELECT *, row_number() OVER (PARTITION BY path, arrived_at ORDER BY "offset") - 1 AS ordinal FROM rows
+), newest AS (SELECT path, max(arrived_at) AS a FROM raw_temperatures GROUP BY path),
+flagged AS (
+    SELECT n.*, (n.arrived_at IS NOT DISTINCT FROM m.a) AS is_newest FROM numbered n JOIN newest m ON n.path = m.path
 )
-SELECT DISTINCT o.path, o."offset", o.line AS old_line, o.arrived_at AS old_arrived_at,
-       s.line AS new_line, s.arrived_at AS new_arrived_at
-FROM raw_temperatures o JOIN snap s ON o.path = s.path AND o."offset" = s."offset"
-WHERE o.arrived_at IS DISTINCT FROM s.arrived_at AND o.line IS DISTINCT FROM s.line
+SELECT o.path, o.ordinal, o.line AS old_line, o.arrived_at AS old_arrived_at, w.line AS new_line, w.arrived_at AS new_arrived_at
+FROM flagged o JOIN flagged w ON o.path = w.path AND o.ordinal = w.ordinal AND w.is_newest AND NOT o.is_newest
+WHERE o.line IS DISTINCT FROM w.line

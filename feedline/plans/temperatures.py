@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
-from feedline.operators.deliveries import newest_delivery
+from feedline.operators.deliveries import line_ordinals, newest_arrival_per_path, newest_delivery
 from feedline.operators.joins import join_small
 from feedline.operators.records import compute_once, guard_aborts, split_records
 from feedline.sources.landing import read_landing
@@ -142,21 +142,27 @@ def yearly_quantiles(lines: DataFrame, accuracy: int = 10_000) -> DataFrame:
 
 
 def corrected_readings(lines: DataFrame) -> DataFrame:
-    """``path, offset, old_line, old_arrived_at, new_line, new_arrived_at``.
+    """``path, ordinal, old_line, old_arrived_at, new_line, new_arrived_at``.
 
-    Lines that the newest delivery of a file changed: each older delivery's
-    line at an offset whose newest line differs (NULL-safe). The join key is
-    (path, offset), which has only a few rows per key even for a large file.
+    Lines that the newest delivery of a file changed. A re-delivery repeats
+    all lines of the file in order, so lines are matched by their ordinal
+    within each delivery (offsets shift when a corrected value changes
+    length). The join key (path, ordinal) has one row per delivery.
     """
-    newest = newest_delivery(lines).select(
-        "path", "offset", F.col("line").alias("new_line"), F.col("arrived_at").alias("new_arrived_at")
+    numbered = line_ordinals(lines)
+    newest = newest_arrival_per_path(lines).select(F.col("path").alias("_path"), "newest")
+    flagged = join_small(
+        numbered, newest, (numbered["path"] == F.col("_path")) & numbered["arrived_at"].eqNullSafe(F.col("newest"))
+        , how="left"
+    ).withColumn("is_newest", F.col("_path").isNotNull()).drop("_path", "newest")
+    new = flagged.where("is_newest").select(
+        "path", "ordinal", F.col("line").alias("new_line"), F.col("arrived_at").alias("new_arrived_at")
     )
-    older = lines.select("path", "offset", F.col("line").alias("old_line"), F.col("arrived_at").alias("old_arrived_at"))
-    joined = older.join(newest, ["path", "offset"])
-    changed = joined.where(
-        ~F.col("old_arrived_at").eqNullSafe(F.col("new_arrived_at")) & ~F.col("old_line").eqNullSafe(F.col("new_line"))
+    old = flagged.where(~F.col("is_newest")).select(
+        "path", "ordinal", F.col("line").alias("old_line"), F.col("arrived_at").alias("old_arrived_at")
     )
-    return changed.select("path", "offset", "old_line", "old_arrived_at", "new_line", "new_arrived_at").distinct()
+    changed = old.join(new, ["path", "ordinal"]).where(~F.col("old_line").eqNullSafe(F.col("new_line")))
+    return changed.select("path", "ordinal", "old_line", "old_arrived_at", "new_line", "new_arrived_at")
 
 
 def write_readings_table(readings: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:

@@ -46,3 +46,22 @@ def test_voter_roll_merge_inserts_updates_and_ignores_reruns(spark, tmp_path):
     assert not landing.merge_voter_roll(spark, root, first.unionByName(second))
     roll = _rows(landing.current_roll_from_table(landing.roll_table(spark, root)))
     assert roll == [("1", "Ann Lee", "F", "31", T2), ("2", "Bo Ray", "M", "41", T1), ("3", "Cy Dee", "X", "22", T2)]
+
+
+def test_corrections_follow_line_numbers_not_offsets(spark):
+    from feedline.plans import temperatures
+
+    def delivery(path, arrived, lines):
+        rows, offset = [], 0
+        for line in lines:
+            rows.append((path, offset, line, arrived))
+            offset += len(line.encode()) + 1
+        return rows
+
+    # Made-up readings for the test: the re-delivery corrects '5' to '15', shifting later offsets.
+    first = delivery("w/a.csv", T1, ["date,station,temp", "2020-01-01,S1,5", "2020-01-02,S1,7"])
+    again = delivery("w/a.csv", T2, ["date,station,temp", "2020-01-01,S1,15", "2020-01-02,S1,7"])
+    other = delivery("w/b.csv", None, ["2020-01-03,S2,1"])
+    df = spark.createDataFrame(first + [first[1]] + again + other, SCHEMA)
+    got = _rows(temperatures.corrected_readings(df))
+    assert got == [("w/a.csv", 1, "2020-01-01,S1,5", T1, "2020-01-01,S1,15", T2)]
