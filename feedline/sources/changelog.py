@@ -6,6 +6,12 @@ a Parquet data set written by one Spark job. A commit counts once its
 finished is skipped, so writes are idempotent per commit id. Nothing is ever
 deleted or rewritten: readers combine the commits (for example newest row
 per key), and a failed attempt is simply never read.
+
+Compaction writes the current view as a snapshot covering every commit up
+to some id, under ``<root>/snapshot=<id>/``. Readers then read the newest
+snapshot plus the commits after it, so reads stay proportional to the
+current state rather than to the number of commits ever made. Snapshots
+live in their own namespace and can never take a future commit id.
 """
 
 from __future__ import annotations
@@ -27,9 +33,8 @@ class ChangeLog:
         hpath = jvm.org.apache.hadoop.fs.Path(path)
         return hpath.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
-    def committed(self) -> dict[int, str]:
-        """Commit id -> folder of its first finished attempt."""
-        fs, pattern = self._fs_path(f"{self.root}/commit=*/attempt=*/_SUCCESS")
+    def _finished(self, kind: str) -> dict[int, str]:
+        fs, pattern = self._fs_path(f"{self.root}/{kind}=*/attempt=*/_SUCCESS")
         found: dict[int, str] = {}
         for status in fs.globStatus(pattern) or []:
             folder = status.getPath().getParent()
@@ -39,6 +44,14 @@ class ChangeLog:
                 found[commit] = name
         return found
 
+    def committed(self) -> dict[int, str]:
+        """Commit id -> folder of its first finished attempt."""
+        return self._finished("commit")
+
+    def snapshots(self) -> dict[int, str]:
+        """Last covered commit id -> folder of a finished snapshot."""
+        return self._finished("snapshot")
+
     def next_commit(self) -> int:
         done = self.committed()
         return max(done) + 1 if done else 0
@@ -52,9 +65,37 @@ class ChangeLog:
         return True
 
     def read(self) -> DataFrame:
-        """All finished commits, with an integer ``commit`` column."""
-        folders = sorted(self.committed().items())
-        if not folders:
+        """Finished commits after the newest snapshot, plus that snapshot, with
+        an integer ``commit`` column (a snapshot's rows carry its covered id)."""
+        snapshots = self.snapshots()
+        base = max(snapshots) if snapshots else -1
+        folders = [folder for commit, folder in sorted(self.committed().items()) if commit > base]
+        parts = []
+        if folders:
+            commits = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*folders)
+            parts.append(commits.withColumn("commit", F.col("commit").cast("int")).drop("attempt"))
+        if snapshots:
+            snapshot = self.spark.read.schema(self.schema).parquet(snapshots[base])
+            parts.append(snapshot.withColumn("commit", F.lit(base).cast("int")))
+        if not parts:
             return self.spark.createDataFrame([], f"{self.schema}, commit INT")
-        df = self.spark.read.schema(self.schema).option("basePath", self.root).parquet(*[f for _, f in folders])
-        return df.withColumn("commit", F.col("commit").cast("int")).drop("attempt")
+        return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
+
+    def compact(self, view) -> int | None:
+        """Write ``view(table_dataframe)`` as a snapshot covering every finished
+        commit; returns the covered commit id (None when there is nothing new).
+
+        ``view`` maps the rows returned by ``read`` to the rows a reader needs
+        (for example the newest row per key), in the table's schema.
+        """
+        committed = self.committed()
+        snapshots = self.snapshots()
+        if not committed:
+            return None
+        last = max(committed)
+        if snapshots and max(snapshots) >= last:
+            return None
+        current = view(self.read()).select(*[f.name for f in self.spark.createDataFrame([], self.schema).schema])
+        target = f"{self.root}/snapshot={last}/attempt=a{uuid.uuid4().hex}"
+        current.write.mode("errorifexists").parquet(target)
+        return last

@@ -157,3 +157,22 @@ def test_late_readings_are_counted_not_lost(spark, tmp_path):
     # mark before arrival T0+1d is 2020-03-01: 2020-01-01 and 2020-01-30 are late, 2020-02-15 is not;
     # before T0+2d it is still 2020-03-01, so 2019-12-01 is late; 20200101 is not an ISO date.
     assert got == [("2019", None, 0, 1), ("2020", 1, 4, 2)]
+
+
+def test_compaction_keeps_the_view_and_later_batches(spark, tmp_path):
+    source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    rows = _deliveries(TEXT_SPECS)
+    _land(spark, source, rows[:4], 1)
+    _land(spark, source, rows[4:7], 2)
+    jobs.run_token_count(spark, source, table, ckpt)
+    log = jobs.token_count_table(spark, table)
+    before = _rows(jobs.current_token_counts(spark, table))
+    covered = log.compact(lambda df: df.groupBy("token").agg(F.max_by("n", "commit").alias("n")))
+    assert covered == max(log.committed())
+    assert log.compact(lambda df: df) is None
+    assert _rows(jobs.current_token_counts(spark, table)) == before
+    _land(spark, source, rows[7:], 3)
+    jobs.run_token_count(spark, source, table, ckpt)
+    expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
+    assert _rows(jobs.current_token_counts(spark, table)) == expected
+    assert log.read().where(F.col("commit") < covered).count() == 0
