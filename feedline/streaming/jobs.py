@@ -15,24 +15,48 @@ DAY_SCHEMA = "window_start TIMESTAMP_NTZ, user_id STRING, n BIGINT"
 ROLL_SCHEMA = "voter_id STRING, name STRING, gender STRING, age STRING, arrived_at TIMESTAMP_NTZ"
 
 
-def _commit_batches(table: ChangeLog):
+def _newest_per_key(keys: list[str], values: list[str]):
+    """View of a change log: the value written by the latest commit per key."""
+
+    def view(df: DataFrame) -> DataFrame:
+        latest = F.max_by(F.struct(*values), F.col("commit")).alias("v")
+        return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+
+    return view
+
+
+def _commit_batches(table: ChangeLog, view, compact_every: int | None):
     def commit(batch: DataFrame, batch_id: int) -> None:
         table.append(batch, batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(view)
 
     return commit
 
 
 def _latest(table: ChangeLog, keys: list[str], values: list[str]) -> DataFrame:
     """Newest committed value of each key (the value written by the latest batch)."""
-    latest = F.max_by(F.struct(*values), F.col("commit")).alias("v")
-    return table.read().groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
+    return _newest_per_key(keys, values)(table.read())
 
 
-def _stateful_counts(counts: DataFrame, table: ChangeLog, checkpoint: str, **trigger):
+def _stateful_counts(
+    counts: DataFrame,
+    table: ChangeLog,
+    checkpoint: str,
+    keys: list[str],
+    values: list[str],
+    compact_every: int | None = 50,
+    **trigger,
+):
+    """Run an update-mode aggregate, committing each batch's changed keys.
+
+    Every ``compact_every`` batches the table is compacted to its current
+    view, so reading it never scans more than that many batches of changes.
+    """
     writer = (
         counts.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_commit_batches(table))
+        .foreachBatch(_commit_batches(table, _newest_per_key(keys, values), compact_every))
     )
     return run(writer, **trigger)
 
@@ -48,7 +72,7 @@ def token_count_table(spark: SparkSession, table_root: str) -> ChangeLog:
 def run_token_count(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
     """Keep ``token, n`` current as prose files land."""
     counts = text.count_tokens(landing_stream(spark, source, max_files_per_trigger))
-    return _stateful_counts(counts, token_count_table(spark, table_root), checkpoint, **trigger)
+    return _stateful_counts(counts, token_count_table(spark, table_root), checkpoint, ["token"], ["n"], **trigger)
 
 
 def current_token_counts(spark: SparkSession, table_root: str) -> DataFrame:
@@ -67,7 +91,7 @@ def reviews_table(spark: SparkSession, table_root: str) -> ChangeLog:
 def run_reviews_per_user(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
     """Keep ``user_id, n`` current as review files land."""
     counts = reviews.count_per_user(landing_stream(spark, source, max_files_per_trigger))
-    return _stateful_counts(counts, reviews_table(spark, table_root), checkpoint, **trigger)
+    return _stateful_counts(counts, reviews_table(spark, table_root), checkpoint, ["user_id"], ["n"], **trigger)
 
 
 def current_reviews_per_user(spark: SparkSession, table_root: str) -> DataFrame:
@@ -110,7 +134,9 @@ def run_reviews_per_arrival_day(
         .agg(F.count(F.lit(1)).alias("n"))
         .select("window_start", "user_id", "n")
     )
-    return _stateful_counts(counts, daily_table(spark, table_root), checkpoint, **trigger)
+    return _stateful_counts(
+        counts, daily_table(spark, table_root), checkpoint, ["window_start", "user_id"], ["n"], **trigger
+    )
 
 
 def current_reviews_per_arrival_day(spark: SparkSession, table_root: str) -> DataFrame:
@@ -129,7 +155,9 @@ def roll_table(spark: SparkSession, table_root: str) -> ChangeLog:
 def run_voter_roll(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
     """Keep the current voter roll: the state holds each voter's newest record."""
     roll = voters.current_roll(landing_stream(spark, source, max_files_per_trigger))
-    return _stateful_counts(roll, roll_table(spark, table_root), checkpoint, **trigger)
+    return _stateful_counts(
+        roll, roll_table(spark, table_root), checkpoint, ["voter_id"], ["name", "gender", "age", "arrived_at"], **trigger
+    )
 
 
 def current_voter_roll(spark: SparkSession, table_root: str) -> DataFrame:

@@ -55,10 +55,11 @@ def test_token_count_survives_restart(spark, tmp_path):
     rows = _deliveries(TEXT_SPECS)
     _land(spark, source, rows[:2], 1)
     _land(spark, source, rows[2:7], 2)
-    jobs.run_token_count(spark, source, table, ckpt)
+    jobs.run_token_count(spark, source, table, ckpt, compact_every=1)
     _land(spark, source, rows[7:], 3)
-    jobs.run_token_count(spark, source, table, ckpt)
-    jobs.run_token_count(spark, source, table, ckpt)
+    jobs.run_token_count(spark, source, table, ckpt, compact_every=1)
+    jobs.run_token_count(spark, source, table, ckpt, compact_every=1)
+    assert jobs.token_count_table(spark, table).snapshots()
     expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
     assert _rows(jobs.current_token_counts(spark, table)) == expected
 
