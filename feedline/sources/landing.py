@@ -19,19 +19,26 @@ def landing_path(root: str, table: str) -> str:
     return f"{root.rstrip('/')}/{table}.parquet"
 
 
+# Inputs up to this size may be re-dealt over all cores when they arrive as
+# too few splits; anything larger is never reshuffled for parallelism.
+SPREAD_MAX_BYTES = 1 << 30
+
+
 def read_landing(spark: SparkSession, root: str, table: str, spread: bool = False) -> DataFrame:
     """Read one landing table stored as Parquet under ``root``.
 
     The scan is lazy: later ``select``/``where`` calls prune columns and push
-    filters into the Parquet reader. With ``spread``, a scan that yields fewer
-    splits than the session's default parallelism (a small table stored as
-    one row group) is dealt round-robin over that many tasks, so per-line
-    work such as tokenizing uses every core; a large input already has more
-    splits than cores and is left as it is.
+    filters into the Parquet reader. With ``spread``, a small table (at most
+    ``SPREAD_MAX_BYTES`` on disk) that yields fewer splits than the session's
+    default parallelism, such as one stored as a single row group, is dealt
+    round-robin over that many tasks so per-line work such as tokenizing uses
+    every core. Larger inputs are left as they are: the shuffle would cost
+    more than it saves.
     """
     df = spark.read.parquet(landing_path(root, table))
     if spread:
         parallelism = spark.sparkContext.defaultParallelism
-        if df.rdd.getNumPartitions() < parallelism:
+        size = df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if int(str(size)) <= SPREAD_MAX_BYTES and df.rdd.getNumPartitions() < parallelism:
             df = df.repartition(parallelism)
     return df

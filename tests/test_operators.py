@@ -88,3 +88,14 @@ def test_report_plans_prune_columns_and_stay_in_the_jvm(spark, data_dir):
         plan = JOBS[name](spark, root)._jdf.queryExecution().executedPlan().toString()
         assert "ReadSchema: struct<line:string>" in plan
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_spread_only_applies_to_small_scans(spark, data_dir, monkeypatch):
+    from feedline.sources import landing
+
+    root = f"{data_dir}/sf0.01"
+    cores = spark.sparkContext.defaultParallelism
+    plain = landing.read_landing(spark, root, "raw_text").rdd.getNumPartitions()
+    assert landing.read_landing(spark, root, "raw_text", spread=True).rdd.getNumPartitions() == max(plain, cores)
+    monkeypatch.setattr(landing, "SPREAD_MAX_BYTES", 1)
+    assert landing.read_landing(spark, root, "raw_text", spread=True).rdd.getNumPartitions() == plain
