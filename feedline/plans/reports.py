@@ -6,6 +6,10 @@ attempt folder under ``<output>/_attempts/`` and then renamed to its final
 name, so a final folder only ever holds a complete report. A finished report
 folder is never touched again: re-running the runner after a stop writes
 only the missing reports.
+
+The three prose reports all follow from the per-token counts, so the runner
+tokenizes the corpus once, checkpoints the counts (vocabulary-sized) to the
+session's checkpoint folder, and derives the three reports from them.
 """
 
 from __future__ import annotations
@@ -19,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.plans import movies, reviews, temperatures, text, voters
-from feedline.session import scratch_path
+from feedline.session import checkpoint_root, scratch_path
 from feedline.sources.key_value import read_written_lines, write_key_value
 from feedline.sources.landing import read_landing
 
@@ -32,13 +36,22 @@ class Report:
     key: str
     value: str | None
     order: tuple[str, ...]
+    # Built from the per-token counts of the table rather than from its lines.
+    from_token_counts: Callable[[DataFrame], DataFrame] | None = None
+
+
+def _same(counts: DataFrame) -> DataFrame:
+    return counts
 
 
 REPORTS = (
-    Report("token_count", "raw_text", text.count_tokens, "token", "n", ("token",)),
+    Report("token_count", "raw_text", text.count_tokens, "token", "n", ("token",), _same),
     Report("min_temperature_by_year", "raw_temperatures", temperatures.yearly_minimum, "year", "min_temperature", ("year",)),
-    Report("token_count_with_average", "raw_text", text.count_tokens_with_average, "token", "n", ("is_summary", "token")),
-    Report("long_token_count", "raw_text", text.count_long_tokens, "label", "n", ("label",)),
+    Report(
+        "token_count_with_average", "raw_text", text.count_tokens_with_average, "token", "n",
+        ("is_summary", "token"), text.with_average_row,
+    ),
+    Report("long_token_count", "raw_text", text.count_long_tokens, "label", "n", ("label",), text.long_token_total),
     Report("female_voter_count", "raw_voters", voters.count_gender, "label", "n", ("label",)),
     Report("reviews_per_user", "raw_reviews", reviews.count_per_user, "user_id", "n", ("user_id",)),
     Report("comedy_movies", "raw_movies", movies.movies_in_genre, "title", "record", ("title", "record")),
@@ -67,14 +80,19 @@ def _fs(spark: SparkSession, path: str):
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
-def write_report(spark: SparkSession, report: Report, lines: DataFrame, output_root: str) -> bool:
-    """Write one report unless its folder exists; True when it was written now."""
+def report_done(spark: SparkSession, report: Report, output_root: str) -> bool:
+    fs, final_path = _fs(spark, f"{output_root.rstrip('/')}/{report.name}")
+    return bool(fs.exists(final_path))
+
+
+def write_report(spark: SparkSession, report: Report, result: DataFrame, output_root: str) -> bool:
+    """Write one report's ``result`` unless its folder exists; True when written now."""
     final = f"{output_root.rstrip('/')}/{report.name}"
     fs, final_path = _fs(spark, final)
     if fs.exists(final_path):
         return False
     attempt = f"{output_root.rstrip('/')}/_attempts/{report.name}-{uuid.uuid4().hex}"
-    write_key_value(report.build(lines), attempt, report.key, report.value, order_by=list(report.order))
+    write_key_value(result, attempt, report.key, report.value, order_by=list(report.order))
     _, attempt_path = _fs(spark, attempt)
     if not fs.rename(attempt_path, final_path) and not fs.exists(final_path):
         raise RuntimeError(f"could not publish report {report.name} to {final}")
@@ -87,8 +105,19 @@ def run_all_reports(spark: SparkSession, input_root: str, output_root: str) -> D
     ``rows`` counts the lines in each report folder (0 for a labelled count
     with no matches), read back lazily as one union.
     """
+    token_counts: dict[str, DataFrame] = {}
     for report in REPORTS:
-        write_report(spark, report, read_landing(spark, input_root, report.table).select("line"), output_root)
+        if report_done(spark, report, output_root):
+            continue
+        lines = read_landing(spark, input_root, report.table, spread=True).select("line")
+        if report.from_token_counts is None:
+            result = report.build(lines)
+        else:
+            if report.table not in token_counts:
+                checkpoint_root(spark)
+                token_counts[report.table] = text.count_tokens(lines).checkpoint(eager=True)
+            result = report.from_token_counts(token_counts[report.table])
+        write_report(spark, report, result, output_root)
     counts = [
         spark.read.text(f"{output_root.rstrip('/')}/{r.name}")
         .agg(F.count(F.lit(1)).alias("rows"))

@@ -41,7 +41,11 @@ def count_tokens_with_average(lines: DataFrame, text: str = "line") -> DataFrame
     The summary is a global aggregate over the per-token counts, so Spark
     reuses the counting shuffle instead of scanning twice. No tokens, no rows.
     """
-    counts = count_tokens(lines, text)
+    return with_average_row(count_tokens(lines, text))
+
+
+def with_average_row(counts: DataFrame) -> DataFrame:
+    """Per-token ``counts`` plus their ``AverageCount`` summary row."""
     summary = (
         counts.agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("keys"))
         .where(F.col("keys") > 0)
@@ -55,6 +59,13 @@ def count_long_tokens(lines: DataFrame, min_length: int = 4, label: str = LONG_T
     return labelled_count(tokens(lines, text).where(F.char_length("token") >= min_length), label)
 
 
+def long_token_total(counts: DataFrame, min_length: int = 4, label: str = LONG_TOKEN_LABEL) -> DataFrame:
+    """``label, n`` from per-token counts: occurrences of tokens at least
+    ``min_length`` code points long; no row when there are none."""
+    total = counts.where(F.char_length("token") >= min_length).agg(F.sum("n").cast("bigint").alias("n"))
+    return total.where(F.col("n") > 0).select(F.lit(label).alias("label"), "n")
+
+
 def positioned_tokens(lines: DataFrame) -> DataFrame:
     """``path, offset, arrived_at, position, token`` for every token occurrence."""
     return lines.where(F.col("line").isNotNull()).select(

@@ -121,3 +121,11 @@ def test_empty_input_gives_no_rows(spark):
         movies.titles_containing, movies.all_tags_count,
     ):
         assert report(empty).count() == 0
+
+
+def test_prose_reports_from_token_counts_match_direct_ones(spark):
+    for lines in (TEXT_BASIC, TEXT_EDGE, ["a bc"], []):
+        df = landing_rows(spark, lines)
+        counts = text.count_tokens(df)
+        assert rows(text.with_average_row(counts)) == rows(text.count_tokens_with_average(df))
+        assert rows(text.long_token_total(counts)) == rows(text.count_long_tokens(df))

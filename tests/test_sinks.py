@@ -44,7 +44,7 @@ def test_summary_row_is_written_last(spark, tmp_path):
     lines = landing_rows(spark, ["zz yy zz", "AverageCount"])
     root = str(tmp_path / "out")
     report = next(r for r in reports.REPORTS if r.name == "token_count_with_average")
-    reports.write_report(spark, report, lines, root)
+    reports.write_report(spark, report, report.build(lines), root)
     got = [r.line for r in read_written_lines(spark, f"{root}/{report.name}").orderBy("pos").collect()]
     assert got == ["AverageCount\t1", "yy\t1", "zz\t2", "AverageCount\t1"]
 
@@ -55,7 +55,7 @@ def test_runner_restart_writes_only_missing_reports(spark, tmp_path, data_dir):
     from feedline.sources.landing import read_landing
 
     first = reports.REPORTS[0]
-    assert reports.write_report(spark, first, read_landing(spark, root, first.table).select("line"), out)
+    assert reports.write_report(spark, first, first.build(read_landing(spark, root, first.table).select("line")), out)
     stamp = {p: os.path.getmtime(os.path.join(out, first.name, p)) for p in os.listdir(os.path.join(out, first.name))}
     result = {r.report: r.rows for r in reports.run_all_reports(spark, root, out).collect()}
     assert set(result) == {r.name for r in reports.REPORTS}
