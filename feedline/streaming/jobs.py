@@ -69,7 +69,7 @@ def token_count_table(spark: SparkSession, table_root: str) -> ChangeLog:
     return ChangeLog(spark, table_root, TOKEN_SCHEMA)
 
 
-def run_token_count(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
+def run_token_count(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Keep ``token, n`` current as prose files land."""
     counts = text.count_tokens(landing_stream(spark, source, max_files_per_trigger))
     return _stateful_counts(counts, token_count_table(spark, table_root), checkpoint, ["token"], ["n"], **trigger)
@@ -88,7 +88,7 @@ def reviews_table(spark: SparkSession, table_root: str) -> ChangeLog:
     return ChangeLog(spark, table_root, USER_SCHEMA)
 
 
-def run_reviews_per_user(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
+def run_reviews_per_user(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Keep ``user_id, n`` current as review files land."""
     counts = reviews.count_per_user(landing_stream(spark, source, max_files_per_trigger))
     return _stateful_counts(counts, reviews_table(spark, table_root), checkpoint, ["user_id"], ["n"], **trigger)
@@ -110,7 +110,7 @@ def run_reviews_per_arrival_day(
     table_root: str,
     checkpoint: str,
     allowed_lateness: str = "1 day",
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     **trigger,
 ):
     """Well-formed reviews per user in daily windows of arrival time.
@@ -152,7 +152,7 @@ def roll_table(spark: SparkSession, table_root: str) -> ChangeLog:
     return ChangeLog(spark, table_root, ROLL_SCHEMA)
 
 
-def run_voter_roll(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
+def run_voter_roll(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Keep the current voter roll: the state holds each voter's newest record."""
     roll = voters.current_roll(landing_stream(spark, source, max_files_per_trigger))
     return _stateful_counts(
@@ -168,7 +168,7 @@ def current_voter_roll(spark: SparkSession, table_root: str) -> DataFrame:
 # Append-only outputs ------------------------------------------------------------
 
 
-def run_file_ingest(spark: SparkSession, source: str, history: str, checkpoint: str, max_files_per_trigger: int = 1, **trigger):
+def run_file_ingest(spark: SparkSession, source: str, history: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Append every landed row to a Parquet history table, exactly once."""
     writer = (
         landing_stream(spark, source, max_files_per_trigger)
@@ -186,7 +186,7 @@ def run_cold_alerts(
     alerts: str,
     checkpoint: str,
     threshold: int = -20,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     **trigger,
 ):
     """Append one alert per usable reading at or below ``threshold``."""

@@ -79,7 +79,7 @@ def run_min_temperature_watermarked(
     table_root: str,
     checkpoint: str,
     late_after_days: int = 30,
-    max_files_per_trigger: int = 1,
+    max_files_per_trigger: int = 100,
     **trigger,
 ):
     """Run the late-reading yearly minimum over a landing folder."""

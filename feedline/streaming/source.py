@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedline.sources.landing import LANDING_SCHEMA
 
 
-def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 1) -> DataFrame:
+def landing_stream(spark: SparkSession, source: str, max_files_per_trigger: int = 100) -> DataFrame:
     """Stream of landing rows from Parquet files appearing under ``source``."""
     return (
         spark.readStream.schema(LANDING_SCHEMA)
