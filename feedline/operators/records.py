@@ -48,14 +48,30 @@ def project_fields(df: DataFrame, **positions: int) -> DataFrame:
     return df
 
 
-def with_year_prefix(df: DataFrame, col: str, out: str = "year") -> DataFrame:
-    """Add the first four characters of ``col`` (NULL when shorter)."""
-    return df.withColumn(out, fx.year_prefix(col))
+def _invalid_values(df: DataFrame, bad: Column, on_error: str, job: str) -> DataFrame:
+    """Rows whose value is invalid: ``'drop'`` removes them, ``'fail'`` raises,
+    ``'null'`` keeps them with a NULL result. NULL input is never invalid."""
+    if on_error == "null":
+        return df
+    bad = F.coalesce(bad, F.lit(False))
+    if on_error == "drop":
+        return df.where(~bad)
+    return guard_aborts(df, bad, on_error, job)
+
+
+def with_year_prefix(df: DataFrame, col: str, out: str = "year", on_error: str = "drop") -> DataFrame:
+    """Add the first four characters of ``col``; a value shorter than four
+    characters is handled by ``on_error`` (``'drop'``, ``'fail'`` or ``'null'``)."""
+    bad = F.col(col).isNotNull() & (F.char_length(col) < 4)
+    return _invalid_values(df.withColumn(out, fx.year_prefix(col)), bad, on_error, "with_year_prefix")
 
 
-def with_parsed_int(df: DataFrame, col: str, out: str) -> DataFrame:
-    """Add ``col`` parsed as a strict signed 32-bit integer (NULL when invalid)."""
-    return df.withColumn(out, fx.strict_int(col))
+def with_parsed_int(df: DataFrame, col: str, out: str, on_error: str = "drop") -> DataFrame:
+    """Add ``col`` parsed as a strict signed 32-bit integer; an invalid value
+    is handled by ``on_error`` (``'drop'``, ``'fail'`` or ``'null'``)."""
+    parsed = compute_once(df, **{out: fx.strict_int(col)})
+    bad = F.col(col).isNotNull() & F.col(out).isNull()
+    return _invalid_values(parsed, bad, on_error, "with_parsed_int")
 
 
 def with_joined_fields(df: DataFrame, sep: str = ",", out: str = "record") -> DataFrame:
@@ -82,5 +98,8 @@ def guard_aborts(df: DataFrame, aborts: Column, on_error: str, job: str) -> Data
         raise ValueError(f"on_error must be one of {ON_ERROR_CHOICES}, not {on_error!r}")
     if on_error == "drop":
         return df
-    message = F.concat(F.lit(f"{job}: cannot process line: "), F.coalesce(F.col("line"), F.lit("NULL")))
+    if "line" in df.columns:
+        message = F.concat(F.lit(f"{job}: cannot process line: "), F.coalesce(F.col("line"), F.lit("NULL")))
+    else:
+        message = F.lit(f"{job}: cannot process line")
     return df.where(F.when(aborts, F.raise_error(message)).otherwise(F.lit(True)))

@@ -79,3 +79,19 @@ def test_aggregate_operators(spark):
     both = agg.append_summary(counts, summary)
     assert rows(both.where("is_summary")) == [("AverageCount", 1, True)]
     assert both.where("NOT is_summary").count() == 3
+
+
+def test_value_operators_on_error_modes(spark):
+    import pytest
+
+    df = spark.createDataFrame([("2020-01-01", "+5"), ("93", "x"), (None, None)], "d STRING, t STRING")
+    assert rows(rec.with_year_prefix(df, "d"), "d", "year") == sorted([("2020-01-01", "2020"), (None, None)], key=repr)
+    assert len(rec.with_year_prefix(df, "d", on_error="null").collect()) == 3
+    with pytest.raises(Exception, match="cannot process line"):
+        rec.with_year_prefix(df, "d", on_error="fail").collect()
+    assert rows(rec.with_parsed_int(df, "t", "v"), "t", "v") == sorted([("+5", 5), (None, None)], key=repr)
+    assert rows(rec.with_parsed_int(df, "t", "v", on_error="null"), "t", "v") == sorted(
+        [("+5", 5), ("x", None), (None, None)], key=repr
+    )
+    with pytest.raises(Exception, match="cannot process line"):
+        rec.with_parsed_int(df.withColumn("line", F.col("t")), "t", "v", on_error="fail").collect()
