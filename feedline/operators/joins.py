@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -19,15 +20,16 @@ def join_small(
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
 
-    ``small`` is computed once and at most ``max_rows + 1`` of its rows are
-    fetched. If it fits, those rows become a broadcast relation and ``big``
-    is never shuffled. Otherwise the plain shuffle join is used, where
-    adaptive execution splits skewed partitions.
+    ``small`` (typically a per-file or per-year summary) is persisted (memory
+    and disk) and its rows are counted, stopping past ``max_rows``. If it has
+    at most ``max_rows`` rows it is broadcast and ``big`` is never shuffled;
+    otherwise the persisted side feeds a shuffle join, where adaptive
+    execution splits skewed partitions. Either way ``small`` is computed
+    once; blocks lost with an executor are recomputed from its short lineage.
     """
-    head = small.limit(max_rows + 1).collect()
-    if len(head) <= max_rows:
-        local = big.sparkSession.createDataFrame(head, small.schema)
-        return big.join(F.broadcast(local), on, how)
+    small = small.persist(StorageLevel.MEMORY_AND_DISK)
+    if small.limit(max_rows + 1).count() <= max_rows:
+        return big.join(F.broadcast(small), on, how)
     return big.join(small, on, how)
 
 
