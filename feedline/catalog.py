@@ -45,6 +45,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "female_voter_count": voters.female_voter_count,
     "voter_gender_counts": voters.voter_gender_counts,
     "voter_roll": voters.voter_roll,
+    "voter_roll_history": voters.voter_roll_history,
     "voter_roll_upsert": landing.voter_roll_upsert,
     "current_female_voter_count": voters.current_female_voter_count,
     "current_voters_by_gender_age": voters.current_voters_by_gender_age,
@@ -109,7 +110,7 @@ REFERENCE_SQL: dict[str, str] = {
         "genre_year_counts", "genre_pair_counts", "duplicate_movie_records", "titles_with_multiple_ids",
         "movies_per_year", "movie_titles_sorted", "movie_line_check", "late_deliveries",
         "field_count_profile", "latest_deliveries", "delivery_lag_profile", "reviews_per_normalized_user",
-        "temperature_corrections",
+        "temperature_corrections", "voter_roll_history",
     )
 }
 REFERENCE_SQL.update(

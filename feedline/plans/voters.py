@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
-from feedline.operators.aggregates import count_by_key, labelled_count
+from feedline.operators.aggregates import count_by_key, labelled_count, with_sorted_position
 from feedline.operators.records import split_records
 from feedline.sources.landing import read_landing
 
@@ -77,6 +77,48 @@ def current_roll(lines: DataFrame) -> DataFrame:
     )
 
 
+def record_history(lines: DataFrame) -> DataFrame:
+    """Every change to each voter's record, with its validity interval.
+
+    ``voter_id, name, gender, age, valid_from, valid_to, is_current``: the
+    well-formed records of a voter in roll order (arrival with NULL first,
+    then path, then offset), keeping a record only when its name, gender or
+    age differs from the one before. ``valid_from`` is its arrival,
+    ``valid_to`` the arrival of the next change (NULL for the current one).
+
+    Neighbours are found without a per-voter window, which would put a
+    voter with very many records into one task: rows get global positions
+    from a range-partitioned sort and are joined to the row at position
+    ``pos - 1`` (or ``pos + 1``), a join on a unique key.
+    """
+    values = ["name", "gender", "age"]
+    rows = well_formed_voters(lines).select("voter_id", *values, "arrived_at", "path", "offset").distinct()
+    order = [F.col("voter_id"), *roll_order()]
+    placed = with_sorted_position(rows, order)
+    before = placed.select(
+        (F.col("pos") + 1).alias("pos"), F.col("voter_id").alias("_voter"), *[F.col(v).alias(f"_{v}") for v in values]
+    )
+    same = F.lit(True)
+    for v in values:
+        same = same & F.col(v).eqNullSafe(F.col(f"_{v}"))
+    changes = placed.join(before, "pos", "left").where(
+        F.col("_voter").isNull() | (F.col("_voter") != F.col("voter_id")) | ~same
+    )
+    versions = with_sorted_position(changes.select("voter_id", *values, "arrived_at", "path", "offset"), order)
+    after = versions.select(
+        (F.col("pos") - 1).alias("pos"), F.col("voter_id").alias("_next_voter"), F.col("arrived_at").alias("_next_arrival")
+    )
+    linked = versions.join(after, "pos", "left")
+    has_next = F.coalesce(F.col("_next_voter") == F.col("voter_id"), F.lit(False))
+    return linked.select(
+        "voter_id",
+        *values,
+        F.col("arrived_at").alias("valid_from"),
+        F.when(has_next, F.col("_next_arrival")).alias("valid_to"),
+        (~has_next).alias("is_current"),
+    )
+
+
 def roll_female_count(roll: DataFrame, gender: str = "F") -> DataFrame:
     """``n_voters, n_female`` over a current roll."""
     return roll.agg(
@@ -117,6 +159,11 @@ def voter_roll(spark: SparkSession, root: str) -> DataFrame:
     return current_roll(_voters(spark, root))
 
 
+def voter_roll_history(spark: SparkSession, root: str) -> DataFrame:
+    """``voter_id, name, gender, age, valid_from, valid_to, is_current`` per change."""
+    return record_history(_voters(spark, root))
+
+
 def current_female_voter_count(spark: SparkSession, root: str) -> DataFrame:
     """``n_voters, n_female`` on the current roll rather than in raw records."""
     return roll_female_count(current_roll(_voters(spark, root)))

@@ -99,3 +99,24 @@ def test_spread_only_applies_to_small_scans(spark, data_dir, monkeypatch):
     assert landing.read_landing(spark, root, "raw_text", spread=True).rdd.getNumPartitions() == max(plain, cores)
     monkeypatch.setattr(landing, "SPREAD_MAX_BYTES", 1)
     assert landing.read_landing(spark, root, "raw_text", spread=True).rdd.getNumPartitions() == plain
+
+
+def test_voter_history_keeps_changes_only(spark):
+    T0 = datetime(2019, 6, 1)
+    # Made-up voter records for the test.
+    rows = [
+        ("p/0", 0, "1,Ann,F,29", None),
+        ("p/1", 0, "1,Ann,F,30", T1),
+        ("p/1", 0, "1,Ann,F,30", T1),
+        ("p/2", 5, "1,Ann,F,30", T2),
+        ("p/3", 0, "1,Ann Lee,F,30", datetime(2020, 3, 1)),
+        ("p/1", 9, "2,Bo,M,40", T0),
+        ("p/1", 12, "id,name,gender,age", T0),
+    ]
+    got = sorted(tuple(r) for r in voters.record_history(spark.createDataFrame(rows, SCHEMA)).collect())
+    assert got == [
+        ("1", "Ann", "F", "29", None, T1, False),
+        ("1", "Ann", "F", "30", T1, datetime(2020, 3, 1), False),
+        ("1", "Ann Lee", "F", "30", datetime(2020, 3, 1), None, True),
+        ("2", "Bo", "M", "40", T0, None, True),
+    ]
