@@ -27,7 +27,10 @@ def _newest_per_key(keys: list[str], values: list[str]):
 
 def _commit_batches(table: ChangeLog, view, compact_every: int | None):
     def commit(batch: DataFrame, batch_id: int) -> None:
-        table.append(batch, batch_id)
+        if not table.append(batch, batch_id):
+            # A replayed batch whose changes were committed before a crash:
+            # it still has to run, so the aggregate's state store advances.
+            batch.write.format("noop").mode("overwrite").save()
         if compact_every and batch_id > 0 and batch_id % compact_every == 0:
             table.compact(view)
 

@@ -177,3 +177,60 @@ def test_compaction_keeps_the_view_and_later_batches(spark, tmp_path):
     expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
     assert _rows(jobs.current_token_counts(spark, table)) == expected
     assert log.read().where(F.col("commit") < covered).count() == 0
+
+
+def test_token_count_recovers_from_a_crash_around_a_commit(spark, tmp_path, monkeypatch):
+    rows = _deliveries(TEXT_SPECS)
+    expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
+    original = ChangeLog.append
+    for crash_after_write in (True, False):
+        base = tmp_path / ("after" if crash_after_write else "before")
+        source, table, ckpt = str(base / "src"), str(base / "table"), str(base / "ckpt")
+        _land(spark, source, rows[:4], 1)
+        _land(spark, source, rows[4:7], 2)
+        _land(spark, source, rows[7:], 3)
+
+        def flaky(self, df, commit, crash_after_write=crash_after_write):
+            if commit == 1:
+                if crash_after_write:
+                    original(self, df, commit)
+                raise RuntimeError("simulated crash")
+            return original(self, df, commit)
+
+        monkeypatch.setattr(ChangeLog, "append", flaky)
+        try:
+            jobs.run_token_count(spark, source, table, ckpt, max_files_per_trigger=1)
+        except Exception:
+            pass
+        monkeypatch.setattr(ChangeLog, "append", original)
+        jobs.run_token_count(spark, source, table, ckpt, max_files_per_trigger=1)
+        assert _rows(jobs.current_token_counts(spark, table)) == expected
+        assert sorted(jobs.token_count_table(spark, table).committed()) == [0, 1, 2]
+
+
+def test_late_readings_recover_between_their_two_commits(spark, tmp_path, monkeypatch):
+    specs = [
+        ("landing/weather/2020/03/02/a.csv", T0, ["2020-03-01,S1,5", "2020-02-20,S1,3"]),
+        ("landing/weather/2020/01/03/b.csv", T0 + timedelta(days=1), ["2020-01-01,S1,-9", "2020-02-15,S1,1"]),
+        ("landing/weather/2019/12/03/d.csv", T0 + timedelta(days=2), ["2019-12-01,S1,-8", "2020-04-01,S3,9"]),
+    ]
+    rows = _deliveries(specs)
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")
+    for i in range(3):
+        _land(spark, src, rows[2 * i: 2 * i + 2], i + 1)
+    original = ChangeLog.append
+
+    def flaky(self, df, commit):
+        if commit == 1 and self.root.endswith("marks"):
+            raise RuntimeError("simulated crash")
+        return original(self, df, commit)
+
+    monkeypatch.setattr(ChangeLog, "append", flaky)
+    try:
+        late_readings.run_min_temperature_watermarked(spark, src, table, ckpt, max_files_per_trigger=1)
+    except Exception:
+        pass
+    monkeypatch.setattr(ChangeLog, "append", original)
+    late_readings.run_min_temperature_watermarked(spark, src, table, ckpt, max_files_per_trigger=1)
+    got = _rows(late_readings.current_min_temperature(spark, table))
+    assert got == [("2019", None, 0, 1), ("2020", 1, 4, 1)]
