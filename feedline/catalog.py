@@ -84,6 +84,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "delivery_lag_profile": landing.delivery_lag_profile,
     "reviews_per_normalized_user": reviews.reviews_per_normalized_user,
     "temperature_corrections": temperatures.temperature_corrections,
+    "station_daily_minimum_corrected": temperatures.station_daily_minimum_corrected,
     "field_count_profile": landing.field_count_profile,
     "latest_deliveries": landing.latest_deliveries,
     "latest_deliveries_table": landing.latest_deliveries_table,
@@ -110,7 +111,7 @@ REFERENCE_SQL: dict[str, str] = {
         "genre_year_counts", "genre_pair_counts", "duplicate_movie_records", "titles_with_multiple_ids",
         "movies_per_year", "movie_titles_sorted", "movie_line_check", "late_deliveries",
         "field_count_profile", "latest_deliveries", "delivery_lag_profile", "reviews_per_normalized_user",
-        "temperature_corrections", "voter_roll_history",
+        "temperature_corrections", "voter_roll_history", "station_daily_minimum_corrected",
     )
 }
 REFERENCE_SQL.update(

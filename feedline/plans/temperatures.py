@@ -165,6 +165,25 @@ def corrected_readings(lines: DataFrame) -> DataFrame:
     return changed.select("path", "ordinal", "old_line", "old_arrived_at", "new_line", "new_arrived_at")
 
 
+def daily_station_minimum_corrected(lines: DataFrame) -> DataFrame:
+    """``station, date, min_temperature, n, n_corrected`` per station and day.
+
+    Usable readings of the newest delivery of each file, grouped by station
+    and date field (as written); ``n_corrected`` counts the day's readings
+    whose line a re-delivery changed. Both sides are aggregates keyed by
+    (station, date) before they meet.
+    """
+    daily = usable_readings(newest_delivery(lines)).groupBy("station", "date").agg(
+        F.min("temperature").alias("min_temperature"), F.count(F.lit(1)).alias("n")
+    )
+    changed = corrected_readings(lines).select(F.col("new_line").alias("line"))
+    fixes = usable_readings(changed).groupBy("station", "date").agg(F.count(F.lit(1)).alias("n_corrected"))
+    joined = daily.join(fixes, ["station", "date"], "left")
+    return joined.select(
+        "station", "date", "min_temperature", "n", F.coalesce("n_corrected", F.lit(0)).cast("bigint").alias("n_corrected")
+    )
+
+
 def write_readings_table(readings: DataFrame, path: str, max_rows_per_file: int = 5_000_000) -> None:
     """Write typed readings as a Parquet table partitioned by year.
 
@@ -247,6 +266,11 @@ def distinct_stations(spark: SparkSession, root: str) -> DataFrame:
     return stations_in_three_field_lines(_temps(spark, root, "line"))
 
 
+def station_daily_minimum_corrected(spark: SparkSession, root: str) -> DataFrame:
+    """Daily minimum per station over the newest deliveries, with corrected readings counted."""
+    return daily_station_minimum_corrected(_temps(spark, root))
+
+
 def temperature_corrections(spark: SparkSession, root: str) -> DataFrame:
     """Lines that a re-delivery of a temperature file changed, old and new."""
     return corrected_readings(_temps(spark, root))

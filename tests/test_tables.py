@@ -65,3 +65,20 @@ def test_corrections_follow_line_numbers_not_offsets(spark):
     df = spark.createDataFrame(first + [first[1]] + again + other, SCHEMA)
     got = _rows(temperatures.corrected_readings(df))
     assert got == [("w/a.csv", 1, "2020-01-01,S1,5", T1, "2020-01-01,S1,15", T2)]
+
+
+def test_daily_minimum_counts_corrected_readings(spark):
+    from feedline.plans import temperatures
+
+    def delivery(path, arrived, lines):
+        rows, offset = [], 0
+        for line in lines:
+            rows.append((path, offset, line, arrived))
+            offset += len(line.encode()) + 1
+        return rows
+
+    # Made-up readings for the test: the re-delivery corrects one reading of S1 on 2020-01-01.
+    first = delivery("w/a.csv", T1, ["2020-01-01,S1,5", "2020-01-01,S1,9", "2020-01-02,S2,7"])
+    again = delivery("w/a.csv", T2, ["2020-01-01,S1,-15", "2020-01-01,S1,9", "2020-01-02,S2,7"])
+    got = _rows(temperatures.daily_station_minimum_corrected(spark.createDataFrame(first + again, SCHEMA)))
+    assert got == [("S1", "2020-01-01", -15, 2, 1), ("S2", "2020-01-02", 7, 1, 0)]
