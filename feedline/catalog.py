@@ -83,6 +83,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "late_deliveries": landing.late_deliveries,
     "delivery_lag_profile": landing.delivery_lag_profile,
     "reviews_per_normalized_user": reviews.reviews_per_normalized_user,
+    "review_user_activity_spans": reviews.review_user_activity_spans,
     "temperature_corrections": temperatures.temperature_corrections,
     "station_daily_minimum_corrected": temperatures.station_daily_minimum_corrected,
     "field_count_profile": landing.field_count_profile,
@@ -112,6 +113,7 @@ REFERENCE_SQL: dict[str, str] = {
         "movies_per_year", "movie_titles_sorted", "movie_line_check", "late_deliveries",
         "field_count_profile", "latest_deliveries", "delivery_lag_profile", "reviews_per_normalized_user",
         "temperature_corrections", "voter_roll_history", "station_daily_minimum_corrected",
+        "review_user_activity_spans",
     )
 }
 REFERENCE_SQL.update(

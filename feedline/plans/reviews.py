@@ -98,6 +98,27 @@ def count_per_normalized_user(lines: DataFrame) -> DataFrame:
     )
 
 
+def activity_spans(lines: DataFrame) -> DataFrame:
+    """``user_id, first_day, last_day, active_days, n`` per reviewer.
+
+    Over well-formed reviews with an arrival time: the first and last arrival
+    date, the number of distinct arrival dates and the number of reviews.
+    Counting per (user, day) first keeps the second aggregate to one row per
+    active day, so the busiest reviewer is reduced map-side.
+    """
+    per_day = count_by_key(
+        well_formed_reviews(lines.where(F.col("arrived_at").isNotNull())).withColumn("day", F.to_date("arrived_at")),
+        "user_id",
+        "day",
+    )
+    return per_day.groupBy("user_id").agg(
+        F.min("day").alias("first_day"),
+        F.max("day").alias("last_day"),
+        F.count(F.lit(1)).alias("active_days"),
+        F.sum("n").cast("bigint").alias("n"),
+    )
+
+
 def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Bernoulli sample: each row kept independently with ``fraction``.
 
@@ -170,6 +191,11 @@ def reviews_per_normalized_user(spark: SparkSession, root: str) -> DataFrame:
     return count_per_normalized_user(_reviews(spark, root, "line"))
 
 
+def review_user_activity_spans(spark: SparkSession, root: str) -> DataFrame:
+    """``user_id, first_day, last_day, active_days, n``: when each reviewer was active."""
+    return activity_spans(_reviews(spark, root, "line", "arrived_at"))
+
+
 def sample_lines(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
     """Sample of the review rows as stored (no spreading, so the partition
     layout, and with it the sample, depends only on the input files)."""
