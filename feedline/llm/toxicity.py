@@ -22,6 +22,7 @@ import math
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -31,9 +32,9 @@ from pyspark.sql import functions as F
 
 from feedline.llm.tables import table
 
-WINDOW_WORDS = 4
-DICTIONARY_BYTES = 32_768
-TOXIC_WORDS = 150
+WINDOW_WORDS = 6
+DICTIONARY_BYTES = 65_536
+TOXIC_WORDS = 80
 #: Gap in bytes from which a window counts as toxic.
 TOXIC_GAP = 4
 #: Labelled documents that the model is fitted on, and the longest of them.
@@ -49,20 +50,21 @@ def typical_words(toxic: list[str], ordinary: list[str], limit: int = TOXIC_WORD
     """Words of the toxic texts whose beginnings hardly occur in the ordinary ones,
     most frequent last."""
 
-    def documents_with(texts: list[str]) -> Counter:
-        held: Counter = Counter()
-        for text in texts:
-            held.update(set(text.lower().encode("utf-8", "replace").split()))
-        return held
+    def split(text: str) -> list[bytes]:
+        return text.lower().encode("utf-8", "replace").split()
 
     def beginnings(word: bytes) -> set[bytes]:
         return {word[:n] for n in range(3, 10)} | {word}
 
-    words = documents_with(toxic)
+    # A word counts once for each word that follows it: copies of a text add nothing.
+    words = Counter(word for word, _ in {pair for text in toxic for pair in pairwise([*split(text), b""])})
+    elsewhere_words: Counter = Counter()
+    for text in ordinary:
+        elsewhere_words.update(set(split(text)))
     here, there = Counter(), Counter()
     for word, n in words.items():
         here.update(dict.fromkeys(beginnings(word), n))
-    for word, n in documents_with(ordinary).items():
+    for word, n in elsewhere_words.items():
         there.update(dict.fromkeys(beginnings(word) & here.keys(), n))
 
     share = len(toxic) / (len(toxic) + len(ordinary))
@@ -75,16 +77,16 @@ def typical_words(toxic: list[str], ordinary: list[str], limit: int = TOXIC_WORD
         surprise = seen * math.log(seen / expected)
         if elsewhere:
             surprise += elsewhere * math.log(elsewhere / (seen + elsewhere - expected))
-        return 2 * surprise > 12
+        return 2 * surprise > 20
 
     marked = {beginning for beginning in here if typical(beginning)}
-    found = Counter({w: n for w, n in words.items() if n >= min(3, 1 + len(toxic) // 100) and len(w) < 40 and beginnings(w) & marked})
-    return [word for word, _ in sorted(found.items(), key=lambda item: (item[1], item[0]))[-limit:]]
+    found = [(n, w) for w, n in words.items() if n > 1 and len(w) < 40 and beginnings(w) & marked]
+    return [word for _, word in sorted(found)[-limit:]]
 
 
 def ordinary_dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
     """A dictionary trained on passages of the texts, or their end where they are too short to train on."""
-    passages = [p for text in texts for p in windows(text[:3000], 3 * WINDOW_WORDS)][:60_000]
+    passages = [p for text in texts for p in windows(text[:3000], 2 * WINDOW_WORDS)][:60_000]
     try:
         return zstandard.train_dictionary(size, passages).as_bytes()
     except zstandard.ZstdError:
