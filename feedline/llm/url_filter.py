@@ -36,8 +36,8 @@ RULES = {
 
 #: Labelled addresses (made up): unwanted ones sell, spam or track.
 BLOCKED_ADDRESSES = """
-cheap-pills.test/buy best-pills-online.test/order pills4less.test/en/12 discount-meds.test/sale pharma-deals.test/pills
-free-bets.test/join online-casino.test/bonus casino-spins.test/play lucky-slots.test/free poker-bonus.test/en/8
+pills-discount.test/buy best-pills-online.test/order pills4less.test/en/12 discount-meds.test/sale pharma-deals.test/pills
+bets4you.test/join online-casino.test/bonus casino-spins.test/play lucky-slots.test/free poker-bonus.test/en/8
 betting-tips.test/odds sports-bets.test/live win-money-fast.test/now free-money.test/claim easy-cash.test/loan
 payday-loans.test/apply quick-loans.test/fr/3 spam-mails.test/list bulk-spam.test/send spam-links.test/de/77
 link-farm.test/index content-farm.test/page/5 seo-farm.test/links ads-server.test/click ads-network.test/banner
@@ -62,6 +62,10 @@ poems.archive.test/authors www.bridges.test/de/16 meteor.test/reports/11 film-hi
 www.therapy.test/questions national-archive.test/en/52 choir.test/songs www.shelter.test/animals
 """.split()
 
+#: Paths that any site may have; every labelled host is also learnt with these,
+#: so that they speak for neither side.
+NEUTRAL_PATHS = ["", "/", "/en/12", "/de/345/", "/fr/67.html", "/es/890.html"]
+
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
     """Host in lower case and path of an address; both empty where it is null or has no ``://``."""
@@ -82,11 +86,12 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
 
 def character_ngrams(text: Column, sizes: tuple[int, ...] = (3, 4, 5)) -> Column:
     """All n-grams of the characters of ``text``, repeats included."""
-    grams = [
-        F.transform(F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1))), lambda i, n=n: F.substr(text, i, F.lit(n)))
-        for n in sizes
-    ]
-    return F.concat(*grams)
+
+    def of_size(n: int) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.length(text) - (n - 1), F.lit(1)))
+        return F.transform(starts, lambda start: F.substr(text, start, F.lit(n)))
+
+    return F.concat(*map(of_size, sizes))
 
 
 def _features(host: Column, path: Column) -> Column:
@@ -141,7 +146,12 @@ def judge_urls(
 
 
 def labelled_addresses(spark: SparkSession) -> DataFrame:
-    rows = [(f"https://{a}", 1) for a in BLOCKED_ADDRESSES] + [(f"https://{a}", 0) for a in ALLOWED_ADDRESSES]
+    """``url, blocked``: the labelled addresses, and their hosts with each neutral path."""
+    rows = []
+    for blocked, addresses in ((1, BLOCKED_ADDRESSES), (0, ALLOWED_ADDRESSES)):
+        for address in addresses:
+            host = address.partition("/")[0]
+            rows += [(f"https://{place}", blocked) for place in (address, *(host + path for path in NEUTRAL_PATHS))]
     return spark.createDataFrame(rows, "url string, blocked int")
 
 
