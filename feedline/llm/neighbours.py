@@ -31,7 +31,7 @@ TREES, BITS = 16, 32
 #: ten of the nearest; clustered ones get by with far less.
 CANDIDATE_SHARE = 1.4
 #: Shards up to this size are candidates as a whole.
-SMALL_SHARD = 1024
+SMALL_SHARD = 256
 
 
 class PrefixForest:
