@@ -59,6 +59,9 @@ blog.station.test/archive/6 astronomy.test/stars cycling-club.test/rides/5 www.p
 courtroom.test/rulings/64 m.harvest.test/es/20 handbook.nurses.test/care the-other-page.test/en/300
 www.stonework.test/walls language.test/grammar/8 blog.ocean.test/whales/2 fire-service.test/advice
 poems.archive.test/authors www.bridges.test/de/16 meteor.test/reports/11 film-history.test/silent
+northern-lights.test/tours mother-and-child.test/health friendly-neighbours.test/street weekly-review.test/issues
+hand-made-pottery.test/clay island-ferries.test/times thousand-islands.test/map tension-bridges.test/steel
+distant-stars.test/chart lighthouse.test/history www.attention.test/research sand-dunes.test/walk
 www.therapy.test/questions national-archive.test/en/52 choir.test/songs www.shelter.test/animals
 """.split()
 
@@ -84,7 +87,7 @@ def matching_rule(host: Column, path: Column, rules: Mapping[str, str]) -> Colum
     return F.coalesce(*fitting, F.lit(None).cast("string"))
 
 
-def character_ngrams(text: Column, sizes: tuple[int, ...] = (3, 4, 5)) -> Column:
+def character_ngrams(text: Column, sizes: tuple[int, ...] = (4, 5)) -> Column:
     """All n-grams of the characters of ``text``, repeats included."""
 
     def of_size(n: int) -> Column:
