@@ -10,7 +10,7 @@ one replied to. A passage belongs to the message that wrote it first.
 Links always lead to earlier messages, so each conversation falls into trees.
 Their roots and the depth of each message are found by doubling: every pass
 replaces a link by the link behind it, and a chain of thousands of replies takes a
-dozen passes. Quotations are then cut out of the texts.
+dozen passes. Messages that have reached their root leave the work. Quotations are then cut out of the texts.
 
 All steps are DataFrame expressions, aggregates and joins. Passages are counted
 before they are joined, and no conversation is gathered in one place.
@@ -71,15 +71,19 @@ def reply_links(messages: DataFrame) -> DataFrame:
 def reply_trees(links: DataFrame) -> DataFrame:
     """``conversation, message, thread, depth`` for every message with a link:
     the message at the root of its replies and how many links lead there."""
-    paths = keep(links.select("conversation", "message", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
+    open_paths = keep(links.select("conversation", "message", F.col("reply_to").alias("thread"), F.lit(1).alias("depth")))
+    finished = open_paths.limit(0)
     while True:
-        behind = paths.select("conversation", F.col("message").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more"))
-        joined = keep(paths.join(behind, ["conversation", "thread"], "left"))
-        if joined.where("next is not null").limit(1).count() == 0:
-            return paths
-        paths = joined.select(
-            "conversation", "message", F.coalesce("next", "thread").alias("thread"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth")
+        behind = finished.unionByName(open_paths).select(
+            "conversation", F.col("message").alias("thread"), F.col("thread").alias("next"), F.col("depth").alias("more")
         )
+        longer = keep(open_paths.join(behind, ["conversation", "thread"], "left"))
+        finished = finished.unionByName(longer.where("next is null").select(open_paths.columns))
+        open_paths = longer.where("next is not null").select(
+            "conversation", "message", F.col("next").alias("thread"), (F.col("depth") + F.col("more")).alias("depth")
+        )
+        if open_paths.isEmpty():
+            return finished
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
