@@ -12,6 +12,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from feedline.session import checkpoint_root
+
 
 def count_by_key(df: DataFrame, *keys: str, out: str = "n") -> DataFrame:
     """``keys..., n``: rows per key combination (NULL keys form one group)."""
@@ -79,11 +81,16 @@ def with_sorted_position(df: DataFrame, order: Sequence[Column | str], out: str
     Rows equal in every ``order`` column are interchangeable; a per-row
     tiebreaker lets the range partitioner split a long run of equal keys
     over several tasks instead of one.
+
+    The sorted rows are checkpointed, as counts and rows must come from one
+    and the same partitioning: sorting twice can draw other boundaries.
     """
+    checkpoint_root(df.sparkSession)
     tiebreak = F.monotonically_increasing_id().alias("_tiebreak")
     sorted_rows = df.select("*", tiebreak).orderBy(*order, "_tiebreak").drop("_tiebreak").select(
         "*", F.spark_partition_id().alias("_part"), F.monotonically_increasing_id().alias("_row_id")
     )
+    sorted_rows = sorted_rows.checkpoint(eager=True)
     sizes = sorted_rows.groupBy("_part").agg(
         F.count(F.lit(1)).alias("_n"), F.min("_row_id").alias("_first_id")
     )

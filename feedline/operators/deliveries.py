@@ -27,7 +27,7 @@ def newest_arrival_per_path(df: DataFrame) -> DataFrame:
     return df.groupBy("path").agg(F.max("arrived_at").alias("newest"))
 
 
-def newest_delivery(df: DataFrame, max_broadcast_paths: int = 200_000) -> DataFrame:
+def newest_delivery(df: DataFrame) -> DataFrame:
     """Rows of the newest delivery of each path, each (path, offset) once.
 
     The per-path maximum is a small aggregate (one row per file). It is
@@ -41,12 +41,11 @@ def newest_delivery(df: DataFrame, max_broadcast_paths: int = 200_000) -> DataFr
         df,
         newest,
         (df["path"] == F.col("_path")) & df["arrived_at"].eqNullSafe(F.col("newest")),
-        max_rows=max_broadcast_paths,
     ).drop("_path", "newest")
     return kept.distinct()
 
 
-def line_ordinals(df: DataFrame, max_broadcast_deliveries: int = 200_000) -> DataFrame:
+def line_ordinals(df: DataFrame) -> DataFrame:
     """Distinct landing rows with ``ordinal``: the 0-based line number within
     their delivery (path, arrived_at), in offset order.
 
@@ -66,7 +65,6 @@ def line_ordinals(df: DataFrame, max_broadcast_deliveries: int = 200_000) -> Dat
         placed,
         firsts,
         (placed["path"] == F.col("_path")) & placed["arrived_at"].eqNullSafe(F.col("_arrived")),
-        max_rows=max_broadcast_deliveries,
     )
     return joined.select(*LANDING_COLUMNS, (F.col("pos") - F.col("_first")).alias("ordinal"))
 

@@ -4,11 +4,12 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-DEFAULT_MAX_BROADCAST_ROWS = 200_000
+from feedline.session import checkpoint_root
+
+DEFAULT_MAX_BROADCAST_BYTES = 32 << 20
 
 
 def join_small(
@@ -16,21 +17,20 @@ def join_small(
     small: DataFrame,
     on,
     how: str = "inner",
-    max_rows: int = DEFAULT_MAX_BROADCAST_ROWS,
+    max_bytes: int = DEFAULT_MAX_BROADCAST_BYTES,
 ) -> DataFrame:
     """Join ``big`` with ``small``, broadcasting ``small`` only when it is small.
 
-    ``small`` (typically a per-file or per-year summary) is persisted (memory
-    and disk) and its rows are counted, stopping past ``max_rows``. If it has
-    at most ``max_rows`` rows it is broadcast and ``big`` is never shuffled;
-    otherwise the persisted side feeds a shuffle join, where adaptive
-    execution splits skewed partitions. Either way ``small`` is computed
-    once; blocks lost with an executor are recomputed from its short lineage.
+    ``small`` (typically a per-file or per-year summary) is checkpointed and
+    its rows are measured as text. Up to ``max_bytes`` it is broadcast and
+    ``big`` is never shuffled; beyond that both sides are shuffled, where
+    adaptive execution splits skewed partitions. Either way ``small`` is
+    computed once for this join and from the files of the moment.
     """
-    small = small.persist(StorageLevel.MEMORY_AND_DISK)
-    if small.limit(max_rows + 1).count() <= max_rows:
-        return big.join(F.broadcast(small), on, how)
-    return big.join(small, on, how)
+    checkpoint_root(big.sparkSession)
+    small = small.checkpoint(eager=True)
+    size = small.agg(F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0] or 0
+    return big.join(F.broadcast(small) if size <= max_bytes else small, on, how)
 
 
 def null_safe_keys(left: DataFrame, right: DataFrame, keys: Sequence[str]):

@@ -1,5 +1,8 @@
 from datetime import datetime
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from feedline.catalog import JOBS
@@ -40,7 +43,7 @@ def test_join_small_uses_both_strategies(spark):
     big = spark.createDataFrame([(i % 5, i) for i in range(100)], "k INT, v INT")
     small = spark.createDataFrame([(k, k * 10) for k in range(4)], "k INT, w INT")
     broadcast = join_small(big, small, "k")
-    shuffled = join_small(big, small, "k", max_rows=2)
+    shuffled = join_small(big, small, "k", max_bytes=2)
     assert "BroadcastHashJoin" in broadcast._jdf.queryExecution().executedPlan().toString()
     assert sorted(map(tuple, broadcast.collect())) == sorted(map(tuple, shuffled.collect()))
     assert broadcast.count() == 80
@@ -90,15 +93,35 @@ def test_report_plans_prune_columns_and_stay_in_the_jvm(spark, data_dir):
         assert "Python" not in plan and "ArrowEval" not in plan
 
 
-def test_spread_only_applies_to_small_scans(spark, data_dir, monkeypatch):
-    from feedline.sources import landing
-
-    root = f"{data_dir}/sf0.01"
-    cores = spark.sparkContext.defaultParallelism
-    plain = landing.read_landing(spark, root, "raw_text").rdd.getNumPartitions()
-    assert landing.read_landing(spark, root, "raw_text", spread=True).rdd.getNumPartitions() == max(plain, cores)
-    monkeypatch.setattr(landing, "SPREAD_MAX_BYTES", 1)
-    assert landing.read_landing(spark, root, "raw_text", spread=True).rdd.getNumPartitions() == plain
+@pytest.mark.parametrize("coalesce", ["true", "false"])
+def test_sorted_positions_over_many_partitions(spark, coalesce):
+    n = 200_000
+    settings = {"spark.sql.adaptive.coalescePartitions.enabled": coalesce, "spark.sql.shuffle.partitions": "40"}
+    before = {key: spark.conf.get(key) for key in settings}
+    for key, value in settings.items():
+        spark.conf.set(key, value)
+    try:
+        rows = spark.range(n, numPartitions=16).select(
+            ((F.col("id") * 7919) % n).alias("k"), F.sha2(F.col("id").cast("string"), 256).alias("other")
+        )
+        placed = with_sorted_position(rows, ["k"])
+        found = placed.agg(F.count("*"), F.sum((F.col("pos") != F.col("k") + 1).cast("int")), F.countDistinct("other"))
+        assert tuple(found.first()) == (n, 0, n)
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
+def test_new_files_count_in_the_same_session(spark, tmp_path):
+    folder = str(tmp_path / "landing.parquet")
+    first = spark.createDataFrame([("a", 0, "old", T1), ("b", 0, "kept", T1)], SCHEMA)
+    first.coalesce(1).write.parquet(folder)
+    assert {r["line"] for r in newest_delivery(spark.read.parquet(folder)).collect()} == {"old", "kept"}
+    pq.write_table(
+        pa.table({"path": ["a"], "offset": [0], "line": ["new"], "arrived_at": pa.array([T2], pa.timestamp("us"))}),
+        f"{folder}/part-later.parquet",
+    )
+    assert {r["line"] for r in newest_delivery(spark.read.parquet(folder)).collect()} == {"new", "kept"}
 
 
 def test_voter_history_keeps_changes_only(spark):
