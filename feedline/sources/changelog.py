@@ -81,6 +81,13 @@ class ChangeLog:
             return self.spark.createDataFrame([], f"{self.schema}, commit INT")
         return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
+    def read_newest(self, before: int) -> DataFrame:
+        """The rows of the newest finished commit below ``before``, and no others."""
+        earlier = {commit: folder for commit, folder in self.committed().items() if commit < before}
+        if not earlier:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(earlier[max(earlier)])
+
     def compact(self, view) -> int | None:
         """Write ``view(table_dataframe)`` as a snapshot covering every finished
         commit; returns the covered commit id (None when there is nothing new).

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedline.operators.aggregates import count_by_key
 from feedline.plans import reviews, temperatures, text, voters
 from feedline.sources.changelog import ChangeLog
 from feedline.streaming.source import landing_stream, run
@@ -112,39 +113,38 @@ def run_reviews_per_arrival_day(
     source: str,
     table_root: str,
     checkpoint: str,
-    allowed_lateness: str = "1 day",
+    compact_every: int | None = 50,
     max_files_per_trigger: int = 100,
     **trigger,
 ):
-    """Well-formed reviews per user in daily windows of arrival time.
+    """Well-formed reviews per user and day of arrival.
 
-    The watermark on arrival time lets Spark drop the state of days that
-    can no longer change; rows without an arrival time are skipped.
+    Each batch commits the counts of its own rows, and readers add them up. No
+    state is kept between batches, so a file that arrives late by any span of
+    time still counts. Rows without an arrival time are skipped.
     """
     stream = landing_stream(spark, source, max_files_per_trigger).where(F.col("arrived_at").isNotNull())
-    # Watermarks need a zoned timestamp: read the wall-clock arrival as UTC so
-    # that one-day windows start at wall-clock midnight in any session zone.
-    zone = spark.conf.get("spark.sql.session.timeZone")
-    event_time = F.to_utc_timestamp(F.col("arrived_at").cast("timestamp"), zone)
-    events = reviews.well_formed_reviews(stream).withColumn("event_time", event_time)
-    counts = (
-        events.withWatermark("event_time", allowed_lateness)
-        .groupBy(
-            F.window("event_time", "1 day"),
-            F.to_date("arrived_at").cast("timestamp_ntz").alias("window_start"),
-            "user_id",
-        )
-        .agg(F.count(F.lit(1)).alias("n"))
-        .select("window_start", "user_id", "n")
-    )
-    return _stateful_counts(
-        counts, daily_table(spark, table_root), checkpoint, ["window_start", "user_id"], ["n"], **trigger
+    events = reviews.well_formed_reviews(stream).select(
+        F.to_date("arrived_at").cast("timestamp_ntz").alias("window_start"), "user_id"
     )
+    table = daily_table(spark, table_root)
+
+    def commit(batch: DataFrame, batch_id: int) -> None:
+        table.append(count_by_key(batch, "window_start", "user_id"), batch_id)
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            table.compact(_summed_days)
+
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit)
+    return run(writer, **trigger)
+
+
+def _summed_days(rows: DataFrame) -> DataFrame:
+    return rows.groupBy("window_start", "user_id").agg(F.sum("n").cast("bigint").alias("n"))
 
 
 def current_reviews_per_arrival_day(spark: SparkSession, table_root: str) -> DataFrame:
-    """``window_start, user_id, n``: the latest count of each day and user."""
-    return _latest(daily_table(spark, table_root), ["window_start", "user_id"], ["n"])
+    """``window_start, user_id, n``: the reviews of all batches per day and user."""
+    return _summed_days(daily_table(spark, table_root).read())
 
 
 # Voter roll -------------------------------------------------------------------

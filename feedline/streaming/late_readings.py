@@ -2,13 +2,13 @@
 
 A reading is late when its date is more than ``late_after_days`` before the
 greatest date seen among readings that arrived strictly earlier. That mark
-is computed exactly whatever the micro-batch sizes: each batch starts from
-the greatest date committed by earlier batches and, within the batch, adds
-the greatest date of each earlier arrival time. Late readings are counted,
-not silently dropped.
+is exact for readings that land in order of arrival, however they fall into
+micro-batches: each batch takes over the last arrival time so far, the greatest
+date of that arrival and the greatest date before it, so an arrival may go on in
+the next batch. Late readings are counted, not silently dropped.
 
 Per batch two change-log commits are written: per-year partial statistics
-and the batch's greatest date. Both are keyed by the batch id, so a replayed
+and one row with that mark. Both are keyed by the batch id, so a replayed
 batch writes nothing twice; the report sums the partials.
 """
 
@@ -23,7 +23,7 @@ from feedline.sources.changelog import ChangeLog
 from feedline.streaming.source import landing_stream, run
 
 STATS_SCHEMA = "year STRING, min_temperature INT, n_used BIGINT, n_late BIGINT"
-MARK_SCHEMA = "max_date DATE"
+MARK_SCHEMA = "arrived_at TIMESTAMP_NTZ, arrival_max DATE, mark DATE"
 
 
 def dated_readings(lines: DataFrame) -> DataFrame:
@@ -39,17 +39,22 @@ def _tables(spark: SparkSession, table_root: str) -> tuple[ChangeLog, ChangeLog]
     return ChangeLog(spark, f"{root}/stats", STATS_SCHEMA), ChangeLog(spark, f"{root}/marks", MARK_SCHEMA)
 
 
-def flag_late(readings: DataFrame, previous_mark, late_after_days: int) -> DataFrame:
-    """Add ``late`` to one batch of readings given the mark of earlier batches."""
-    per_arrival = readings.groupBy("arrived_at").agg(F.max("event_date").alias("arrival_max"))
+def arrival_marks(readings: DataFrame, previous: DataFrame) -> DataFrame:
+    """``arrived_at, arrival_max, mark`` for each arrival time of a batch and the
+    last one before it: its greatest date, and the greatest of all earlier ones."""
+    arrivals = readings.select("arrived_at", F.col("event_date").alias("arrival_max"))
+    per_arrival = arrivals.unionByName(previous.drop("mark")).groupBy("arrived_at").agg(F.max("arrival_max").alias("arrival_max"))
     earlier = Window.orderBy("arrived_at").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_arrival.select(
-        "arrived_at",
-        F.greatest(F.lit(previous_mark).cast("date"), F.max("arrival_max").over(earlier)).alias("mark"),
+    before = F.lit(previous.agg(F.max("mark")).first()[0]).cast("date")
+    return per_arrival.select(
+        "arrived_at", "arrival_max", F.greatest(before, F.max("arrival_max").over(earlier)).alias("mark")
     )
-    flagged = join_small(readings, marks, "arrived_at")
+
+
+def flag_late(readings: DataFrame, marks: DataFrame, late_after_days: int) -> DataFrame:
+    """Add ``late`` to one batch of readings given the marks of its arrival times."""
     late = F.coalesce(F.datediff("mark", "event_date") > late_after_days, F.lit(False))
-    return flagged.withColumn("late", late)
+    return join_small(readings, marks.select("arrived_at", "mark"), "arrived_at").withColumn("late", late)
 
 
 def _process(stats: ChangeLog, marks: ChangeLog, late_after_days: int):
@@ -58,15 +63,14 @@ def _process(stats: ChangeLog, marks: ChangeLog, late_after_days: int):
             return
         readings = dated_readings(batch.where(F.col("arrived_at").isNotNull())).persist()
         try:
-            previous = marks.read().where(F.col("commit") < batch_id).agg(F.max("max_date")).first()[0]
-            flagged = flag_late(readings, previous, late_after_days)
-            per_year = flagged.groupBy("year").agg(
+            found = arrival_marks(readings, marks.read_newest(before=batch_id))
+            per_year = flag_late(readings, found, late_after_days).groupBy("year").agg(
                 F.min(F.when(~F.col("late"), F.col("temperature"))).alias("min_temperature"),
                 F.count(F.when(~F.col("late"), 1)).alias("n_used"),
                 F.count(F.when(F.col("late"), 1)).alias("n_late"),
             )
             stats.append(per_year, batch_id)
-            marks.append(readings.agg(F.max("event_date").alias("max_date")).where("max_date IS NOT NULL"), batch_id)
+            marks.append(found.orderBy(F.desc("arrived_at")).limit(1), batch_id)
         finally:
             readings.unpersist()
 

@@ -234,3 +234,29 @@ def test_late_readings_recover_between_their_two_commits(spark, tmp_path, monkey
     late_readings.run_min_temperature_watermarked(spark, src, table, ckpt, max_files_per_trigger=1)
     got = _rows(late_readings.current_min_temperature(spark, table))
     assert got == [("2019", None, 0, 1), ("2020", 1, 4, 1)]
+
+
+def test_an_arrival_may_go_on_in_the_next_batch(spark, tmp_path):
+    # Made-up readings: both lines arrived together, the second is read in a later batch.
+    rows = _deliveries([("landing/weather/2020/03/02/a.csv", T0, ["2020-03-01,S1,5", "2020-01-01,S1,-9"])])
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")
+    for i, row in enumerate(rows):
+        _land(spark, src, [row], i + 1)
+    late_readings.run_min_temperature_watermarked(spark, src, table, ckpt, max_files_per_trigger=1)
+    assert _rows(late_readings.current_min_temperature(spark, table)) == [("2020", -9, 2, 0)]
+
+
+def test_reviews_of_a_very_late_file_count(spark, tmp_path):
+    # Made-up reviews: the file of the first day is read last.
+    rows = _deliveries(
+        [
+            ("landing/reviews/2020/01/20/b.csv", T0 + timedelta(days=15), ["1,A,fine"]),
+            ("landing/reviews/2020/01/05/a.csv", T0, ["2,A,good", "3,B,good"]),
+        ]
+    )
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")
+    _land(spark, src, rows[:1], 1)
+    _land(spark, src, rows[1:], 2)
+    jobs.run_reviews_per_arrival_day(spark, src, table, ckpt, max_files_per_trigger=1)
+    found = jobs.current_reviews_per_arrival_day(spark, table).groupBy("user_id").sum("n").collect()
+    assert sorted(map(tuple, found)) == [("A", 2), ("B", 1)]
