@@ -109,7 +109,7 @@ def run_all_reports(spark: SparkSession, input_root: str, output_root: str) -> D
     for report in REPORTS:
         if report_done(spark, report, output_root):
             continue
-        lines = read_landing(spark, input_root, report.table, spread=True).select("line")
+        lines = read_landing(spark, input_root, report.table).select("line")
         if report.from_token_counts is None:
             result = report.build(lines)
         else:
@@ -119,7 +119,7 @@ def run_all_reports(spark: SparkSession, input_root: str, output_root: str) -> D
             result = report.from_token_counts(token_counts[report.table])
         write_report(spark, report, result, output_root)
     counts = [
-        spark.read.text(f"{output_root.rstrip('/')}/{r.name}")
+        spark.read.text(f"{output_root.rstrip('/')}/{r.name}", lineSep="\n")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(r.name).alias("report"), "rows")
         for r in REPORTS

@@ -76,7 +76,7 @@ def reviews_with_empty_user(lines: DataFrame) -> DataFrame:
 
 def estimate_distinct_users(lines: DataFrame, lg_k: int = 16) -> DataFrame:
     """``distinct_users``: HyperLogLog estimate from per-task fixed-size sketches."""
-    sketch = F.hll_sketch_agg("user_id", lg_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "user_id"), lg_k)
     return well_formed_reviews(lines).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_users"))
 
 
@@ -119,20 +119,21 @@ def activity_spans(lines: DataFrame) -> DataFrame:
     )
 
 
-def sample_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``.
+def sample_file_rows(df: DataFrame, fraction: float = 0.01, seed: int = 17) -> DataFrame:
+    """Bernoulli sample of a DataFrame read from Parquet files.
 
-    Repeatable for the same seed and the same input partitioning (the
-    sampler is seeded per partition).
+    A hash of the seed, the file's name and the row's number in it decides on
+    each row, so the sample does not depend on how the files are split.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    row = F.xxhash64(F.lit(seed), F.col("_metadata.file_name"), F.col("_metadata.row_index"))
+    return df.where(F.pmod(row, F.lit(1 << 40)) < int(fraction * (1 << 40)))
 
 
 # Jobs over the landing table -------------------------------------------------
 
 
 def _reviews(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    df = read_landing(spark, root, "raw_reviews", spread=True)
+    df = read_landing(spark, root, "raw_reviews")
     return df.select(*cols) if cols else df
 
 
@@ -197,9 +198,8 @@ def review_user_activity_spans(spark: SparkSession, root: str) -> DataFrame:
 
 
 def sample_lines(spark: SparkSession, root: str, fraction: float = 0.01, seed: int = 17) -> DataFrame:
-    """Sample of the review rows as stored (no spreading, so the partition
-    layout, and with it the sample, depends only on the input files)."""
-    return sample_rows(read_landing(spark, root, "raw_reviews"), fraction, seed)
+    """About ``fraction`` of the review rows, the same for the same seed and files."""
+    return sample_file_rows(read_landing(spark, root, "raw_reviews"), fraction, seed)
 
 
 def drop_repeated_review_rows(spark: SparkSession, root: str) -> DataFrame:

@@ -155,9 +155,10 @@ def estimate_distinct_tokens(lines: DataFrame, lg_k: int = 16) -> DataFrame:
 
     Each task builds a fixed-size sketch (2^lg_k four-bit registers, about
     0.4% relative error at the default) and the sketches are unioned, so the
-    estimate needs no shuffle of tokens.
+    estimate needs no shuffle of tokens. A sketch skips empty strings, so
+    every token goes in behind a fixed character.
     """
-    sketch = F.hll_sketch_agg("token", lg_k)
+    sketch = F.hll_sketch_agg(F.concat(F.lit("="), "token"), lg_k)
     return tokens(lines).agg(F.hll_sketch_estimate(sketch).cast("double").alias("distinct_tokens"))
 
 
@@ -191,7 +192,7 @@ def approximate_top_tokens(lines: DataFrame, k: int = 20, capacity: int = 2000)
 
 
 def _text(spark: SparkSession, root: str, *cols: str) -> DataFrame:
-    return read_landing(spark, root, "raw_text", spread=True).select(*(cols or ("line",)))
+    return read_landing(spark, root, "raw_text").select(*(cols or ("line",)))
 
 
 def token_count(spark: SparkSession, root: str) -> DataFrame:
@@ -241,7 +242,7 @@ def case_folded_token_count(spark: SparkSession, root: str) -> DataFrame:
 
 def file_line_stats(spark: SparkSession, root: str) -> DataFrame:
     """``path, n_lines, n_null, n_blank, n_tokens, max_chars`` over the newest delivery of each prose file."""
-    return line_stats_per_file(newest_delivery(read_landing(spark, root, "raw_text", spread=True)))
+    return line_stats_per_file(newest_delivery(read_landing(spark, root, "raw_text")))
 
 
 def repeated_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -32,13 +32,15 @@ def write_key_value(
 ) -> None:
     """Write ``df`` as sorted ``key TAB value`` text lines into a new folder.
 
-    ``order_by`` defaults to the key, then the value. A per-row tiebreaker
+    ``order_by`` defaults to the key, then the value, with rows marked by an
+    ``is_summary`` column last. A per-row tiebreaker
     ends the sort key so that many rows with one key can still be spread
     over several range partitions. Raises if ``path`` already exists.
     ``max_lines_per_file`` bounds every part file so it can be read back
     whole.
     """
-    order = list(order_by) if order_by is not None else [key] + ([value] if value else [])
+    summary_last = ["is_summary"] if "is_summary" in df.columns else []
+    order = list(order_by) if order_by is not None else [*summary_last, key, *([value] if value else [])]
     (
         df.select("*", F.monotonically_increasing_id().alias("_tiebreak"))
         .orderBy(*order, "_tiebreak")

@@ -28,7 +28,8 @@ def read_text_files(spark: SparkSession, folder: str, line_sep: str | None = "\n
         reader = reader.option("lineSep", line_sep)
     root = _qualified_root(spark, folder)
     lines = reader.load(folder)
-    file_path = F.col("_metadata.file_path")
+    # The reader's paths are percent-encoded, in which a plus sign stands for itself.
+    file_path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     relative = F.when(file_path.startswith(root), F.substring(file_path, len(root) + 1, 1 << 30)).otherwise(file_path)
     return lines.select(relative.alias("path"), F.col("value").alias("line"))
 

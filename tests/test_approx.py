@@ -76,8 +76,8 @@ def test_sample_is_repeatable_sub_multiset_of_right_size(spark, data_dir):
     root = f"{data_dir}/sf0.01"
     df = read_landing(spark, root, "raw_reviews")
     n = df.count()
-    first = reviews.sample_rows(df, 0.01, seed=5).collect()
-    again = reviews.sample_rows(df, 0.01, seed=5).collect()
+    first = reviews.sample_file_rows(df, 0.01, seed=5).collect()
+    again = reviews.sample_file_rows(df, 0.01, seed=5).collect()
     assert sorted(map(tuple, first), key=repr) == sorted(map(tuple, again), key=repr)
     assert abs(len(first) - 0.01 * n) <= 5 * math.sqrt(n * 0.01 * 0.99)
     counts = {}
