@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedline.plans import landing, models, movies, reports, reviews, temperatures, text, voters
+from feedline.plans import audits, landing, models, movies, reports, reviews, search, temperatures, text, voters
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "token_count": text.token_count,
@@ -91,6 +91,14 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "latest_deliveries_table": landing.latest_deliveries_table,
     "write_key_value": reports.write_key_value_roundtrip,
     "all_reports": reports.all_reports,
+    "write_token_count_with_average": reports.write_token_count_with_average,
+    "inverted_index": search.inverted_index,
+    "file_keywords": search.file_keywords,
+    "delivery_gaps": audits.delivery_gaps,
+    "frost_spells": audits.frost_spells,
+    "shared_name_voters": audits.shared_name_voters,
+    "near_duplicate_movie_records": audits.near_duplicate_movie_records,
+    "movie_catalogue": audits.movie_catalogue,
 }
 
 # Job name -> reference SQL file in feedline/plans, where SQL can state the result.

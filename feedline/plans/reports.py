@@ -141,3 +141,10 @@ def write_key_value_roundtrip(spark: SparkSession, root: str, folder: str | None
     counts = reviews.count_per_user(read_landing(spark, root, "raw_reviews").select("line"))
     write_key_value(counts, folder, "user_id", "n")
     return read_written_lines(spark, folder)
+
+
+def write_token_count_with_average(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """Write the token counts as sorted key/value text, the average last, and read the lines back."""
+    folder = folder or scratch_path(spark, "token-count-with-average")
+    write_key_value(text.token_count_with_average(spark, root), folder, "token", "n")
+    return read_written_lines(spark, folder)
