@@ -1,26 +1,24 @@
-"""Models over the feeds, trained and applied with ``pyspark.ml``.
+"""Models over the feeds.
 
 * Station clusters: each station's mean temperature per calendar month (a
   12-value seasonal profile) is clustered with k-means. The profile table has
   one row per station, so training cost grows with stations, not readings.
 * Genre suggestions: a multinomial naive Bayes model learns genre tags from
   title words on records whose genres are known, and suggests the most
-  probable tags for held-out records. The split is by a hash of the record,
+  probable tags for held-out records and for those without genres. The split is by a hash of the record,
   so repeated copies of a record never straddle training and evaluation.
 """
 
 from __future__ import annotations
 
-from pyspark.ml import Pipeline
-from pyspark.ml.classification import NaiveBayes
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import HashingTF, RegexTokenizer, StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
 from feedline.plans import movies, temperatures
+from feedline.session import checkpoint_root
 from feedline.sources.landing import read_landing
 
 MONTHS = list(range(1, 13))
@@ -76,70 +74,69 @@ def cluster_stations(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
         profiles.unpersist()
 
 
-def labelled_titles(lines: DataFrame) -> DataFrame:
-    """``title, record, tags, held_out`` for records with at least one tag."""
+def titled_records(lines: DataFrame) -> DataFrame:
+    """``title, record, tags, words, known, held_out`` of records with a genres field.
+
+    ``known`` records have at least one tag; a fifth of all records, by a hash
+    of the record, is held out.
+    """
     recs = movies.movie_records(lines, 3).select(
-        "title", fx.joined_fields("fields").alias("record"), F.array_sort(movies.clean_tags()).alias("tags")
-    )
-    return recs.where(F.size("tags") > 0).withColumn(
-        "held_out", F.pmod(F.xxhash64("record"), F.lit(5)) == 0
+        "title",
+        fx.joined_fields("fields").alias("record"),
+        F.array_sort(movies.clean_tags()).alias("tags"),
+        F.filter(F.split(F.lower("title"), r"[^\p{L}\p{N}]+"), lambda word: word != "").alias("words"),
     )
+    held_out = F.pmod(F.xxhash64("record"), F.lit(5)) == 0
+    return recs.withColumn("known", F.size("tags") > 0).withColumn("held_out", held_out)
+
 
+def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
+    order = Window.partitionBy(key).orderBy(F.desc("score"), "tag")
+    return scores.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
-def suggest_genres(lines: DataFrame, top_labels: int = 30, suggestions: int = 3, num_features: int = 1 << 16) -> DataFrame:
-    """Held-out records with their true tags, suggested tags and whether one matched.
 
-    Training uses one row per (record, tag) over the ``top_labels`` most
-    common tags, so the model's size is bounded by labels x hashed words.
+def suggest_genres(lines: DataFrame, suggestions: int = 3) -> DataFrame:
+    """``title, tags, suggested, hit`` for held-out records and those without genres.
+
+    Multinomial naive Bayes over all tags, kept as sparse counts of word and tag.
+    A tag's score for a title is a part that depends on the title's length only,
+    and one for each word that the tag has been seen with. The best tags of a
+    title are thus among those seen with one of its words and the best few for its
+    length. ``hit`` tells whether a suggested tag is right; it is NULL for records
+    without genres. Without any known genres there are no rows.
     """
-    data = labelled_titles(lines).cache()
-    try:
-        common = (
-            data.where(~F.col("held_out"))
-            .select(F.explode("tags").alias("tag"))
-            .groupBy("tag")
-            .count()
-            .orderBy(F.col("count").desc(), F.col("tag"))
-            .limit(top_labels)
-        )
-        train = (
-            data.where(~F.col("held_out"))
-            .select("title", F.explode("tags").alias("tag"))
-            .join(F.broadcast(common.select("tag")), "tag")
-        )
-        pipeline = Pipeline(
-            stages=[
-                RegexTokenizer(inputCol="title", outputCol="words", pattern=r"[^\p{L}\p{N}]+", toLowercase=True),
-                HashingTF(inputCol="words", outputCol="features", numFeatures=num_features),
-                StringIndexer(inputCol="tag", outputCol="label", stringOrderType="alphabetAsc"),
-                NaiveBayes(modelType="multinomial", smoothing=1.0),
-            ]
-        )
-        model = pipeline.fit(train)
-        labels = model.stages[2].labels
-        scored = model.transform(data.where("held_out").withColumn("tag", F.lit(labels[0])))
-        ranked = F.transform(
-            F.slice(
-                F.array_sort(
-                    F.transform(
-                        vector_to_array("probability"),
-                        lambda p, i: F.struct((-p).alias("neg_p"), F.element_at(F.lit(labels), i + 1).alias("tag")),
-                    )
-                ),
-                1,
-                suggestions,
-            ),
-            lambda s: s["tag"],
-        )
-        out = scored.select("title", "record", "tags", ranked.alias("suggested"))
-        return out.select(
-            "title",
-            F.array_join("tags", "|").alias("tags"),
-            F.array_join("suggested", "|").alias("suggested"),
-            (F.size(F.array_intersect("tags", "suggested")) > 0).alias("hit"),
-        )
-    finally:
-        data.unpersist()
+    checkpoint_root(lines.sparkSession)
+    data = titled_records(lines).checkpoint(eager=True)
+    seen = data.where("known and not held_out").select("words", F.explode("tags").alias("tag"))
+    by_word = seen.select("tag", F.explode("words").alias("word")).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
+    by_word = by_word.checkpoint(eager=True)
+    n_words = by_word.select("word").distinct().count()
+    by_tag = seen.groupBy("tag").agg(
+        F.log(F.count(F.lit(1))).alias("prior"), F.log(F.sum(F.size("words")) + n_words + 1).alias("weight")
+    )
+    asked = data.where("held_out or not known")
+    titles = asked.select("title", "words", F.size("words").alias("length")).distinct()
+
+    longest = titles.agg(F.max("length")).first()[0] or 0
+    any_length = by_tag.select("*", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("length"))
+    by_length = _best(any_length.withColumn("score", F.expr("prior - length * weight")), "length", suggestions)
+    with_words = (
+        titles.select("title", "length", F.explode("words").alias("word"))
+        .join(by_word, "word")
+        .groupBy("title", "length", "tag")
+        .agg(F.sum(F.log(F.col("n") + 1)).alias("gain"))
+        .join(by_tag, "tag")
+        .select("title", "tag", F.expr("prior - length * weight + gain").alias("score"))
+    )
+    scores = with_words.unionByName(titles.join(by_length, "length").select("title", "tag", "score"))
+    best = _best(scores.groupBy("title", "tag").agg(F.max("score").alias("score")), "title", suggestions)
+    suggested = best.groupBy("title").agg(F.array_sort(F.collect_list(F.struct("place", "tag"))).alias("best"))
+    return asked.join(suggested.select("title", F.col("best.tag").alias("suggested")), "title").select(
+        "title",
+        F.array_join("tags", "|").alias("tags"),
+        F.array_join("suggested", "|").alias("suggested"),
+        F.when(F.col("known"), F.arrays_overlap("tags", "suggested")).alias("hit"),
+    )
 
 
 def station_temperature_clusters(spark: SparkSession, root: str) -> DataFrame:
@@ -148,5 +145,5 @@ def station_temperature_clusters(spark: SparkSession, root: str) -> DataFrame:
 
 
 def genre_from_title_model(spark: SparkSession, root: str) -> DataFrame:
-    """``title, tags, suggested, hit`` for held-out records scored by the title-word model."""
+    """``title, tags, suggested, hit`` for records scored by the title-word model."""
     return suggest_genres(read_landing(spark, root, "raw_movies").select("line"))

@@ -27,6 +27,17 @@ def test_genre_suggestions_learn_title_words(spark):
     assert exact > 0.9
 
 
+def test_rare_tags_and_unknown_genres_get_suggestions(spark):
+    # Made-up catalogue: sixty tags, each tied to one title word.
+    lines = [f"Word{i % 60} film,{i},Tag{i % 60},1990" for i in range(1800)]
+    lines += ["Word59 unseen,5000,,1990", "Nothing alike,5001,,1990"]
+    found = {r["title"]: r for r in models.suggest_genres(landing_rows(spark, lines), suggestions=1).collect()}
+    assert all(r["suggested"] == r["tags"] and r["hit"] for r in found.values() if r["tags"])
+    assert found["Word59 unseen"]["suggested"] == "Tag59" and found["Word59 unseen"]["hit"] is None
+    assert found["Nothing alike"]["suggested"]
+    assert models.suggest_genres(landing_rows(spark, ["A,1,,1990", "B,2,,1991"])).count() == 0
+
+
 def test_station_clusters_separate_distinct_climates(spark):
     lines = ["date,station,temp"]
     # Made-up readings for the test: two mild coastal stations, two continental ones.
