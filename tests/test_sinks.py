@@ -94,3 +94,12 @@ def test_readings_table_and_quarantine(spark, tmp_path):
     assert reasons == ["bad_temperature", "null_line", "short_date"]
     report = [r.line for r in read_written_lines(spark, str(tmp_path / "report")).orderBy("pos").collect()]
     assert report == ["2020\t-3", "2021\t4"]
+
+
+def test_paths_of_text_files_are_decoded(spark, tmp_path):
+    for name in ("my book.txt", "a+b %41.txt"):
+        target = tmp_path / "root dir" / "sub dir" / name
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text("line\n")
+    found = read_text_files(spark, str(tmp_path / "root dir")).collect()
+    assert sorted(r["path"] for r in found) == ["sub dir/a+b %41.txt", "sub dir/my book.txt"]
