@@ -11,11 +11,13 @@ from pyspark.sql import SparkSession
 # small shuffle partitions toward the advisory size, skew-join splitting),
 # UTC, and the RocksDB state store so streaming state (a whole vocabulary or
 # voter roll) lives off the JVM heap and is checkpointed incrementally.
+# Checkpoints of intermediate results go once nothing refers to them.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
