@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pandas as pd
@@ -68,6 +69,7 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
     root = Element("", None, False, 0)
     elements, blocks, current = [root], [], root
     inline: list[str] = []
+    open_tags: Counter[str] = Counter()
     links = link_text = at = 0
 
     def flush() -> None:
@@ -84,16 +86,17 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
             if around.parent:
                 around.parent.points += points / 2
             blocks.append(text)
-            element: Element | None = current
-            while element:
-                element.text += len(text)
-                element.linked += min(link_text, len(text))
-                element = element.parent
+            current.text += len(text)
+            current.linked += min(link_text, len(text))
         link_text = 0
 
     def close(element: Element) -> Element:
+        around = element.parent or root
         element.last = len(blocks)
-        return element.parent or root
+        around.text += element.text
+        around.linked += element.linked
+        open_tags[element.tag] -= 1
+        return around
 
     for tag in MARKUP.finditer(page):
         if tag.start() > at:
@@ -109,12 +112,10 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
             flush()
             links = 0
             if tag["end"]:
-                open_element = current
-                while open_element.parent and open_element.tag != name:
-                    open_element = open_element.parent
-                while open_element.parent and current is not open_element:
-                    current = close(current)
-                current = close(current) if open_element.parent else current
+                while open_tags[name]:
+                    closed, current = current.tag, close(current)
+                    if closed == name:
+                        break
             elif name not in VOID_TAGS:
                 if current.tag in CLOSES_ITSELF.get(name, ()) or current.tag == "p":
                     current = close(current)
@@ -122,6 +123,7 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
                 hidden = hidden or (name not in ("html", "body") and bool(FURNITURE_NAMES.search(tag["attributes"])))
                 current = Element(name, current, hidden, len(blocks))
                 elements.append(current)
+                open_tags[name] += 1
     inline.append(page[at:])
     flush()
     while current.parent:

@@ -17,6 +17,12 @@ def test_main_text_leaves_furniture_out():
     assert page_text.main_text("plain words < 3") == "plain words < 3"
 
 
+def test_deeply_nested_pages_take_linear_time():
+    depth = 60_000
+    page = "<div>" * depth + "<p>Deep text, long enough to earn points.</p></ul>" * depth
+    assert page_text.main_text(page).count("\n") == depth - 1
+
+
 def test_extracted_rows_keep_ids_and_repeats(spark):
     rows = [(1, "u", "<p>é one</p>"), (1, "u", "<p>é one</p>"), (None, None, None)]
     pages = spark.createDataFrame(rows, "page_id int, url string, html string").selectExpr("*", "'x' as text")
