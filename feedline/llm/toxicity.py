@@ -157,13 +157,14 @@ def held_out(doc_id: Column) -> Column:
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
     """Texts and labels of at most ``TRAINING_ROWS`` labelled documents outside the
-    held-out fold, in an order that depends on their ids only."""
+    held-out fold, in an order that depends on their ids only. Of documents that
+    share an id, one is taken."""
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
     texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS)
-    rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "toxic").collect()
-    rows.sort(key=lambda row: (zlib.crc32(b"%d" % row["doc_id"]), row["text"]))
+    single = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
+    rows = sorted(single.collect(), key=lambda row: (zlib.crc32(b"%d" % row["doc_id"]), row["doc_id"]))
     return [row["text"] for row in rows], [int(row["toxic"]) for row in rows]
 
 
