@@ -26,6 +26,8 @@ from feedline.llm.tables import keep, table
 
 #: Characters of a document that are searched at once, which bounds memory.
 SLICE = 1 << 19
+#: Shared q-grams that are counted at once, which bounds memory for phrases common to many items.
+SHARED_GRAMS = 1 << 23
 #: Benchmark characters that one pass over the documents looks for.
 BENCHMARK_BLOCK = 20_000_000
 #: Odd multipliers of the rolling and the table hash.
@@ -121,6 +123,12 @@ class PassageIndex:
         hashes = hashes[at]
         low, high = (np.searchsorted(self.grams, hashes, side) for side in ("left", "right"))
         each = high - low
+        overlap = 2 * max(map(len, self.passages), default=0)
+        if each.sum() > SHARED_GRAMS and len(codes) > 4 * overlap:
+            half = len(codes) // 2
+            yield from self.regions(codes[: half + overlap])
+            yield from ((owner, half + diagonal) for owner, diagonal in self.regions(codes[half:]))
+            return
         entry = np.repeat(low - np.concatenate(([0], np.cumsum(each)[:-1])) if len(each) else low, each) + np.arange(each.sum())
         passage, diagonal = self.owner[entry], np.repeat(at, each) - self.place[entry]
         band = np.array(self.edits, np.int64)[passage] + 1

@@ -127,6 +127,14 @@ def test_toxicity_on_held_out_rows(spark, odd):
     assert toxicity.drop_toxic(odd, known.limit(0)).count() == 9
 
 
+def test_toxicity_sample_has_one_text_for_each_id(spark):
+    rows = docs(spark, [(1, "b"), (1, "a"), (2, "c"), (None, "d"), (3, None)] * 50)
+    labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1), (None, 1)], "doc_id bigint, toxic int")
+    held = {i for i in (1, 2, 3) if zlib.crc32(b"%d" % i) % 5 == 0}
+    texts, toxic = toxicity.training_sample(rows, labels)
+    assert sorted(zip(texts, toxic)) == [pair for i, pair in ((1, ("a", 1)), (2, ("c", 0))) if i not in held]
+
+
 def test_token_counts_equal_the_best_split(spark, odd):
     scores = {"▁": -3.0, "▁a": -2.0, "a": -2.5, "ab": -2.2, "b": -2.6, "▁ab": -4.9, "bab": -4.0}
 
@@ -190,6 +198,17 @@ def test_benchmark_passages_with_edits(spark, odd, monkeypatch):
     assert decontamination.drop_contaminated(odd, benchmark.limit(0)).count() == 9
 
 
+def test_phrases_common_to_many_items_are_counted_in_parts(monkeypatch):
+    phrase = prose("phrase", 12)
+    items = [(i, f"{phrase} {prose(f'item {i}', 30)}") for i in range(21)]
+    texts = [f"{prose(i, 300)} {phrase} {items[i][1]} {phrase} {prose(-i, 300)}" for i in range(0, 21, 7)]
+    index = decontamination.PassageIndex(items, 10, 100, 0.06)
+    whole = index.search(texts)
+    assert all(any(index.items[owner] == i for owner in found) for i, found in zip(range(0, 21, 7), whole))
+    monkeypatch.setattr(decontamination, "SHARED_GRAMS", 2000)
+    assert index.search(texts) == whole
+
+
 def test_banded_distance_equals_full_alignment():
     pick = np.random.default_rng(2)
     for _ in range(100):
