@@ -38,40 +38,33 @@ def station_profiles(lines: DataFrame) -> DataFrame:
         .withColumn("month", F.substring("date", 6, 2).cast("int"))
         .where(F.col("month").between(1, 12))
     )
-    monthly = readings.groupBy("station").pivot("month", MONTHS).agg(F.avg("temperature"))
-    overall = readings.groupBy("station").agg(
-        F.count(F.lit(1)).alias("n"), F.avg("temperature").alias("mean_temperature")
-    )
-    joined = overall.join(monthly, "station")
-    return joined.select(
-        "station",
-        "n",
-        "mean_temperature",
-        *[F.coalesce(F.col(str(m)), F.col("mean_temperature")).alias(f"m{m}") for m in MONTHS],
+    mean = F.avg("temperature")
+    return readings.groupBy("station").agg(
+        F.count(F.lit(1)).alias("n"),
+        mean.alias("mean_temperature"),
+        *[F.coalesce(F.avg(F.when(F.col("month") == m, F.col("temperature"))), mean).alias(f"m{m}") for m in MONTHS],
     )
 
 
 def cluster_stations(lines: DataFrame, k: int = 4, seed: int = 7) -> DataFrame:
     """``station, cluster, n, mean_temperature, profile`` with k-means clusters."""
-    profiles = station_profiles(lines).cache()
-    try:
-        n_stations = profiles.count()
-        assembler = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features")
-        features = assembler.transform(profiles)
-        if n_stations == 0:
-            clustered = features.withColumn("prediction", F.lit(0))
-        else:
-            model = KMeans(k=max(1, min(k, n_stations)), seed=seed, featuresCol="features").fit(features)
-            clustered = model.transform(features)
-        return clustered.select(
-            "station",
-            F.col("prediction").cast("int").alias("cluster"),
-            "n",
-            "mean_temperature",
-            F.array(*[F.col(f"m{m}") for m in MONTHS]).alias("profile"),
-        )
-    finally:
-        profiles.unpersist()
+    checkpoint_root(lines.sparkSession)
+    profiles = station_profiles(lines).checkpoint(eager=True)
+    n_stations = profiles.count()
+    assembler = VectorAssembler(inputCols=[f"m{m}" for m in MONTHS], outputCol="features")
+    features = assembler.transform(profiles)
+    if n_stations == 0:
+        clustered = features.withColumn("prediction", F.lit(0))
+    else:
+        model = KMeans(k=max(1, min(k, n_stations)), seed=seed, featuresCol="features").fit(features)
+        clustered = model.transform(features)
+    return clustered.select(
+        "station",
+        F.col("prediction").cast("int").alias("cluster"),
+        "n",
+        "mean_temperature",
+        F.array(*[F.col(f"m{m}") for m in MONTHS]).alias("profile"),
+    )
 
 
 def titled_records(lines: DataFrame) -> DataFrame:
