@@ -43,9 +43,7 @@ def filter_field_count(df: DataFrame, exactly: int | None = None, at_least: int
 
 def project_fields(df: DataFrame, **positions: int) -> DataFrame:
     """Add one named column per 0-based field position, e.g. ``title=0``."""
-    for name, index in positions.items():
-        df = df.withColumn(name, fx.field("fields", index))
-    return df
+    return df.withColumns({name: fx.field("fields", index) for name, index in positions.items()})
 
 
 def _invalid_values(df: DataFrame, bad: Column, on_error: str, job: str) -> DataFrame:

@@ -2,7 +2,7 @@
 
 * ``count_min_sketch`` / ``count_min_estimates``: a count-min sketch
   (Cormode and Muthukrishnan, 2005) built with plain aggregates. Every item
-  occurrence adds one to ``depth`` cells chosen by seeded hashes; the sketch
+  adds its count to ``depth`` cells chosen by seeded hashes; the sketch
   is at most ``depth * width`` rows whatever the input size, and estimates
   never undercount.
 * ``frequent_items``: mergeable Misra-Gries summaries (Agarwal et al., 2012).
@@ -35,13 +35,14 @@ def sketch_shape(epsilon: float, delta: float) -> tuple[int, int]:
     return math.ceil(math.e / epsilon), math.ceil(math.log(1.0 / delta))
 
 
-def count_min_sketch(items: DataFrame, col: str, width: int, depth: int) -> DataFrame:
-    """``row, bucket, count`` cells of a count-min sketch over ``items[col]``."""
+def count_min_sketch(counts: DataFrame, col: str, width: int, depth: int, n: str = "n") -> DataFrame:
+    """``row, bucket, count`` cells of a count-min sketch over the items
+    ``counts[col]``, each with its number of occurrences ``n``."""
     return (
-        items.where(F.col(col).isNotNull())
-        .select(F.explode(_cells(F.col(col), width, depth)).alias("c"))
+        counts.where(F.col(col).isNotNull())
+        .select(n, F.explode(_cells(F.col(col), width, depth)).alias("c"))
         .groupBy("c.row", "c.bucket")
-        .agg(F.count(F.lit(1)).alias("count"))
+        .agg(F.sum(n).alias("count"))
     )
 
 

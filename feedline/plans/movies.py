@@ -14,10 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
-from feedline.operators.aggregates import count_by_key, labelled_count, with_sorted_position
-from feedline.operators.filters import has_all_tags
+from feedline.operators.aggregates import count_by_key, distinct_keys, labelled_count, with_sorted_position
+from feedline.operators.filters import filter_contains, filter_empty, has_all_tags
 from feedline.operators.graph import connected_components
-from feedline.operators.records import compute_once, guard_aborts, split_records
+from feedline.operators.records import compute_once, filter_field_count, guard_aborts, project_fields, split_records
 from feedline.sources.landing import read_landing
 
 DOCUMENTARY_LABEL = "Documentary movies count in 1995"
@@ -27,14 +27,8 @@ DRAMA_ROMANTIC_LABEL = "Count of movies belonging to both Drama and Romantic gen
 
 def movie_records(lines: DataFrame, min_fields: int = 1) -> DataFrame:
     """Non-NULL lines with at least ``min_fields`` fields, with named fields."""
-    recs = split_records(lines)
-    return recs.where(F.col("line").isNotNull() & (F.col("n_fields") >= min_fields)).select(
-        "*",
-        fx.field("fields", 0).alias("title"),
-        fx.field("fields", 1).alias("movie_id"),
-        fx.field("fields", 2).alias("genres"),
-        fx.field("fields", 3).alias("year"),
-    )
+    recs = filter_field_count(split_records(lines), at_least=min_fields)
+    return project_fields(recs, title=0, movie_id=1, genres=2, year=3)
 
 
 def _guarded(lines: DataFrame, abort_fields: int, on_error: str, job: str) -> DataFrame:
@@ -71,12 +65,12 @@ def genre_year_count(
 
 def missing_genres(lines: DataFrame, label: str = MISSING_GENRE_LABEL) -> DataFrame:
     """``label, n``: records with at least 3 fields whose genres field is empty."""
-    return labelled_count(movie_records(lines, 3).where(F.col("genres") == ""), label)
+    return labelled_count(filter_empty(movie_records(lines, 3), "genres"), label)
 
 
 def titles_containing(lines: DataFrame, text: str = "Gold") -> DataFrame:
     """Distinct titles containing ``text``."""
-    return movie_records(lines, 1).where(F.col("title").contains(text)).select("title").distinct()
+    return distinct_keys(filter_contains(movie_records(lines, 1), "title", text), "title")
 
 
 def all_tags_count(

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
+from feedline.operators.aggregates import min_by_key
 from feedline.operators.deliveries import line_ordinals, newest_arrival_per_path, newest_delivery
 from feedline.operators.joins import join_small
 from feedline.operators.records import compute_once, guard_aborts, split_records
@@ -52,7 +53,7 @@ def usable_readings(lines: DataFrame, on_error: str = "drop", job: str = "min_te
 
 def yearly_minimum(lines: DataFrame, on_error: str = "drop") -> DataFrame:
     """``year, min_temperature`` over usable readings."""
-    return usable_readings(lines, on_error).groupBy("year").agg(F.min("temperature").alias("min_temperature"))
+    return min_by_key(usable_readings(lines, on_error), "year", "temperature")
 
 
 def typed_readings(lines: DataFrame) -> DataFrame:

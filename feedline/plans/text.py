@@ -17,8 +17,11 @@ from pyspark.sql import functions as F
 from feedline.functions.tokens import is_blank, split_tokens
 from feedline.operators.aggregates import append_summary, count_by_key, labelled_count, top_k
 from feedline.operators.deliveries import newest_delivery
+from feedline.operators.filters import filter_min_length
 from feedline.operators.records import compute_once
 from feedline.operators.sketches import count_min_estimates, count_min_sketch, frequent_items, sketch_shape
+from feedline.operators.tokens import explode_tokens
+from feedline.session import checkpoint_root
 from feedline.sources.landing import read_landing
 
 LONG_TOKEN_LABEL = "Total count for token"
@@ -27,7 +30,7 @@ SUMMARY_TOKEN = "AverageCount"
 
 def tokens(lines: DataFrame, text: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
     """One ``token`` row per token occurrence of non-NULL ``text`` values."""
-    return lines.where(F.col(text).isNotNull()).select(*keep, F.explode(split_tokens(text)).alias("token"))
+    return explode_tokens(lines.select(*keep, text), text).select(*keep, "token")
 
 
 def count_tokens(lines: DataFrame, text: str = "line") -> DataFrame:
@@ -62,7 +65,7 @@ def count_long_tokens(lines: DataFrame, min_length: int = 4, label: str = LONG_T
 def long_token_total(counts: DataFrame, min_length: int = 4, label: str = LONG_TOKEN_LABEL) -> DataFrame:
     """``label, n`` from per-token counts: occurrences of tokens at least
     ``min_length`` code points long; no row when there are none."""
-    total = counts.where(F.char_length("token") >= min_length).agg(F.sum("n").cast("bigint").alias("n"))
+    total = filter_min_length(counts, "token", min_length).agg(F.sum("n").cast("bigint").alias("n"))
     return total.where(F.col("n") > 0).select(F.lit(label).alias("label"), "n")
 
 
@@ -167,12 +170,14 @@ def sketched_token_counts(lines: DataFrame, epsilon: float = 0.0002, delta: floa
 
     Estimates never undercount; with probability ``1 - delta`` a token's
     estimate exceeds its count by at most ``epsilon`` times all occurrences.
-    The sketch itself has ``width * depth`` cells whatever the corpus size.
+    The sketch itself has ``width * depth`` cells whatever the corpus size, and
+    each distinct token fills its cells once.
     """
     width, depth = sketch_shape(epsilon, delta)
-    toks = tokens(lines)
-    sketch = count_min_sketch(toks, "token", width, depth)
-    return count_min_estimates(toks.select("token").distinct(), "token", sketch, width, depth)
+    checkpoint_root(lines.sparkSession)
+    counts = count_tokens(lines).checkpoint(eager=True)
+    sketch = count_min_sketch(counts, "token", width, depth)
+    return count_min_estimates(counts, "token", sketch, width, depth)
 
 
 def approximate_top_tokens(lines: DataFrame, k: int = 20, capacity: int = 2000) -> DataFrame:

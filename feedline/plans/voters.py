@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedline.functions import fields as fx
 from feedline.operators.aggregates import count_by_key, labelled_count, with_sorted_position
-from feedline.operators.records import split_records
+from feedline.operators.filters import filter_equals
+from feedline.operators.records import filter_field_count, project_fields, split_records
 from feedline.sources.landing import read_landing
 
 FEMALE_LABEL = "No. of female voters are"
@@ -22,18 +22,12 @@ ROLL_COLUMNS = ["voter_id", "name", "gender", "age", "arrived_at"]
 def four_field_records(lines: DataFrame) -> DataFrame:
     """Non-NULL 4-field voter lines with ``voter_id, name, gender, age`` as written."""
     recs = split_records(lines)
-    return recs.where(F.col("line").isNotNull() & (F.col("n_fields") == 4)).select(
-        "*",
-        fx.field("fields", 0).alias("voter_id"),
-        fx.field("fields", 1).alias("name"),
-        fx.field("fields", 2).alias("gender"),
-        fx.field("fields", 3).alias("age"),
-    )
+    return project_fields(filter_field_count(recs, exactly=4), voter_id=0, name=1, gender=2, age=3)
 
 
 def count_gender(lines: DataFrame, gender: str = "F", label: str = FEMALE_LABEL) -> DataFrame:
     """``label, n``: 4-field records whose gender field equals ``gender``."""
-    return labelled_count(four_field_records(lines).where(F.col("gender") == gender), label)
+    return labelled_count(filter_equals(four_field_records(lines), "gender", gender), label)
 
 
 def gender_counts(lines: DataFrame) -> DataFrame:
