@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions._cols import as_col
+from feedline.operators.aggregates import with_sorted_position
 
 
 def key_value_lines(key: Column | str, value: Column | str | None = None) -> Column:
@@ -28,7 +29,7 @@ def write_key_value(
     key: str,
     value: str | None = None,
     order_by: Sequence[Column | str] | None = None,
-    max_lines_per_file: int = 1_000_000,
+    max_lines_per_file: int = 0,
 ) -> None:
     """Write ``df`` as sorted ``key TAB value`` text lines into a new folder.
 
@@ -36,8 +37,7 @@ def write_key_value(
     ``is_summary`` column last. A per-row tiebreaker
     ends the sort key so that many rows with one key can still be spread
     over several range partitions. Raises if ``path`` already exists.
-    ``max_lines_per_file`` bounds every part file so it can be read back
-    whole.
+    ``max_lines_per_file`` bounds every part file; 0 sets no bound.
     """
     summary_last = ["is_summary"] if "is_summary" in df.columns else []
     order = list(order_by) if order_by is not None else [*summary_last, key, *([value] if value else [])]
@@ -54,27 +54,13 @@ def write_key_value(
 def read_written_lines(spark: SparkSession, folder: str) -> DataFrame:
     """Lines of a written report in reading order: files by name, then lines.
 
-    Returns ``pos`` (1-based) and ``line``. Each part file is loaded whole
-    (files are bounded by ``max_lines_per_file``); the per-file line counts,
-    one row per file, give each file's starting position.
+    Returns ``pos`` (1-based) and ``line``. Files are split over tasks as any
+    text is; a task reads the lines of a block in order, so a line's place
+    follows from its file, its block and its number within the task.
     """
-    files = (
-        spark.read.format("text")
-        .option("wholetext", "true")
-        .load(folder)
-        .select(F.col("_metadata.file_name").alias("file_name"), F.col("value").alias("text"))
-    )
-    body = F.regexp_replace("text", "\n\\z", "")
-    lines = F.when(F.col("text") == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
-    per_file = files.select("file_name", lines.alias("lines"))
-    starts = per_file.select("file_name", F.size("lines").alias("n")).withColumn(
-        "start",
-        F.coalesce(
-            F.sum("n").over(Window.orderBy("file_name").rowsBetween(Window.unboundedPreceding, -1)),
-            F.lit(0),
-        ),
-    )
-    exploded = per_file.select("file_name", F.posexplode("lines").alias("i", "line"))
-    return exploded.join(starts.select("file_name", "start"), "file_name").select(
-        (F.col("start") + F.col("i") + 1).cast("bigint").alias("pos"), "line"
+    lines = (
+        spark.read.text(folder, lineSep="\n")
+        .select(F.col("value").alias("line"), "_metadata.file_name", "_metadata.file_block_start")
+        .withColumn("number", F.monotonically_increasing_id())
     )
+    return with_sorted_position(lines, ["file_name", "file_block_start", "number"]).select("pos", "line")
