@@ -29,8 +29,8 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedline.llm.components import component_roots
 from feedline.llm.tables import keep, table
+from feedline.operators.graph import component_roots
 
 LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 #: Hash seed of a shingle.

@@ -52,7 +52,7 @@ def test_fingerprint_groups_equal_brute_force(spark, monkeypatch, distance, crow
             value ^= 1 << pick.randrange(64)
         values.append(value)
     values = sorted({v - (1 << 64) if v >> 63 else v for v in values})
-    from feedline.llm.components import component_roots
+    from feedline.operators.graph import component_roots
 
     links = simhash.fingerprint_links(spark.createDataFrame([(v,) for v in values], "print bigint"), distance)
     found = {r["node"]: r["root"] for r in component_roots(links).collect()}
