@@ -14,12 +14,12 @@ one pass over the documents for each block. Documents are never shuffled.
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from functools import cache, reduce
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.llm.tables import keep, table
@@ -183,37 +183,22 @@ def search_texts(index: PassageIndex, texts: Iterable[str | None], overlap: int)
         yield from index.search(waiting)
 
 
-def contaminated_documents(
-    docs: DataFrame,
+def passage_finders(
     benchmark: DataFrame,
-    id_col: str = "doc_id",
-    text_col: str = "text",
     item_col: str = "item_id",
     q: int = 10,
     passage_length: int = 100,
     edit_share: float = 0.06,
-) -> DataFrame:
-    """``<id_col>, <item_col>, passages, edits`` for each document and item that share a passage.
-
-    ``passages`` is how many of the item's passages (``passage_length`` letters
-    and digits, each half overlapping the next; a shorter item is one passage)
-    the document holds with at most ``edit_share`` edits, ``edits`` the fewest
-    in any. Null and empty texts and items shorter than ``q`` letters and digits
-    match nothing. Repeated documents each get their rows, and those without an
-    id appear with a null id; a repeated item counts once. Other columns are
-    ignored.
-    """
+) -> Iterator[Callable[[str], Column]]:
+    """For each block of the benchmark a function from a text column to the
+    items found in it: an array of ``item, passages, edits``."""
     items = keep(benchmark.select(F.col(item_col).alias("item"), F.col("text")).where("text is not null").distinct())
     size = items.agg(F.sum(F.length("text"))).first()[0] or 0
     blocks = 1 + size // BENCHMARK_BLOCK
     item_type = items.schema["item"].dataType.simpleString()
-    result = f"array<struct<item: {item_type}, passages: int, edits: int>>"
 
-    def matches(block: int) -> DataFrame:
-        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
-        texts = [tuple(row) for row in part.orderBy("item", "text").collect()]
-
-        @F.pandas_udf(result)
+    def finder(texts: list[tuple]) -> Callable[[str], Column]:
+        @F.pandas_udf(f"array<struct<item: {item_type}, passages: int, edits: int>>")
         def held(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
             index = PassageIndex(texts, q, passage_length, edit_share)
             for column in batches:
@@ -225,17 +210,43 @@ def contaminated_documents(
                     rows.append([{"item": i, "passages": len(e), "edits": min(e)} for i, e in by_item.items()])
                 yield pd.Series(rows, dtype=object)
 
-        return docs.select(F.col(id_col), F.explode(held(text_col)).alias("match"))
+        return held
+
+    for block in range(blocks):
+        part = items.where(F.pmod(F.xxhash64("item", "text"), F.lit(blocks)) == block)
+        yield finder([tuple(row) for row in part.orderBy("item", "text").collect()])
 
-    found = reduce(DataFrame.unionByName, map(matches, range(blocks)))
+
+def contaminated_documents(
+    docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text", item_col: str = "item_id", **options
+) -> DataFrame:
+    """``<id_col>, <item_col>, passages, edits`` for each document and item that share a passage.
+
+    ``passages`` is how many of the item's passages (``passage_length`` letters
+    and digits, each half overlapping the next; a shorter item is one passage)
+    the document holds with at most ``edit_share`` edits, ``edits`` the fewest
+    in any. Null and empty texts and items shorter than ``q`` letters and digits
+    match nothing. Repeated documents each get their rows, and those without an
+    id appear with a null id; a repeated item counts once. Other columns are
+    ignored. ``options`` are those of ``passage_finders``.
+    """
+    found = reduce(
+        DataFrame.unionByName,
+        (docs.select(F.col(id_col), F.explode(find(text_col)).alias("match")) for find in passage_finders(benchmark, item_col, **options)),
+    )
     return found.select(id_col, F.col("match.item").alias(item_col), "match.passages", "match.edits")
 
 
-def drop_contaminated(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` without the documents that hold a passage of the benchmark.
-    Rows without an id are kept."""
-    found = keep(contaminated_documents(docs, benchmark, id_col, **options).select(id_col).distinct())
-    return docs.join(found, id_col, "left_anti").select(docs.columns)
+def drop_contaminated(docs: DataFrame, benchmark: DataFrame, text_col: str = "text", **options) -> DataFrame:
+    """``docs`` without the rows whose text holds a passage of the benchmark.
+
+    Each row is judged by itself, so nothing is shuffled. For a benchmark of
+    several blocks the rows left by one are written before the next begins, so
+    that a task holds one block at a time.
+    """
+    for number, find in enumerate(passage_finders(benchmark, **options)):
+        docs = (keep(docs) if number else docs).where(F.size(find(text_col)) == 0)
+    return docs
 
 
 def benchmark_passages(spark: SparkSession, folder: str) -> DataFrame:
