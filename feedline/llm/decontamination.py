@@ -1,8 +1,10 @@
 """Documents that hold passages of a benchmark, edited ones included.
 
 Texts are compared as runs of lower-case letters and digits. Every benchmark
-item is cut into overlapping passages, and a document is contaminated where it
-holds one of them within an edit budget. The q-gram lemma finds the places: a
+item is cut into overlapping passages of two lengths, and a document is
+contaminated where it holds one of them within an edit budget. The long ones
+allow edits that crowd in one place; the short ones begin so close to each other
+that any excerpt of 60 letters, about 12 words, holds one whole. The q-gram lemma finds the places: a
 passage of ``m`` characters with ``e`` edits still shares ``m - q + 1 - q * e``
 character q-grams with its copy, and these lie within ``e`` diagonals of each
 other. Shared q-grams are counted in overlapping bands of diagonals, regions
@@ -29,7 +31,9 @@ SLICE = 1 << 19
 #: Shared q-grams that are counted at once, which bounds memory for phrases common to many items.
 SHARED_GRAMS = 1 << 23
 #: Benchmark characters that one pass over the documents looks for.
-BENCHMARK_BLOCK = 20_000_000
+BENCHMARK_BLOCK = 5_000_000
+#: Length of the short passages and the distance between their starts.
+EXCERPT_LENGTH, EXCERPT_STEP = 50, 10
 #: Odd multipliers of the rolling and the table hash.
 BASE, SPREAD = 0x9E3779B97F4A7C15, 0xD6E8FEB86659FD93
 
@@ -86,6 +90,15 @@ def banded_distance(passage: np.ndarray, region: np.ndarray) -> int:
     return int(row.min())
 
 
+def passage_spans(length: int, passage_length: int) -> list[tuple[int, int]]:
+    """Where the long and the short passages of an item begin and end."""
+    spans = set()
+    for size, step in ((passage_length, max(passage_length // 2, 1)), (min(EXCERPT_LENGTH, passage_length), EXCERPT_STEP)):
+        last = max(length - size, 0)
+        spans.update((start, min(start + size, length)) for start in (*range(0, last, step), last))
+    return sorted(spans)
+
+
 class PassageIndex:
     """The q-grams of a block of benchmark items and where they stand."""
 
@@ -94,12 +107,12 @@ class PassageIndex:
         self.items, self.passages, self.edits, needed, grams = [], [], [], [], []
         for item, text in items:
             codes, _ = read_codes([text])
-            last = max(len(codes) - passage_length, 0)
-            for start in sorted({*range(0, last, passage_length // 2), last}):
-                passage = codes[start : start + passage_length]
-                edits = int(edit_share * len(passage))
+            for start, stop in passage_spans(len(codes), passage_length):
+                passage = codes[start:stop]
+                # As many edits as leave at least one q-gram whole.
+                edits = min(int(edit_share * len(passage)), (len(passage) - q) // q)
                 bound = len(passage) - q + 1 - q * edits
-                if bound >= 1:
+                if len(passage) >= q:
                     self.items.append(item)
                     self.passages.append(passage)
                     self.edits.append(edits)
@@ -222,10 +235,11 @@ def contaminated_documents(
 ) -> DataFrame:
     """``<id_col>, <item_col>, passages, edits`` for each document and item that share a passage.
 
-    ``passages`` is how many of the item's passages (``passage_length`` letters
-    and digits, each half overlapping the next; a shorter item is one passage)
-    the document holds with at most ``edit_share`` edits, ``edits`` the fewest
-    in any. Null and empty texts and items shorter than ``q`` letters and digits
+    ``passages`` is how many of the item's passages the document holds with at
+    most ``edit_share`` edits, ``edits`` the fewest in any. Passages have
+    ``passage_length`` letters and digits, each half overlapping the next, or 50
+    at every tenth; an item of up to 50 is one passage. So every verbatim excerpt
+    of 60 letters and digits is found, and shorter items as a whole. Null and empty texts and items shorter than ``q`` letters and digits
     match nothing. Repeated documents each get their rows, and those without an
     id appear with a null id; a repeated item counts once. Other columns are
     ignored. ``options`` are those of ``passage_finders``.

@@ -198,6 +198,16 @@ def test_benchmark_passages_with_edits(spark, odd, monkeypatch):
     assert decontamination.drop_contaminated(odd, benchmark.limit(0)).count() == 9
 
 
+def test_excerpts_and_short_items_are_found():
+    item = "".join(random.Random(8).choices("abcdefghijklmnopqrstuvwxyz", k=437))
+    short = ["q7w8e9r0t1y2u3i4o5p6"[:n] for n in range(10, 21)]
+    index = decontamination.PassageIndex([(0, item), *enumerate(short, 1)], 10, 100, 0.06)
+    excerpts = [item[at : at + 60] for at in range(len(item) - 59)]
+    assert all(index.search([f"{prose(1, 9)} {excerpt} {prose(2, 9)}"])[0] for excerpt in excerpts)
+    for number, text in enumerate(short, 1):
+        assert number in {index.items[owner] for owner in index.search([f"so {text} it is"])[0]}
+
+
 def test_phrases_common_to_many_items_are_counted_in_parts(monkeypatch):
     phrase = prose("phrase", 12)
     items = [(i, f"{phrase} {prose(f'item {i}', 30)}") for i in range(21)]
