@@ -4,7 +4,8 @@ Tree scoring: every paragraph earns points for its length and its commas and
 passes them to the elements around it, in full to its parent and by half to
 the one above. An element's points are discounted by the share of its text
 that is link text. The element with the most points is the article's container,
-and neighbours of it that score well too are kept with it.
+and neighbours of it that score well too are kept with it. Where an ``article``
+or ``main`` element stands around the container, all of that element is kept.
 
 Elements that cannot hold article text (scripts, forms, navigation and the
 like) and those whose class or id names furniture (advertisements, notices,
@@ -132,13 +133,25 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
     return blocks, elements
 
 
+def article_around(element: Element) -> Element:
+    """The outermost ``article`` that holds an element, else its ``main``, else the element itself."""
+    around = [element]
+    while around[-1].parent:
+        around.append(around[-1].parent)
+    for tag in ("article", "main"):
+        for outer in reversed(around):
+            if outer.tag == tag:
+                return outer
+    return element
+
+
 def main_text(page: str | None) -> str:
-    """The blocks of the best container and its good neighbours, one per line."""
+    """The blocks of the article, or of the best container and its good neighbours, one per line."""
     blocks, elements = read_blocks(page or "")
     if not blocks:
         return ""
     best = max(elements, key=Element.score)
-    kept = [best] + [
+    kept = [article_around(best)] + [
         e
         for e in elements
         if e is not best and e.parent is best.parent and not e.hidden and e.score() >= max(NEIGHBOUR_SHARE * best.score(), 1)

@@ -17,6 +17,14 @@ def test_main_text_leaves_furniture_out():
     assert page_text.main_text("plain words < 3") == "plain words < 3"
 
 
+def test_all_blocks_of_an_article_are_kept():
+    paragraph = "A long paragraph, with commas, that earns the points of its container."
+    parts = f"<h1>Title</h1><div>{f'<p>{paragraph}</p>' * 5}</div><div><p>One closing line</p></div>"
+    expected = "\n".join(["Title", *[paragraph] * 5, "One closing line"])
+    for tag in ("article", "main"):
+        assert page_text.main_text(f"<body><div>Elsewhere</div><{tag}>{parts}<nav>Next</nav></{tag}></body>") == expected
+
+
 def test_deeply_nested_pages_take_linear_time():
     depth = 60_000
     page = "<div>" * depth + "<p>Deep text, long enough to earn points.</p></ul>" * depth
