@@ -9,7 +9,11 @@ or ``main`` element stands around the container, all of that element is kept.
 
 Elements that cannot hold article text (scripts, forms, navigation and the
 like) and those whose class or id names furniture (advertisements, notices,
-comments) are left out with all they contain.
+comments) are left out with all they contain. A layout such as ``with-sidebar``
+names furniture too, so names do not count on ``main``, on an ``article`` outside
+others, or on an element with most of the page's points, unless a whole name is
+that of furniture: comments can be longer than the article. A page of which
+nothing would be left is read without regard to names.
 """
 
 from __future__ import annotations
@@ -17,7 +21,7 @@ from __future__ import annotations
 import html
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
@@ -33,11 +37,15 @@ MARKUP = re.compile(
     re.S | re.I,
 )
 FURNITURE_TAGS = frozenset("nav header footer aside form button select menu dialog object canvas head".split())
-FURNITURE_NAMES = re.compile(
-    r"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![a-z])(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|"""
+FURNITURE_WORDS = (
+    r"""(?:ads?|adverts?|advertisement|sponsor(?:ed)?|promo|banner|"""
     r"""sidebar|side-bar|comments?|replies|disqus|menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|cookies?|"""
-    r"""consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|widget)(?![a-z])""",
-    re.I,
+    r"""consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|widget)"""
+)
+#: Furniture words as part of a name, and as a whole one.
+FURNITURE_NAMES, WHOLE_NAMES = (
+    re.compile(rf"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![{letters}]){FURNITURE_WORDS}(?![{letters}])""", re.I)
+    for letters in ("a-z", r"\w-")
 )
 BLOCK_TAGS = frozenset(
     "html body article section main div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
@@ -53,20 +61,24 @@ NEIGHBOUR_SHARE = 0.2
 
 
 class Element:
-    """A block element: the spans of blocks inside it and its points."""
+    """A block element: the spans of blocks inside it and its points. ``held`` are
+    the points of all paragraphs inside, those left out for a name included."""
 
-    __slots__ = ("tag", "parent", "hidden", "first", "last", "points", "text", "linked")
+    __slots__ = ("tag", "parent", "hidden", "first", "last", "points", "text", "linked", "held", "named", "furniture")
 
     def __init__(self, tag: str, parent: Element | None, hidden: bool, first: int):
         self.tag, self.parent, self.hidden, self.first, self.last = tag, parent, hidden, first, first
-        self.points, self.text, self.linked = 0.0, 0, 0
+        self.points, self.text, self.linked, self.held = 0.0, 0, 0, 0.0
+        #: The attributes if they name furniture, and whether a tag makes it furniture.
+        self.named, self.furniture = "", False
 
     def score(self) -> float:
         return self.points * (1 - self.linked / self.text) if self.text else 0.0
 
 
-def read_blocks(page: str) -> tuple[list[str], list[Element]]:
-    """The text blocks of a page outside furniture, and its block elements."""
+def read_blocks(page: str, shown: Container[int] = ()) -> tuple[list[str], list[Element]]:
+    """The text blocks of a page outside furniture, and its block elements. Those
+    whose numbers are in ``shown`` are not left out for their names."""
     root = Element("", None, False, 0)
     elements, blocks, current = [root], [], root
     inline: list[str] = []
@@ -78,10 +90,11 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
         raw = "".join(inline)
         text = " ".join((html.unescape(raw) if "&" in raw else raw).split())
         inline.clear()
+        points = 0.0
+        if len(text) >= SCORING_LENGTH and not current.furniture:
+            points = 1 + text.count(",") + min(len(text) / 100, 3)
+            current.held += points
         if text and not current.hidden:
-            points = 0.0
-            if len(text) >= SCORING_LENGTH:
-                points = 1 + text.count(",") + min(len(text) / 100, 3)
             around = current.parent if current.tag == "p" and current.parent else current
             around.points += points
             if around.parent:
@@ -96,6 +109,7 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
         element.last = len(blocks)
         around.text += element.text
         around.linked += element.linked
+        around.held += element.held
         open_tags[element.tag] -= 1
         return around
 
@@ -120,9 +134,12 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
             elif name not in VOID_TAGS:
                 if current.tag in CLOSES_ITSELF.get(name, ()) or current.tag == "p":
                     current = close(current)
-                hidden = current.hidden or name in FURNITURE_TAGS
-                hidden = hidden or (name not in ("html", "body") and bool(FURNITURE_NAMES.search(tag["attributes"])))
+                furniture = current.furniture or name in FURNITURE_TAGS
+                exempt = name in ("html", "body", "main") or (name == "article" and not open_tags[name])
+                named = not furniture and not exempt and FURNITURE_NAMES.search(tag["attributes"])
+                hidden = current.hidden or furniture or (bool(named) and len(elements) not in shown)
                 current = Element(name, current, hidden, len(blocks))
+                current.furniture, current.named = furniture, tag["attributes"] if named else ""
                 elements.append(current)
                 open_tags[name] += 1
     inline.append(page[at:])
@@ -133,6 +150,15 @@ def read_blocks(page: str) -> tuple[list[str], list[Element]]:
     return blocks, elements
 
 
+def wrongly_named(elements: list[Element]) -> set[int]:
+    """The numbers of elements named like furniture that hold most of the page's
+    points, and are not furniture by a whole name or hold the article's element."""
+    most = [i for i, e in enumerate(elements) if 2 * e.held > elements[0].held]  # each inside the one before
+    whole = {i for i in most if WHOLE_NAMES.search(elements[i].named)}
+    article = max((i for i in most if elements[i].tag in ("article", "main") and i not in whole), default=0)
+    return {i for i in most if elements[i].named and (i < article or i not in whole)}
+
+
 def article_around(element: Element) -> Element:
     """The outermost ``article`` that holds an element, else its ``main``, else the element itself."""
     around = [element]
@@ -148,6 +174,11 @@ def article_around(element: Element) -> Element:
 def main_text(page: str | None) -> str:
     """The blocks of the article, or of the best container and its good neighbours, one per line."""
     blocks, elements = read_blocks(page or "")
+    shown = wrongly_named(elements)
+    if shown:
+        blocks, elements = read_blocks(page, shown)
+    if not blocks and any(e.named for e in elements):
+        blocks, elements = read_blocks(page, range(len(elements)))
     if not blocks:
         return ""
     best = max(elements, key=Element.score)

@@ -25,6 +25,21 @@ def test_all_blocks_of_an_article_are_kept():
         assert page_text.main_text(f"<body><div>Elsewhere</div><{tag}>{parts}<nav>Next</nav></{tag}></body>") == expected
 
 
+def test_names_do_not_hide_the_article():
+    text = "The text of the article, with a comma, is long enough."
+    # The author and the comment are made up.
+    other = "<div class='author'><p>Ann writes about birds, and about rivers.</p></div><div class='comments'><p>Nice, very nice, thank you all.</p></div>"
+    for start, end in (
+        ('<div class="content with-sidebar">', "</div>"),
+        ('<article class="post has-comments">', "</article>"),
+        ('<main id="share">', "</main>"),
+        ('<div class="widget"><article>', "</article></div>"),
+    ):
+        assert text in page_text.main_text(f"{start}{f'<p>{text}</p>' * 5}{end}{other}")
+        assert "Nice" not in page_text.main_text(f"{start}{f'<p>{text}</p>' * 5}{end}{other}")
+    assert page_text.main_text("<div class='notice'><p>Closed today</p></div>") == "Closed today"
+
+
 def test_deeply_nested_pages_take_linear_time():
     depth = 60_000
     page = "<div>" * depth + "<p>Deep text, long enough to earn points.</p></ul>" * depth
