@@ -3,9 +3,11 @@
 Messages of a mailbox or forum name what they answer only by quoting it. Lines
 that begin with ``>`` are quotations, one level for each sign. Each line is a
 passage; its letters and digits, without case, are hashed. The hashes of a
-message's first-level passages are joined to those of passages that messages of
-the same conversation wrote themselves. The message that wrote most of them is the
-one replied to. A passage belongs to the message that wrote it first.
+message's quoted passages are joined to those of passages that messages of the same
+conversation wrote themselves. Of the shallowest level with a known passage, the
+message that wrote most is the one replied to: where the message answered is
+missing, deeper quotations still name the one before it. A passage belongs to the
+message that wrote it first.
 
 Links always lead to earlier messages, so each conversation falls into trees.
 Their roots and the depth of each message are found by doubling: every pass
@@ -58,14 +60,15 @@ def reply_links(messages: DataFrame) -> DataFrame:
     """``conversation, message, reply_to`` for messages that quote an earlier one."""
     found = keep(passages(messages))
     authors = found.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("author"))
-    quoted = found.where("level = 1").groupBy("conversation", "message", "hash").agg(F.count("*").alias("lines"))
+    quoted = found.where("level > 0").groupBy("conversation", "message", "level", "hash").agg(F.count("*").alias("lines"))
     votes = (
         quoted.join(authors, ["conversation", "hash"])
         .where("author < message")
-        .groupBy("conversation", "message", "author")
+        .groupBy("conversation", "message", "level", "author")
         .agg(F.sum("lines").alias("lines"))
     )
-    return votes.groupBy("conversation", "message").agg(F.max_by("author", F.struct("lines", "author")).alias("reply_to"))
+    best = F.struct(-F.col("level"), "lines", "author")
+    return votes.groupBy("conversation", "message").agg(F.max_by("author", best).alias("reply_to"))
 
 
 def reply_trees(links: DataFrame) -> DataFrame:

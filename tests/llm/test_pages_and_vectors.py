@@ -119,6 +119,14 @@ def test_chats_follow_quotations(spark):
     assert found[1]["chat"] == "<|assistant|>\nTwo miles.\n<|end|>\n"
 
 
+def test_deeper_quotations_stand_in_for_missing_messages(spark):
+    # Made-up messages; the one between 1 and 3 is missing.
+    rows = [(1, 1, "user", "How far is it?\nI walk."), (1, 3, "user", "Thanks!\n> Two miles.\n> > How far is it?\n> > I walk.")]
+    messages = spark.createDataFrame(rows, "conversation int, message int, role string, text string")
+    found = quotations.format_chats(messages).orderBy("message").collect()
+    assert [(r["thread"], r["depth"], r["reply_to"]) for r in found] == [(1, 0, None), (1, 1, 1)]
+
+
 def test_long_reply_chains_reach_their_root(spark):
     chain = spark.range(1, 300).selectExpr("1 as conversation", "id as message", "id - 1 as reply_to")
     found = quotations.reply_trees(chain).collect()
