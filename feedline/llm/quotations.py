@@ -57,13 +57,14 @@ def passages(messages: DataFrame) -> DataFrame:
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
-    """``conversation, message, reply_to`` for messages that quote an earlier one."""
+    """``conversation, message, reply_to`` for messages that quote an earlier one.
+    ``message`` and ``reply_to`` are structs of the number ``message`` and a ``key``."""
     found = keep(passages(messages))
     authors = found.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("author"))
     quoted = found.where("level > 0").groupBy("conversation", "message", "level", "hash").agg(F.count("*").alias("lines"))
     votes = (
         quoted.join(authors, ["conversation", "hash"])
-        .where("author < message")
+        .where("author.message < message.message")
         .groupBy("conversation", "message", "level", "author")
         .agg(F.sum("lines").alias("lines"))
     )
@@ -90,28 +91,38 @@ def reply_trees(links: DataFrame) -> DataFrame:
 
 
 def format_chats(messages: DataFrame) -> DataFrame:
-    """``conversation, thread, depth, message, reply_to, role, text, chat``.
+    """``conversation, thread, depth, message, reply_to, role, text, chat, key, thread_key, reply_to_key``.
 
     ``messages`` has ``conversation``, ``message`` (a number that grows with time),
     ``role`` and ``text``. Each message comes back once, without quotations; sorted
-    by conversation, thread, depth and message every reply stands behind what it
-    answers. A message that quotes nothing known begins a thread of its own with
-    depth 0. ``chat`` is the message in chat markup. Null texts and roles count as
-    empty. Of rows that share conversation and message the smallest counts; rows
-    without either are left out. Other columns are ignored.
+    by conversation, thread, thread_key, depth and message every reply stands behind
+    what it answers. A message that quotes nothing known begins a thread of its own
+    with depth 0. ``chat`` is the message in chat markup. Null texts and roles count
+    as empty. Exact repeats count once. Different messages can share a number:
+    ``key``, a hash of role and text, tells them apart, and ``thread_key`` and
+    ``reply_to_key`` are the keys of the messages that ``thread`` and ``reply_to``
+    name. A message without a number is a thread of its own; rows without a
+    conversation are left out. Other columns are ignored.
     """
-    known = messages.where("conversation is not null and message is not null")
-    content = F.struct(F.coalesce("role", F.lit("")).alias("role"), F.coalesce("text", F.lit("")).alias("text"))
-    single = keep(known.groupBy("conversation", "message").agg(F.min(content).alias("content")).select("conversation", "message", "content.*"))
-    links = keep(reply_links(single))
-    keys = ["conversation", "message"]
-    placed = single.join(links, keys, "left").join(reply_trees(links), keys, "left")
-    return placed.select(
+    content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
+    different = messages.where("conversation is not null").select("conversation", "message", *content).distinct()
+    single = keep(different.withColumn("id", F.struct("message", F.xxhash64("role", "text").alias("key"))))
+    numbered = single.where("message is not null").select("conversation", F.col("id").alias("message"), "text")
+    links = keep(reply_links(numbered))
+    trees = reply_trees(links).withColumnRenamed("message", "id")
+    keys = ["conversation", "id"]
+    placed = single.join(links.withColumnRenamed("message", "id"), keys, "left").join(trees, keys, "left")
+    own = placed.withColumns({"thread": F.coalesce("thread", "id"), "text": own_text(F.col("text"))})
+    return own.select(
         "conversation",
-        F.coalesce("thread", "message").alias("thread"),
+        F.col("thread.message").alias("thread"),
         F.coalesce("depth", F.lit(0)).alias("depth"),
         "message",
-        "reply_to",
+        F.col("reply_to.message").alias("reply_to"),
         "role",
-        own_text(F.col("text")).alias("text"),
-    ).withColumn("chat", F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n")))
+        "text",
+        F.concat(F.lit("<|"), "role", F.lit("|>\n"), "text", F.lit("\n<|end|>\n")).alias("chat"),
+        F.col("id.key").alias("key"),
+        F.col("thread.key").alias("thread_key"),
+        F.col("reply_to.key").alias("reply_to_key"),
+    )

@@ -127,6 +127,32 @@ def test_deeper_quotations_stand_in_for_missing_messages(spark):
     assert [(r["thread"], r["depth"], r["reply_to"]) for r in found] == [(1, 0, None), (1, 1, 1)]
 
 
+def test_different_messages_with_one_number_are_kept(spark):
+    # Made-up messages: two share a number with an empty one, two have none.
+    rows = [
+        (1, 1, "user", "How far is it?"),
+        (1, 1, "user", "Where is the ferry?"),
+        (1, 1, "user", None),
+        (1, 2, "assistant", "At the pier.\n> Where is the ferry?"),
+        (1, 2, "assistant", "Two miles.\n> How far is it?"),
+        (1, None, "user", "Hello"),
+        (1, None, "user", "Anyone?"),
+        (1, None, "user", "Anyone?"),
+    ]
+    messages = spark.createDataFrame(rows, "conversation int, message int, role string, text string")
+    found = quotations.format_chats(messages).collect()
+    texts = {r["key"]: r["text"] for r in found}
+    assert sorted((r["text"], texts[r["thread_key"]], texts.get(r["reply_to_key"]), r["depth"]) for r in found) == [
+        ("", "", None, 0),
+        ("Anyone?", "Anyone?", None, 0),
+        ("At the pier.", "Where is the ferry?", "Where is the ferry?", 1),
+        ("Hello", "Hello", None, 0),
+        ("How far is it?", "How far is it?", None, 0),
+        ("Two miles.", "How far is it?", "How far is it?", 1),
+        ("Where is the ferry?", "Where is the ferry?", None, 0),
+    ]
+
+
 def test_long_reply_chains_reach_their_root(spark):
     chain = spark.range(1, 300).selectExpr("1 as conversation", "id as message", "id - 1 as reply_to")
     found = quotations.reply_trees(chain).collect()
