@@ -137,6 +137,13 @@ def fingerprint_links(prints: DataFrame, max_distance: int) -> DataFrame:
     return _pairs(entries.where(F.col("n") <= CROWDED), 2).unionByName(_through_midpoints(crowded))
 
 
+def _with_roots(distinct: DataFrame, max_distance: int) -> DataFrame:
+    """``distinct``, whose ``print`` values are unique, with the ``root`` of each one's component."""
+    roots = component_roots(fingerprint_links(distinct.select("print"), max_distance))
+    joined = distinct.join(roots, F.col("print") == F.col("node"), "left")
+    return joined.select("print", "first", F.coalesce("root", "print").alias("root"))
+
+
 def near_duplicates(
     docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
 ) -> DataFrame:
@@ -150,10 +157,7 @@ def near_duplicates(
     """
     prints = keep(docs.select(F.col(id_col).alias("id"), fingerprint_column(text_col, shingle_words).alias("print")))
     distinct = keep(prints.groupBy("print").agg(F.min("id").alias("first")))
-    roots = component_roots(fingerprint_links(distinct.select("print"), max_distance))
-    rooted = distinct.join(roots, F.col("print") == F.col("node"), "left").select(
-        "print", "first", F.coalesce("root", "print").alias("root")
-    )
+    rooted = _with_roots(distinct, max_distance)
     named = rooted.join(rooted.groupBy("root").agg(F.min("first").alias("component_id")), "root")
     return prints.join(named.select("print", "component_id"), "print").select(
         F.col("id").alias(id_col),
@@ -162,16 +166,27 @@ def near_duplicates(
     )
 
 
-def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", **options) -> DataFrame:
-    """``docs`` with one document of each near-duplicate group, that with the
-    smallest id. Rows without an id stay; of rows that share an id, one stays."""
-    groups = near_duplicates(docs, id_col, **options)
-    counted = keep(groups.groupBy(id_col).agg(F.min("component_id").alias("component"), F.count("*").alias("rows")))
-    copies = counted.where(F.col(id_col) != F.col("component")).select(id_col)
-    repeated = counted.where(F.col(id_col).isNotNull() & (F.col("rows") > 1)).select(id_col)
-    firsts = docs.join(copies, id_col, "left_anti")
-    once = firsts.join(repeated, id_col, "left_anti")
-    again = firsts.join(repeated, id_col, "left_semi").dropDuplicates([id_col])
+def drop_near_duplicates(
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shingle_words: int = 3, max_distance: int = 2
+) -> DataFrame:
+    """``docs`` with one row of each near-duplicate group, that with the smallest id.
+
+    Rows are judged by their texts: different texts under one id are different
+    documents. A row without an id stays only where no row of its group has one.
+    """
+    # Rows with the same key have the same text, so any of them can stand for the others.
+    key = F.struct(F.col(id_col).isNull().alias("unnamed"), F.col(id_col).alias("id"), F.xxhash64(text_col).alias("text"))
+    name = "near_duplicate_key"
+    prints = keep(docs.select(key.alias(name), fingerprint_column(text_col, shingle_words).alias("print")))
+    distinct = keep(prints.groupBy("print").agg(F.min(name).alias("first")))
+    firsts = _with_roots(distinct, max_distance).groupBy("root").agg(F.min("first").alias(name))
+    rows = prints.groupBy(name).agg(F.count("*").alias("rows"))
+    counted = keep(rows.join(firsts.select(name, F.lit(True).alias("first")), name, "left"))
+    copies = counted.where("first is null").select(name)
+    repeated = counted.where("first and rows > 1").select(name)
+    kept = docs.withColumn(name, key).join(copies, name, "left_anti")
+    once = kept.join(repeated, name, "left_anti")
+    again = kept.join(repeated, name, "left_semi").dropDuplicates([name])
     return once.unionByName(again).select(docs.columns)
 
 

@@ -73,12 +73,19 @@ def test_near_duplicates_of_odd_rows(spark, odd):
     assert found == [(0, False, 4), (1, True, 1), (2, True, 1), (3, True, 1), (4, False, 4), (5, False, 5), (6, False, 5), (6, False, 5), (9, False, 9)]
     kept = simhash.drop_near_duplicates(odd)
     assert kept.columns == odd.columns
-    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [0, 1, 4, 5, 9]
+    assert sorted(r["doc_id"] or 0 for r in kept.collect()) == [1, 4, 5, 9]
     twice = docs(spark, [(3, "same"), (3, "same")])
     assert simhash.drop_near_duplicates(twice).count() == 1
     assert simhash.near_duplicates(odd.limit(0)).count() == 0
 
 
+def test_different_texts_under_one_id_are_judged_apart(spark):
+    a, b, c, d = (prose(f"text {i}", 200) for i in range(4))
+    rows = docs(spark, [(3, b), (5, a), (5, b), (5, c), (5, c), (None, b), (None, d), (None, d)])
+    kept = simhash.drop_near_duplicates(rows).collect()
+    assert sorted((r["doc_id"] or 0, r["text"]) for r in kept) == sorted([(3, b), (5, a), (5, c), (0, d)])
+
+
 def test_license_phrases_and_reworded_notices(spark, odd):
     rows = [
         (1, "Released UNDER the MIT-License. x under the mit license"),
