@@ -13,7 +13,7 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedline.plans import audits, landing, models, movies, reports, reviews, search, temperatures, text, voters
+from feedline.plans import audits, clean_tables, climate, landing, listings, models, movies, reports, reviews, search, temperatures, text, voters
 
 JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "token_count": text.token_count,
@@ -46,7 +46,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "voter_gender_counts": voters.voter_gender_counts,
     "voter_roll": voters.voter_roll,
     "voter_roll_history": voters.voter_roll_history,
-    "voter_roll_upsert": landing.voter_roll_upsert,
+    "voter_roll_upsert": clean_tables.voter_roll_upsert,
     "current_female_voter_count": voters.current_female_voter_count,
     "current_voters_by_gender_age": voters.current_voters_by_gender_age,
     "reviews_per_user": reviews.reviews_per_user,
@@ -88,17 +88,26 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "station_daily_minimum_corrected": temperatures.station_daily_minimum_corrected,
     "field_count_profile": landing.field_count_profile,
     "latest_deliveries": landing.latest_deliveries,
-    "latest_deliveries_table": landing.latest_deliveries_table,
+    "refresh_clean_tables": clean_tables.refresh_clean_tables,
+    "review_records": clean_tables.review_records,
+    "latest_deliveries_table": clean_tables.latest_deliveries_table,
     "write_key_value": reports.write_key_value_roundtrip,
     "all_reports": reports.all_reports,
     "write_token_count_with_average": reports.write_token_count_with_average,
     "inverted_index": search.inverted_index,
     "file_keywords": search.file_keywords,
+    "temperature_anomalies": climate.temperature_anomalies,
+    "shared_frost": climate.shared_frost,
+    "minimum_as_known": climate.minimum_as_known,
+    "temperature_trends": climate.temperature_trends,
+    "trending_review_words": reviews.trending_review_words,
+    "genre_rules": models.genre_rules,
+    "listing_matches": listings.listing_matches,
     "delivery_gaps": audits.delivery_gaps,
     "frost_spells": audits.frost_spells,
     "shared_name_voters": audits.shared_name_voters,
     "near_duplicate_movie_records": audits.near_duplicate_movie_records,
-    "movie_catalogue": audits.movie_catalogue,
+    "movie_catalogue": movies.movie_catalogue,
 }
 
 # Job name -> reference SQL file in feedline/plans, where SQL can state the result.
@@ -121,7 +130,8 @@ REFERENCE_SQL: dict[str, str] = {
         "movies_per_year", "movie_titles_sorted", "movie_line_check", "late_deliveries",
         "field_count_profile", "latest_deliveries", "delivery_lag_profile", "reviews_per_normalized_user",
         "temperature_corrections", "voter_roll_history", "station_daily_minimum_corrected",
-        "review_user_activity_spans",
+        "review_user_activity_spans", "temperature_anomalies", "shared_frost", "minimum_as_known", "temperature_trends",
+        "trending_review_words", "genre_rules", "review_records", "refresh_clean_tables",
     )
 }
 REFERENCE_SQL.update(

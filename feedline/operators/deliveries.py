@@ -27,8 +27,9 @@ def newest_arrival_per_path(df: DataFrame) -> DataFrame:
     return df.groupBy("path").agg(F.max("arrived_at").alias("newest"))
 
 
-def newest_delivery(df: DataFrame) -> DataFrame:
+def newest_delivery(df: DataFrame, newest: DataFrame | None = None) -> DataFrame:
     """Rows of the newest delivery of each path, each (path, offset) once.
+    ``newest`` has the newest arrival of each path where ``df`` does not show it.
 
     The per-path maximum is a small aggregate (one row per file). It is
     joined back null-safely on (path, arrived_at). Rows equal in (path,
@@ -36,7 +37,7 @@ def newest_delivery(df: DataFrame) -> DataFrame:
     leaves each (path, offset) of the newest delivery once; it is partially
     aggregated before its shuffle.
     """
-    newest = newest_arrival_per_path(df).withColumnRenamed("path", "_path")
+    newest = (newest or newest_arrival_per_path(df)).withColumnRenamed("path", "_path")
     kept = join_small(
         df,
         newest,
@@ -74,18 +75,18 @@ def drop_repeated_rows(df: DataFrame, columns: Sequence[str] = tuple(LANDING_COL
     return df.select(*columns).distinct()
 
 
-def newest_record_per_key(
-    df: DataFrame,
-    key: str,
-    order: Sequence[Column],
-    values: Sequence[str],
-) -> DataFrame:
-    """For each ``key`` the values of the row that is last by ``order``.
+def delivery_order() -> list[Column]:
+    """Sort key from the oldest record to the newest: arrival, then path, then offset."""
+    return [*arrival_order_key(), F.col("path"), F.col("offset")]
+
+
+def newest_record_per_key(df: DataFrame, key: str, values: Sequence[str]) -> DataFrame:
+    """For each ``key`` the values of the row that is last by ``delivery_order``.
 
     ``max`` over a struct whose leading fields are the order key is a
     plain aggregate, so it is partially aggregated before the shuffle and a
     key with very many rows never gathers them in one task.
     """
-    order_fields = [c.alias(f"_o{i}") for i, c in enumerate(order)]
-    best = F.max(F.struct(*order_fields, *[F.col(v) for v in values])).alias("_best")
+    order = [c.alias(f"_o{i}") for i, c in enumerate(delivery_order())]
+    best = F.max(F.struct(*order, *[F.col(v) for v in values])).alias("_best")
     return df.groupBy(key).agg(best).select(key, *[F.col(f"_best.{v}").alias(v) for v in values])

@@ -28,14 +28,8 @@ def filter_min_length(df: DataFrame, col: str, n: int) -> DataFrame:
     return df.where(F.char_length(col) >= n)
 
 
-def has_all_tags(col: str, wanted: Iterable[str]):
-    """Condition: the array column holds every wanted tag."""
-    cond = F.lit(True)
-    for tag in wanted:
-        cond = cond & F.array_contains(F.col(col), tag)
-    return cond
-
-
 def filter_all_tags(df: DataFrame, col: str, wanted: Iterable[str]) -> DataFrame:
     """Rows whose array column holds every wanted tag as a whole element."""
-    return df.where(has_all_tags(col, wanted))
+    for tag in wanted:
+        df = df.where(F.array_contains(F.col(col), tag))
+    return df

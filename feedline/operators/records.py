@@ -82,7 +82,7 @@ def with_tag_set(df: DataFrame, col: str, out: str = "tags", drop_empty: bool =
     tags = F.array_distinct(fx.tag_list(col))
     if drop_empty:
         tags = F.filter(tags, lambda t: t != "")
-    return df.withColumn(out, tags)
+    return compute_once(df, **{out: tags})
 
 
 def guard_aborts(df: DataFrame, aborts: Column, on_error: str, job: str) -> DataFrame:

@@ -9,11 +9,9 @@ from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
 from feedline.functions.tokens import ASCII_WHITESPACE, WHITESPACE_RUN
-from feedline.operators.deliveries import newest_delivery
 from feedline.operators.records import compute_once
-from feedline.plans import temperatures, voters
+from feedline.plans import climate, voters
 from feedline.plans.landing import batch_date
-from feedline.session import scratch_path
 from feedline.sources.landing import LANDING_TABLES, read_landing
 
 DATED_TABLES = (*LANDING_TABLES, "raw_listings")
@@ -42,16 +40,7 @@ def frost_runs(lines: DataFrame) -> DataFrame:
     Over the newest delivery of each file. A day minus its place among the
     station's frost days is the same throughout a run.
     """
-    readings = temperatures.usable_readings(newest_delivery(lines)).where(
-        F.col("date").rlike(temperatures.ISO_DATE) & (F.col("station") != "")
-    )
-    daily = (
-        readings.select("station", F.try_to_date("date", "yyyy-MM-dd").alias("day"), "temperature")
-        .where(F.col("day").isNotNull())
-        .groupBy("station", "day")
-        .agg(F.min("temperature").alias("lowest"))
-        .where(F.col("lowest") < 0)
-    )
+    daily = climate.dated_readings(lines).groupBy("station", "day").agg(F.min("temperature").alias("lowest")).where(F.col("lowest") < 0)
     place = F.row_number().over(Window.partitionBy("station").orderBy("day"))
     return (
         daily.withColumn("run", F.date_sub("day", place))
@@ -100,29 +89,6 @@ def records_typed_alike(lines: DataFrame) -> DataFrame:
     return records.join(shared, "entry").select("entry", "record", "n")
 
 
-def newest_movies(lines: DataFrame) -> DataFrame:
-    """``movie_id, title, genres, year``: the newest record of each movie id.
-
-    The id is the first field after the title's first that has digits only, so
-    commas inside a title do no harm.
-    """
-    parts = compute_once(lines.where(F.col("line").isNotNull()), parts=F.split("line", ",", -1))
-    later = F.transform(F.slice("parts", F.lit(2), F.size("parts")), lambda part: part.rlike(r"\A[0-9]+\z"))
-    placed = compute_once(parts, at=F.array_position(later, True).cast("int")).where("at > 0")
-    after = lambda n: F.coalesce(F.get("parts", F.col("at") + n), F.lit(""))
-    year = F.btrim(after(2), F.lit(fx.CONTROL_AND_SPACE))
-    movies = placed.select(
-        F.get("parts", F.col("at")).alias("movie_id"),
-        F.array_join(F.slice("parts", F.lit(1), F.col("at")), ",").alias("title"),
-        F.array_sort(F.array_distinct(F.filter(fx.tag_list(after(1)), lambda tag: tag != ""))).alias("genres"),
-        F.when(year.rlike(r"\A[0-9]{4}\z"), year.try_cast("int")).alias("year"),
-        *[key.alias(f"_key{i}") for i, key in enumerate(voters.roll_order())],
-    )
-    keys = [name for name in movies.columns if name.startswith("_key")]
-    newest = F.max(F.struct(*keys, "title", "genres", "year")).alias("newest")
-    return movies.groupBy("movie_id").agg(newest).select("movie_id", "newest.title", "newest.genres", "newest.year")
-
-
 def delivery_gaps(spark: SparkSession, root: str) -> DataFrame:
     """Days without any file, for each landing table."""
     paths = [read_landing(spark, root, name).select(F.lit(name).alias("table_name"), "path") for name in DATED_TABLES]
@@ -143,10 +109,3 @@ def near_duplicate_movie_records(spark: SparkSession, root: str) -> DataFrame:
     """Movie entries of catalogue and listings that differ in case or spacing only."""
     both = [read_landing(spark, root, name).select("line") for name in ("raw_movies", "raw_listings")]
     return records_typed_alike(both[0].unionByName(both[1]))
-
-
-def movie_catalogue(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
-    """The current catalogue, written as a typed table and read back."""
-    folder = folder or scratch_path(spark, "movie-catalogue")
-    newest_movies(read_landing(spark, root, "raw_movies")).write.parquet(folder)
-    return spark.read.parquet(folder)

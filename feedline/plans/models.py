@@ -7,12 +7,14 @@
   title words on records whose genres are known, and suggests the most
   probable tags for held-out records and for those without genres. The split is by a hash of the record,
   so repeated copies of a record never straddle training and evaluation.
+* Genre rules: which genres usually come with others, from frequent sets of tags.
 """
 
 from __future__ import annotations
 
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -73,10 +75,10 @@ def titled_records(lines: DataFrame) -> DataFrame:
     ``known`` records have at least one tag; a fifth of all records, by a hash
     of the record, is held out.
     """
-    recs = movies.movie_records(lines, 3).select(
+    recs = movies.tagged_movies(lines).select(
         "title",
         fx.joined_fields("fields").alias("record"),
-        F.array_sort(movies.clean_tags()).alias("tags"),
+        F.array_sort("tags").alias("tags"),
         F.filter(F.split(F.lower("title"), r"[^\p{L}\p{N}]+"), lambda word: word != "").alias("words"),
     )
     held_out = F.pmod(F.xxhash64("record"), F.lit(5)) == 0
@@ -132,6 +134,41 @@ def suggest_genres(lines: DataFrame, suggestions: int = 3) -> DataFrame:
     )
 
 
+def rules_of_tags(films: DataFrame, min_support: float = 0.001, min_confidence: float = 0.3) -> DataFrame:
+    """``if_tags, then_tag, n, support, confidence, lift``: which tags usually come with a set of others.
+
+    ``films`` has ``genres``, an array of different tags. Frequent sets are found by
+    parallel FP-growth. Every part of a frequent set is frequent too, so the counts that
+    a rule needs are all among them.
+    """
+    checkpoint_root(films.sparkSession)
+    tagged = films.select("genres").where(F.size("genres") > 0).checkpoint()
+    total = tagged.count()
+    if not total:
+        return films.sparkSession.createDataFrame([], "if_tags STRING, then_tag STRING, n BIGINT, support DOUBLE, confidence DOUBLE, lift DOUBLE")
+    # A little below the bound, which is then applied to the exact share.
+    found = FPGrowth(itemsCol="genres", minSupport=min_support * 0.999).fit(tagged).freqItemsets
+    sets = found.select(F.array_sort("items").alias("tags"), F.col("freq").alias("n")).checkpoint()
+    rules = sets.where(F.size("tags") > 1).select("tags", "n", F.explode("tags").alias("then_tag"))
+    rules = rules.withColumn("rest", F.array_remove("tags", F.col("then_tag")))
+    whole = sets.select(F.col("tags").alias("rest"), F.col("n").alias("n_if"))
+    single = sets.where(F.size("tags") == 1).select(F.col("tags")[0].alias("then_tag"), F.col("n").alias("n_then"))
+    measured = rules.join(whole, "rest").join(single, "then_tag").select(
+        F.array_join("rest", "|").alias("if_tags"),
+        "then_tag",
+        "n",
+        (F.col("n") / total).alias("support"),
+        (F.col("n") / F.col("n_if")).alias("confidence"),
+        (F.col("n") / F.col("n_if") / (F.col("n_then") / total)).alias("lift"),
+    )
+    return measured.where((F.col("support") >= min_support) & (F.col("confidence") >= min_confidence))
+
+
+def genre_rules(spark: SparkSession, root: str) -> DataFrame:
+    """Which genres films with certain others usually have too."""
+    return rules_of_tags(movies.newest_movies(read_landing(spark, root, "raw_movies")))
+
+
 def station_temperature_clusters(spark: SparkSession, root: str) -> DataFrame:
     """``station, cluster, n, mean_temperature, profile``: k-means clusters of seasonal profiles."""
     return cluster_stations(read_landing(spark, root, "raw_temperatures").select("line"))

@@ -15,9 +15,19 @@ from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
 from feedline.operators.aggregates import count_by_key, distinct_keys, labelled_count, with_sorted_position
-from feedline.operators.filters import filter_contains, filter_empty, has_all_tags
+from feedline.operators.deliveries import newest_record_per_key
+from feedline.operators.filters import filter_all_tags, filter_contains, filter_empty, filter_equals
 from feedline.operators.graph import connected_components
-from feedline.operators.records import compute_once, filter_field_count, guard_aborts, project_fields, split_records
+from feedline.operators.records import (
+    compute_once,
+    filter_field_count,
+    guard_aborts,
+    project_fields,
+    split_records,
+    with_joined_fields,
+    with_tag_set,
+)
+from feedline.session import scratch_path
 from feedline.sources.landing import read_landing
 
 DOCUMENTARY_LABEL = "Documentary movies count in 1995"
@@ -42,10 +52,8 @@ def _guarded(lines: DataFrame, abort_fields: int, on_error: str, job: str) -> Da
 def movies_in_genre(lines: DataFrame, genre: str = "Comedy", on_error: str = "drop") -> DataFrame:
     """``title, record`` of every record whose genres field contains ``genre``."""
     recs = _guarded(lines, 2, on_error, "comedy_movies")
-    kept = recs.where(F.col("line").isNotNull() & (F.col("n_fields") >= 3)).where(
-        fx.field("fields", 2).contains(genre)
-    )
-    return kept.select(fx.field("fields", 0).alias("title"), fx.joined_fields("fields").alias("record"))
+    named = project_fields(filter_field_count(recs, at_least=3), title=0, genres=2)
+    return with_joined_fields(filter_contains(named, "genres", genre)).select("title", "record")
 
 
 def genre_year_count(
@@ -57,10 +65,8 @@ def genre_year_count(
 ) -> DataFrame:
     """``label, n``: records whose genres contain ``genre`` and whose year is ``year``."""
     recs = _guarded(lines, 3, on_error, "documentary_count_1995")
-    kept = recs.where(F.col("line").isNotNull() & (F.col("n_fields") >= 4)).where(
-        fx.field("fields", 2).contains(genre) & (fx.field("fields", 3) == year)
-    )
-    return labelled_count(kept, label)
+    named = project_fields(filter_field_count(recs, at_least=4), genres=2, year=3)
+    return labelled_count(filter_equals(filter_contains(named, "genres", genre), "year", year), label)
 
 
 def missing_genres(lines: DataFrame, label: str = MISSING_GENRE_LABEL) -> DataFrame:
@@ -81,16 +87,14 @@ def all_tags_count(
 ) -> DataFrame:
     """``label, n``: records whose trimmed tag set holds every wanted tag."""
     recs = _guarded(lines, 2, on_error, "drama_romantic_count")
-    kept = compute_once(
-        recs.where(F.col("line").isNotNull() & (F.col("n_fields") >= 3)), tags=fx.tag_list(fx.field("fields", 2))
-    )
-    return labelled_count(kept.where(has_all_tags("tags", wanted)), label)
+    tagged = with_tag_set(project_fields(filter_field_count(recs, at_least=3), genres=2), "genres")
+    return labelled_count(filter_all_tags(tagged, "tags", wanted), label)
 
 
 def with_all_tags(lines: DataFrame, wanted: Sequence[str] = ("Comedy", "Drama")) -> DataFrame:
     """``title, record`` of records whose tag set holds every wanted tag."""
-    recs = compute_once(movie_records(lines, 3), tags=fx.tag_list("genres"))
-    return recs.where(has_all_tags("tags", wanted)).select("title", fx.joined_fields("fields").alias("record"))
+    tagged = with_tag_set(movie_records(lines, 3), "genres")
+    return with_joined_fields(filter_all_tags(tagged, "tags", wanted)).select("title", "record")
 
 
 def named_fields(lines: DataFrame) -> DataFrame:
@@ -100,24 +104,24 @@ def named_fields(lines: DataFrame) -> DataFrame:
 
 def genre_sets(lines: DataFrame) -> DataFrame:
     """``title, movie_id, tags``: trimmed, de-duplicated, byte-sorted tags joined with ``|``."""
-    tags = F.array_join(F.array_sort(F.array_distinct(fx.tag_list("genres"))), "|")
-    return movie_records(lines, 3).select("title", "movie_id", tags.alias("tags"))
+    tagged = with_tag_set(movie_records(lines, 3), "genres")
+    return tagged.select("title", "movie_id", F.array_join(F.array_sort("tags"), "|").alias("tags"))
 
 
-def clean_tags(genres: str = "genres"):
-    """Distinct non-empty trimmed tags of ``genres``."""
-    return F.filter(F.array_distinct(fx.tag_list(genres)), lambda t: t != "")
+def tagged_movies(lines: DataFrame, min_fields: int = 3) -> DataFrame:
+    """Movie records with ``tags``, the distinct non-empty tags of each."""
+    return with_tag_set(movie_records(lines, min_fields), "genres", drop_empty=True)
 
 
 def tag_counts(lines: DataFrame) -> DataFrame:
     """``tag, n``: records carrying each non-empty tag, once per record."""
-    tagged = movie_records(lines, 3).select(F.explode(clean_tags()).alias("tag"))
+    tagged = tagged_movies(lines).select(F.explode("tags").alias("tag"))
     return count_by_key(tagged, "tag")
 
 
 def tag_year_counts(lines: DataFrame) -> DataFrame:
     """``tag, year, n`` over records with at least four fields."""
-    tagged = movie_records(lines, 4).select(F.explode(clean_tags()).alias("tag"), "year")
+    tagged = tagged_movies(lines, 4).select(F.explode("tags").alias("tag"), "year")
     return count_by_key(tagged, "tag", "year")
 
 
@@ -137,15 +141,14 @@ def tag_pair_counts(lines: DataFrame) -> DataFrame:
             ),
         )
     )
-    tagged = compute_once(movie_records(lines, 3), tags=F.array_sort(clean_tags()))
+    tagged = tagged_movies(lines).withColumn("tags", F.array_sort("tags"))
     exploded = tagged.select(F.explode(pairs).alias("p")).select("p.tag_a", "p.tag_b")
     return count_by_key(exploded, "tag_a", "tag_b")
 
 
 def repeated_records(lines: DataFrame) -> DataFrame:
     """``record, n``: rejoined records occurring at least twice."""
-    recs = movie_records(lines, 0).select(fx.joined_fields("fields").alias("record"))
-    return count_by_key(recs, "record").where(F.col("n") >= 2)
+    return count_by_key(with_joined_fields(movie_records(lines, 0)), "record").where(F.col("n") >= 2)
 
 
 def titles_under_several_ids(lines: DataFrame) -> DataFrame:
@@ -161,7 +164,7 @@ def records_per_year(lines: DataFrame) -> DataFrame:
 
 def sorted_catalogue(lines: DataFrame) -> DataFrame:
     """``pos, title, record`` in ascending (title, record) byte order."""
-    recs = movie_records(lines, 1).select("title", fx.joined_fields("fields").alias("record"))
+    recs = with_joined_fields(movie_records(lines, 1)).select("title", "record")
     return with_sorted_position(recs, ["title", "record"]).select("pos", "title", "record")
 
 
@@ -186,7 +189,7 @@ def tag_components(lines: DataFrame) -> DataFrame:
     """``tag, component``: tags linked by sharing a record, labelled by their
     smallest tag. Each record links its tags to its own smallest tag (a star,
     not all pairs), which connects the same tags."""
-    tag_sets = compute_once(movie_records(lines, 3), tags=F.array_sort(clean_tags())).select("tags")
+    tag_sets = tagged_movies(lines).select(F.array_sort("tags").alias("tags"))
     vertices = tag_sets.select(F.explode("tags").alias("vertex"))
     edges = tag_sets.where(F.size("tags") >= 2).select(
         F.col("tags")[0].alias("src"), F.explode(F.slice("tags", 2, F.size("tags") - 1)).alias("dst")
@@ -195,6 +198,33 @@ def tag_components(lines: DataFrame) -> DataFrame:
     return labels.select(F.col("vertex").alias("tag"), "component")
 
 
+def whole_movies(lines: DataFrame) -> DataFrame:
+    """``movie_id, title, genres, year, path, offset, arrived_at`` of every line with a movie id.
+
+    The id is the first field after the title's first that has digits only, so
+    commas inside a title do no harm.
+    """
+    parts = compute_once(lines.where(F.col("line").isNotNull()), parts=F.split("line", ",", -1))
+    later = F.transform(F.slice("parts", F.lit(2), F.size("parts")), lambda part: part.rlike(r"\A[0-9]+\z"))
+    placed = compute_once(parts, at=F.array_position(later, True).cast("int")).where("at > 0")
+    after = lambda n: F.coalesce(F.get("parts", F.col("at") + n), F.lit(""))
+    year = F.btrim(after(2), F.lit(fx.CONTROL_AND_SPACE))
+    named = placed.select(
+        F.get("parts", F.col("at")).alias("movie_id"),
+        F.array_join(F.slice("parts", F.lit(1), F.col("at")), ",").alias("title"),
+        after(1).alias("written_genres"),
+        F.when(year.rlike(r"\A[0-9]{4}\z"), year.try_cast("int")).alias("year"),
+        "path", "offset", "arrived_at",
+    )
+    tagged = with_tag_set(named, "written_genres", out="genres", drop_empty=True)
+    return tagged.withColumn("genres", F.array_sort("genres")).drop("written_genres")
+
+
+def newest_movies(lines: DataFrame) -> DataFrame:
+    """``movie_id, title, genres, year``: the newest record of each movie id."""
+    return newest_record_per_key(whole_movies(lines), "movie_id", ["title", "genres", "year"])
+
+
 # Jobs over the landing table -------------------------------------------------
 
 
@@ -291,3 +321,10 @@ def split_movie_records(spark: SparkSession, root: str) -> DataFrame:
 def genre_components(spark: SparkSession, root: str) -> DataFrame:
     """``tag, component``: connected components of tags that share a record."""
     return tag_components(_movies(spark, root, "line"))
+
+
+def movie_catalogue(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
+    """The current catalogue, written as a typed table and read back."""
+    folder = folder or scratch_path(spark, "movie-catalogue")
+    newest_movies(_movies(spark, root)).write.parquet(folder)
+    return spark.read.parquet(folder)

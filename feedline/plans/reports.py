@@ -26,6 +26,7 @@ from feedline.plans import movies, reviews, temperatures, text, voters
 from feedline.session import checkpoint_root, scratch_path
 from feedline.sources.key_value import read_written_lines, write_key_value
 from feedline.sources.landing import read_landing
+from feedline.sources.text_files import read_lines
 
 
 @dataclass(frozen=True)
@@ -119,7 +120,7 @@ def run_all_reports(spark: SparkSession, input_root: str, output_root: str) -> D
             result = report.from_token_counts(token_counts[report.table])
         write_report(spark, report, result, output_root)
     counts = [
-        spark.read.text(f"{output_root.rstrip('/')}/{r.name}", lineSep="\n")
+        read_lines(spark, f"{output_root.rstrip('/')}/{r.name}", line_sep="\n")
         .agg(F.count(F.lit(1)).alias("rows"))
         .select(F.lit(r.name).alias("report"), "rows")
         for r in REPORTS

@@ -9,16 +9,23 @@ One user may write a tenth of all rows: every per-user aggregate is a plain
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import string
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
+from feedline.functions.tokens import WHITESPACE_RUN
 from feedline.operators.aggregates import count_by_key, mean_count_per_key, top_k
-from feedline.operators.deliveries import drop_repeated_rows, newest_delivery
-from feedline.operators.records import split_records
+from feedline.operators.deliveries import newest_delivery, newest_record_per_key
+from feedline.operators.records import compute_once, split_records
 from feedline.plans.text import count_tokens
+from feedline.session import checkpoint_root
 from feedline.sources.landing import read_landing
 
+#: ASCII punctuation around words.
+PUNCTUATION = string.punctuation
+
 
 def well_formed_reviews(lines: DataFrame) -> DataFrame:
     """Non-NULL 3-field review lines with ``review_id, user_id, review`` as written."""
@@ -31,6 +38,71 @@ def well_formed_reviews(lines: DataFrame) -> DataFrame:
     )
 
 
+def whole_reviews(lines: DataFrame) -> DataFrame:
+    """``review_id, user_id, review, path, offset, arrived_at``, commas in the review kept.
+
+    A line is a review if it has two commas and only digits before the first; the
+    review is all that follows the second, as written.
+    """
+    parts = compute_once(lines.where(F.col("line").isNotNull()), parts=F.split("line", ",", 3))
+    whole = parts.where((F.size("parts") == 3) & F.col("parts")[0].rlike(r"\A[0-9]+\z"))
+    names = ("review_id", "user_id", "review")
+    return whole.select(*(F.col("parts")[i].alias(name) for i, name in enumerate(names)), "path", "offset", "arrived_at")
+
+
+def first_records(lines: DataFrame) -> DataFrame:
+    """``review_id, user_id, arrived_at, path, offset`` of the row with which each review first arrived."""
+    dated = whole_reviews(lines.where(F.col("arrived_at").isNotNull()))
+    first = F.min(F.struct("arrived_at", "path", "offset", "user_id")).alias("first")
+    return dated.groupBy("review_id").agg(first).select("review_id", "first.*")
+
+
+def bursts_of_reviews(firsts: DataFrame) -> DataFrame:
+    """``user_id, first_at, last_at, n``: each user's reviews, parted by more than a week of silence.
+
+    ``firsts`` has one row for each review. Reviews of one user in the same week always
+    belong together, so a user with very many is reduced to one row a week, and only
+    these are put in order.
+    """
+    week = F.floor(F.unix_date(F.to_date("arrived_at")) / 7)
+    weekly = firsts.where(F.col("user_id") != "").groupBy("user_id", week.alias("week")).agg(
+        F.min("arrived_at").alias("first_at"), F.max("arrived_at").alias("last_at"), F.count(F.lit(1)).alias("n")
+    )
+    of_user = Window.partitionBy("user_id").orderBy("week")
+    silent = F.col("first_at") > F.lag("last_at").over(of_user) + F.expr("INTERVAL 7 DAYS")
+    opened = weekly.withColumn("opens", F.coalesce(silent, F.lit(True)).cast("int"))
+    numbered = opened.withColumn("burst", F.sum("opens").over(of_user))
+    return numbered.groupBy("user_id", "burst").agg(
+        F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("n").cast("bigint").alias("n")
+    ).drop("burst")
+
+
+def rising_words(lines: DataFrame, k: int = 20) -> DataFrame:
+    """``year, rank, word, n, n_before, score``: the words whose share of the year's reviews
+    rose most over the year before, by the two-proportion z score.
+
+    ``year`` is that in the path of a review's newest record. The best of each year are
+    taken from a table of words, not of reviews.
+    """
+    checkpoint_root(lines.sparkSession)
+    newest = newest_record_per_key(whole_reviews(lines), "review_id", ["review", "path"])
+    year = F.get(F.split("path", "/"), F.lit(2)).try_cast("int")
+    words = F.transform(F.split(F.lower("review"), WHITESPACE_RUN), lambda word: F.btrim(word, F.lit(PUNCTUATION)))
+    dated = newest.select(year.alias("year"), F.array_distinct(F.filter(words, lambda word: word != "")).alias("words"))
+    dated = dated.where(F.col("year").isNotNull()).checkpoint()
+    totals = count_by_key(dated, "year", out="total")
+    used = count_by_key(dated.select("year", F.explode("words").alias("word")), "year", "word")
+    before = used.select((F.col("year") + 1).alias("year"), "word", F.col("n").alias("n_before"))
+    totals_before = totals.select((F.col("year") + 1).alias("year"), F.col("total").alias("total_before"))
+    compared = used.join(before, ["year", "word"], "left").na.fill(0, ["n_before"]).join(totals.join(totals_before, "year"), "year")
+    share = F.expr("(n + n_before) / (total + total_before)")
+    error = F.sqrt(share * (1 - share) * F.expr("1 / total + 1 / total_before"))
+    score = F.when(share < 1, F.expr("n / total - n_before / total_before") / error).otherwise(F.lit(0.0))
+    scored = compared.withColumn("score", F.round(score, 9)).where(F.col("score") > 0)
+    rank = F.row_number().over(Window.partitionBy("year").orderBy(F.desc("score"), "word"))
+    return scored.withColumn("rank", rank).where(F.col("rank") <= k).select("year", "rank", "word", "n", "n_before", "score")
+
+
 def count_per_user(lines: DataFrame) -> DataFrame:
     """``user_id, n``: well-formed review lines per user."""
     return count_by_key(well_formed_reviews(lines), "user_id")
@@ -202,6 +274,6 @@ def sample_lines(spark: SparkSession, root: str, fraction: float = 0.01, seed: i
     return sample_file_rows(read_landing(spark, root, "raw_reviews"), fraction, seed)
 
 
-def drop_repeated_review_rows(spark: SparkSession, root: str) -> DataFrame:
-    """Review rows with retried copies removed (re-deliveries kept)."""
-    return drop_repeated_rows(_reviews(spark, root))
+def trending_review_words(spark: SparkSession, root: str) -> DataFrame:
+    """The twenty words of each year whose use in reviews rose most."""
+    return rising_words(_reviews(spark, root))

@@ -16,7 +16,7 @@ from feedline.functions import fields as fx
 from feedline.operators.aggregates import min_by_key
 from feedline.operators.deliveries import line_ordinals, newest_arrival_per_path, newest_delivery
 from feedline.operators.joins import join_small
-from feedline.operators.records import compute_once, guard_aborts, split_records
+from feedline.operators.records import guard_aborts, project_fields, split_records, with_parsed_int, with_year_prefix
 from feedline.sources.landing import read_landing
 
 ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
@@ -25,22 +25,13 @@ ISO_DATE = r"\A[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 def parse_readings(lines: DataFrame) -> DataFrame:
     """Add ``fields``, ``n_fields``, ``date``, ``station``, ``temperature``,
     ``year`` and the ``usable`` flag to landing rows."""
-    recs = compute_once(split_records(lines), temperature=fx.strict_int(fx.field("fields", 2)))
-    date = fx.field("fields", 0)
-    temperature = F.col("temperature")
+    named = project_fields(split_records(lines), date=0, station=1, reading=2)
+    parsed = with_parsed_int(named, "reading", "temperature", on_error="null").drop("reading")
+    dated = with_year_prefix(parsed, "date", on_error="null")
     usable = (
-        F.col("line").isNotNull()
-        & (F.col("n_fields") == 3)
-        & (F.char_length(date) >= 4)
-        & temperature.isNotNull()
-    )
-    return recs.select(
-        "*",
-        date.alias("date"),
-        fx.field("fields", 1).alias("station"),
-        fx.year_prefix(date).alias("year"),
-        F.coalesce(usable, F.lit(False)).alias("usable"),
+        F.col("line").isNotNull() & (F.col("n_fields") == 3) & F.col("year").isNotNull() & F.col("temperature").isNotNull()
     )
+    return dated.withColumn("usable", F.coalesce(usable, F.lit(False)))
 
 
 def usable_readings(lines: DataFrame, on_error: str = "drop", job: str = "min_temperature_by_year") -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.operators.aggregates import count_by_key, labelled_count, with_sorted_position
+from feedline.operators.deliveries import delivery_order, newest_record_per_key
 from feedline.operators.filters import filter_equals
 from feedline.operators.records import filter_field_count, project_fields, split_records
 from feedline.sources.landing import read_landing
@@ -40,35 +41,9 @@ def well_formed_voters(lines: DataFrame) -> DataFrame:
     return four_field_records(lines).where(F.col("voter_id").rlike(r"\A[0-9]+\z"))
 
 
-def roll_order():
-    """Newest-record order: arrival (NULL first), then path, then offset."""
-    return [
-        F.col("arrived_at").isNotNull(),
-        F.col("arrived_at"),
-        F.col("path"),
-        F.col("offset"),
-    ]
-
-
 def current_roll(lines: DataFrame) -> DataFrame:
-    """``voter_id, name, gender, age, arrived_at`` of each voter's newest record.
-
-    ``max`` of a struct led by the order key is a partial aggregate, so a
-    voter with many records is reduced map-side.
-    """
-    voters = well_formed_voters(lines)
-    best = F.max(
-        F.struct(
-            *[c.alias(f"_k{i}") for i, c in enumerate(roll_order())],
-            "name",
-            "gender",
-            "age",
-            "arrived_at",
-        )
-    ).alias("best")
-    return voters.groupBy("voter_id").agg(best).select(
-        "voter_id", "best.name", "best.gender", "best.age", "best.arrived_at"
-    )
+    """``voter_id, name, gender, age, arrived_at`` of each voter's newest record."""
+    return newest_record_per_key(well_formed_voters(lines), "voter_id", ROLL_COLUMNS[1:])
 
 
 def record_history(lines: DataFrame) -> DataFrame:
@@ -87,7 +62,7 @@ def record_history(lines: DataFrame) -> DataFrame:
     """
     values = ["name", "gender", "age"]
     rows = well_formed_voters(lines).select("voter_id", *values, "arrived_at", "path", "offset").distinct()
-    order = [F.col("voter_id"), *roll_order()]
+    order = [F.col("voter_id"), *delivery_order()]
     placed = with_sorted_position(rows, order)
     before = placed.select(
         (F.col("pos") + 1).alias("pos"), F.col("voter_id").alias("_voter"), *[F.col(v).alias(f"_{v}") for v in values]

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedline.functions._cols import as_col
-from feedline.operators.aggregates import with_sorted_position
+from feedline.operators.aggregates import sort_by_key, with_sorted_position
 
 
 def key_value_lines(key: Column | str, value: Column | str | None = None) -> Column:
@@ -42,8 +42,7 @@ def write_key_value(
     summary_last = ["is_summary"] if "is_summary" in df.columns else []
     order = list(order_by) if order_by is not None else [*summary_last, key, *([value] if value else [])]
     (
-        df.select("*", F.monotonically_increasing_id().alias("_tiebreak"))
-        .orderBy(*order, "_tiebreak")
+        sort_by_key(df.select("*", F.monotonically_increasing_id().alias("_tiebreak")), *order, "_tiebreak")
         .select(key_value_lines(key, value).alias("value"))
         .write.mode("errorifexists")
         .option("maxRecordsPerFile", max_lines_per_file)

@@ -34,9 +34,10 @@ def read_text_files(spark: SparkSession, folder: str, line_sep: str | None = "\n
     return lines.select(relative.alias("path"), F.col("value").alias("line"))
 
 
-def read_lines(spark: SparkSession, path: str) -> DataFrame:
+def read_lines(spark: SparkSession, path: str, line_sep: str | None = None) -> DataFrame:
     """One ``line`` row per line of a file or folder, blank lines included.
 
-    LF, CR and CRLF all end a line, as in most delivered text.
+    LF, CR and CRLF all end a line, as in most delivered text, unless ``line_sep``
+    names the one terminator.
     """
-    return read_text_files(spark, path, line_sep=None).select("line")
+    return read_text_files(spark, path, line_sep).select("line")

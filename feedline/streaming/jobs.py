@@ -7,60 +7,23 @@ from pyspark.sql import functions as F
 
 from feedline.operators.aggregates import count_by_key
 from feedline.plans import reviews, temperatures, text, voters
-from feedline.sources.changelog import ChangeLog
+from feedline.sources.batches import create_table, latest_values, read_batches, write_batch
 from feedline.streaming.source import landing_stream, run
 
 TOKEN_SCHEMA = "token STRING, n BIGINT"
 USER_SCHEMA = "user_id STRING, n BIGINT"
 DAY_SCHEMA = "window_start TIMESTAMP_NTZ, user_id STRING, n BIGINT"
+FIRST_SCHEMA = "review_id STRING, user_id STRING, arrived_at TIMESTAMP_NTZ, path STRING, offset BIGINT"
 ROLL_SCHEMA = "voter_id STRING, name STRING, gender STRING, age STRING, arrived_at TIMESTAMP_NTZ"
 
 
-def _newest_per_key(keys: list[str], values: list[str]):
-    """View of a change log: the value written by the latest commit per key."""
-
-    def view(df: DataFrame) -> DataFrame:
-        latest = F.max_by(F.struct(*values), F.col("commit")).alias("v")
-        return df.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"v.{v}").alias(v) for v in values])
-
-    return view
-
-
-def _commit_batches(table: ChangeLog, view, compact_every: int | None):
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        if not table.append(batch, batch_id):
-            # A replayed batch whose changes were committed before a crash:
-            # it still has to run, so the aggregate's state store advances.
-            batch.write.format("noop").mode("overwrite").save()
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(view)
-
-    return commit
-
-
-def _latest(table: ChangeLog, keys: list[str], values: list[str]) -> DataFrame:
-    """Newest committed value of each key (the value written by the latest batch)."""
-    return _newest_per_key(keys, values)(table.read())
-
-
-def _stateful_counts(
-    counts: DataFrame,
-    table: ChangeLog,
-    checkpoint: str,
-    keys: list[str],
-    values: list[str],
-    compact_every: int | None = 50,
-    **trigger,
-):
-    """Run an update-mode aggregate, committing each batch's changed keys.
-
-    Every ``compact_every`` batches the table is compacted to its current
-    view, so reading it never scans more than that many batches of changes.
-    """
+def _keep_current(totals: DataFrame, table: str, schema: str, checkpoint: str, **trigger):
+    """Run an aggregate in update mode: each batch writes the new totals of the keys it changed."""
+    create_table(totals.sparkSession, table, schema)
     writer = (
-        counts.writeStream.outputMode("update")
+        totals.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(_commit_batches(table, _newest_per_key(keys, values), compact_every))
+        .foreachBatch(lambda batch, number: write_batch(batch, table, number))
     )
     return run(writer, **trigger)
 
@@ -68,58 +31,35 @@ def _stateful_counts(
 # Token counts -----------------------------------------------------------------
 
 
-def token_count_table(spark: SparkSession, table_root: str) -> ChangeLog:
-    """Change-log table of token counts written by the streaming job."""
-    return ChangeLog(spark, table_root, TOKEN_SCHEMA)
-
-
-def run_token_count(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
+def run_token_count(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Keep ``token, n`` current as prose files land."""
     counts = text.count_tokens(landing_stream(spark, source, max_files_per_trigger))
-    return _stateful_counts(counts, token_count_table(spark, table_root), checkpoint, ["token"], ["n"], **trigger)
+    return _keep_current(counts, table, TOKEN_SCHEMA, checkpoint, **trigger)
 
 
-def current_token_counts(spark: SparkSession, table_root: str) -> DataFrame:
+def current_token_counts(spark: SparkSession, table: str) -> DataFrame:
     """``token, n``: the latest count of each token."""
-    return _latest(token_count_table(spark, table_root), ["token"], ["n"])
+    return latest_values(read_batches(spark, table, TOKEN_SCHEMA), ["token"])
 
 
 # Reviews per user -------------------------------------------------------------
 
 
-def reviews_table(spark: SparkSession, table_root: str) -> ChangeLog:
-    """Change-log table of per-user review counts."""
-    return ChangeLog(spark, table_root, USER_SCHEMA)
-
-
-def run_reviews_per_user(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
+def run_reviews_per_user(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Keep ``user_id, n`` current as review files land."""
     counts = reviews.count_per_user(landing_stream(spark, source, max_files_per_trigger))
-    return _stateful_counts(counts, reviews_table(spark, table_root), checkpoint, ["user_id"], ["n"], **trigger)
+    return _keep_current(counts, table, USER_SCHEMA, checkpoint, **trigger)
 
 
-def current_reviews_per_user(spark: SparkSession, table_root: str) -> DataFrame:
+def current_reviews_per_user(spark: SparkSession, table: str) -> DataFrame:
     """``user_id, n``: the latest count of each user."""
-    return _latest(reviews_table(spark, table_root), ["user_id"], ["n"])
+    return latest_values(read_batches(spark, table, USER_SCHEMA), ["user_id"])
 
 
-def daily_table(spark: SparkSession, table_root: str) -> ChangeLog:
-    """Change-log table of per-day, per-user review counts."""
-    return ChangeLog(spark, table_root, DAY_SCHEMA)
-
-
-def run_reviews_per_arrival_day(
-    spark: SparkSession,
-    source: str,
-    table_root: str,
-    checkpoint: str,
-    compact_every: int | None = 50,
-    max_files_per_trigger: int = 100,
-    **trigger,
-):
+def run_reviews_per_arrival_day(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Well-formed reviews per user and day of arrival.
 
-    Each batch commits the counts of its own rows, and readers add them up. No
+    Each batch writes the counts of its own rows, and readers add them up. No
     state is kept between batches, so a file that arrives late by any span of
     time still counts. Rows without an arrival time are skipped.
     """
@@ -127,45 +67,49 @@ def run_reviews_per_arrival_day(
     events = reviews.well_formed_reviews(stream).select(
         F.to_date("arrived_at").cast("timestamp_ntz").alias("window_start"), "user_id"
     )
-    table = daily_table(spark, table_root)
+    create_table(spark, table, DAY_SCHEMA)
+    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
+        lambda batch, number: write_batch(count_by_key(batch, "window_start", "user_id"), table, number)
+    )
+    return run(writer, **trigger)
 
-    def commit(batch: DataFrame, batch_id: int) -> None:
-        table.append(count_by_key(batch, "window_start", "user_id"), batch_id)
-        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
-            table.compact(_summed_days)
 
-    writer = events.writeStream.option("checkpointLocation", checkpoint).foreachBatch(commit)
-    return run(writer, **trigger)
+def current_reviews_per_arrival_day(spark: SparkSession, table: str) -> DataFrame:
+    """``window_start, user_id, n``: the reviews of all batches per day and user."""
+    counts = read_batches(spark, table, DAY_SCHEMA)
+    return counts.groupBy("window_start", "user_id").agg(F.sum("n").cast("bigint").alias("n"))
 
 
-def _summed_days(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("window_start", "user_id").agg(F.sum("n").cast("bigint").alias("n"))
+# Bursts of reviews --------------------------------------------------------------
 
 
-def current_reviews_per_arrival_day(spark: SparkSession, table_root: str) -> DataFrame:
-    """``window_start, user_id, n``: the reviews of all batches per day and user."""
-    return _summed_days(daily_table(spark, table_root).read())
+def run_review_bursts(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
+    """Keep the first arrival of every review, from which the bursts follow.
 
+    The state holds one row for each review id, so repeats and re-deliveries change
+    nothing, and a review that arrives late can still join two bursts.
+    """
+    firsts = reviews.first_records(landing_stream(spark, source, max_files_per_trigger))
+    return _keep_current(firsts, table, FIRST_SCHEMA, checkpoint, **trigger)
 
-# Voter roll -------------------------------------------------------------------
+
+def current_review_bursts(spark: SparkSession, table: str) -> DataFrame:
+    """``user_id, first_at, last_at, n``: each user's reviews, parted by a week of silence."""
+    return reviews.bursts_of_reviews(latest_values(read_batches(spark, table, FIRST_SCHEMA), ["review_id"]))
 
 
-def roll_table(spark: SparkSession, table_root: str) -> ChangeLog:
-    """Change-log table of voter records."""
-    return ChangeLog(spark, table_root, ROLL_SCHEMA)
+# Voter roll -------------------------------------------------------------------
 
 
-def run_voter_roll(spark: SparkSession, source: str, table_root: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
+def run_voter_roll(spark: SparkSession, source: str, table: str, checkpoint: str, max_files_per_trigger: int = 100, **trigger):
     """Keep the current voter roll: the state holds each voter's newest record."""
     roll = voters.current_roll(landing_stream(spark, source, max_files_per_trigger))
-    return _stateful_counts(
-        roll, roll_table(spark, table_root), checkpoint, ["voter_id"], ["name", "gender", "age", "arrived_at"], **trigger
-    )
+    return _keep_current(roll, table, ROLL_SCHEMA, checkpoint, **trigger)
 
 
-def current_voter_roll(spark: SparkSession, table_root: str) -> DataFrame:
+def current_voter_roll(spark: SparkSession, table: str) -> DataFrame:
     """``voter_id, name, gender, age, arrived_at``: the current roll."""
-    return _latest(roll_table(spark, table_root), ["voter_id"], ["name", "gender", "age", "arrived_at"])
+    return latest_values(read_batches(spark, table, ROLL_SCHEMA), ["voter_id"])
 
 
 # Append-only outputs ------------------------------------------------------------

@@ -1,15 +1,15 @@
 """Yearly minimum temperature over a stream, with late readings counted.
 
 A reading is late when its date is more than ``late_after_days`` before the
-greatest date seen among readings that arrived strictly earlier. That mark
-is exact for readings that land in order of arrival, however they fall into
-micro-batches: each batch takes over the last arrival time so far, the greatest
-date of that arrival and the greatest date before it, so an arrival may go on in
-the next batch. Late readings are counted, not silently dropped.
-
-Per batch two change-log commits are written: per-year partial statistics
-and one row with that mark. Both are keyed by the batch id, so a replayed
-batch writes nothing twice; the report sums the partials.
+greatest date seen among readings that arrived strictly earlier. Readings have to
+land in order of arrival, as files do when they are read as they come; then that
+mark is exact however they fall into micro-batches. Each batch takes over the last
+arrival time so far, the greatest date of that arrival and the greatest date before
+it, so an arrival may go on in the next batch. A reading that arrived before that
+time stops the stream. Late readings are counted, not silently dropped.
+
+Each batch writes statistics for each year, which the report sums up, and one row
+with its mark. A batch that is repeated after a stop replaces both.
 """
 
 from __future__ import annotations
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from feedline.operators.joins import join_small
 from feedline.plans import temperatures
-from feedline.sources.changelog import ChangeLog
+from feedline.sources.batches import create_table, read_batch, read_batches, write_batch
 from feedline.streaming.source import landing_stream, run
 
 STATS_SCHEMA = "year STRING, min_temperature INT, n_used BIGINT, n_late BIGINT"
@@ -34,11 +34,6 @@ def dated_readings(lines: DataFrame) -> DataFrame:
     )
 
 
-def _tables(spark: SparkSession, table_root: str) -> tuple[ChangeLog, ChangeLog]:
-    root = table_root.rstrip("/")
-    return ChangeLog(spark, f"{root}/stats", STATS_SCHEMA), ChangeLog(spark, f"{root}/marks", MARK_SCHEMA)
-
-
 def arrival_marks(readings: DataFrame, previous: DataFrame) -> DataFrame:
     """``arrived_at, arrival_max, mark`` for each arrival time of a batch and the
     last one before it: its greatest date, and the greatest of all earlier ones."""
@@ -57,20 +52,25 @@ def flag_late(readings: DataFrame, marks: DataFrame, late_after_days: int) -> Da
     return join_small(readings, marks.select("arrived_at", "mark"), "arrived_at").withColumn("late", late)
 
 
-def _process(stats: ChangeLog, marks: ChangeLog, late_after_days: int):
-    def process(batch: DataFrame, batch_id: int) -> None:
-        if batch_id in stats.committed() and batch_id in marks.committed():
-            return
+def _process(stats: str, marks: str, late_after_days: int):
+    def process(batch: DataFrame, number: int) -> None:
+        spark = batch.sparkSession
         readings = dated_readings(batch.where(F.col("arrived_at").isNotNull())).persist()
         try:
-            found = arrival_marks(readings, marks.read_newest(before=batch_id))
+            before = read_batch(spark, marks, MARK_SCHEMA, number - 1) if number else spark.createDataFrame([], MARK_SCHEMA)
+            reached = before.agg(F.max("arrived_at")).first()[0]
+            earliest = readings.agg(F.min("arrived_at")).first()[0]
+            if reached and earliest and earliest < reached:
+                raise ValueError(f"a reading that arrived at {earliest} came after one of {reached}")
+            found = arrival_marks(readings, before)
             per_year = flag_late(readings, found, late_after_days).groupBy("year").agg(
                 F.min(F.when(~F.col("late"), F.col("temperature"))).alias("min_temperature"),
                 F.count(F.when(~F.col("late"), 1)).alias("n_used"),
                 F.count(F.when(F.col("late"), 1)).alias("n_late"),
             )
-            stats.append(per_year, batch_id)
-            marks.append(found.orderBy(F.desc("arrived_at")).limit(1), batch_id)
+            write_batch(per_year, stats, number)
+            last = F.max(F.struct("arrived_at", "arrival_max", "mark")).alias("last")
+            write_batch(found.agg(last).select(*(F.col("last")[name].alias(name) for name in found.columns)), marks, number)
         finally:
             readings.unpersist()
 
@@ -80,26 +80,25 @@ def _process(stats: ChangeLog, marks: ChangeLog, late_after_days: int):
 def run_min_temperature_watermarked(
     spark: SparkSession,
     source: str,
-    table_root: str,
+    table: str,
     checkpoint: str,
     late_after_days: int = 30,
     max_files_per_trigger: int = 100,
     **trigger,
 ):
     """Run the late-reading yearly minimum over a landing folder."""
-    stats, marks = _tables(spark, table_root)
+    create_table(spark, f"{table}/stats", STATS_SCHEMA)
     writer = (
         landing_stream(spark, source, max_files_per_trigger)
         .writeStream.option("checkpointLocation", checkpoint)
-        .foreachBatch(_process(stats, marks, late_after_days))
+        .foreachBatch(_process(f"{table}/stats", f"{table}/marks", late_after_days))
     )
     return run(writer, **trigger)
 
 
-def current_min_temperature(spark: SparkSession, table_root: str) -> DataFrame:
-    """``year, min_temperature, n_used, n_late`` from the committed batches."""
-    stats, _ = _tables(spark, table_root)
-    return stats.read().groupBy("year").agg(
+def current_min_temperature(spark: SparkSession, table: str) -> DataFrame:
+    """``year, min_temperature, n_used, n_late`` over all batches."""
+    return read_batches(spark, f"{table}/stats", STATS_SCHEMA).groupBy("year").agg(
         F.min("min_temperature").alias("min_temperature"),
         F.sum("n_used").cast("bigint").alias("n_used"),
         F.sum("n_late").cast("bigint").alias("n_late"),

@@ -5,7 +5,7 @@ from datetime import date, datetime
 import pytest
 from pyspark.sql import functions as F
 
-from feedline.plans import audits, reports, search
+from feedline.plans import audits, movies, reports, search
 
 SCHEMA = "path STRING, offset BIGINT, line STRING, arrived_at TIMESTAMP_NTZ"
 T1, T2 = datetime(2020, 1, 1), datetime(2020, 2, 1)
@@ -56,7 +56,7 @@ def test_newest_movies_keep_titles_whole(spark):
         ("a", '"Bay, The",7,War | Art|War,1990'), ("a", "12,8,,"), ("a", "title,movieId,genres,year"),
         ("a", "Old,9,Art,1950", T1), ("a", "New,9", T2), ("a", "Lost,9,Art,1951", None), ("a", None),
     ]
-    found = sorted((tuple(r) for r in audits.newest_movies(landed(spark, *rows)).collect()))
+    found = sorted((tuple(r) for r in movies.newest_movies(landed(spark, *rows)).collect()))
     assert found == [("7", '"Bay, The"', ["Art", "War"], 1990), ("8", "12", [], None), ("9", "New", [], None)]
 
 

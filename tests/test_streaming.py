@@ -5,10 +5,10 @@ import os
 import uuid
 from datetime import datetime, timedelta
 
+import pytest
 from pyspark.sql import functions as F
 
 from feedline.plans import reviews, text, voters
-from feedline.sources.changelog import ChangeLog
 from feedline.streaming import jobs, late_readings
 
 SCHEMA = "path STRING, offset BIGINT, line STRING, arrived_at TIMESTAMP_NTZ"
@@ -55,24 +55,14 @@ def test_token_count_survives_restart(spark, tmp_path):
     rows = _deliveries(TEXT_SPECS)
     _land(spark, source, rows[:2], 1)
     _land(spark, source, rows[2:7], 2)
-    jobs.run_token_count(spark, source, table, ckpt, compact_every=1)
+    jobs.run_token_count(spark, source, table, ckpt)
     _land(spark, source, rows[7:], 3)
-    jobs.run_token_count(spark, source, table, ckpt, compact_every=1)
-    jobs.run_token_count(spark, source, table, ckpt, compact_every=1)
-    assert jobs.token_count_table(spark, table).snapshots()
+    jobs.run_token_count(spark, source, table, ckpt)
+    jobs.run_token_count(spark, source, table, ckpt)
     expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
     assert _rows(jobs.current_token_counts(spark, table)) == expected
 
 
-def test_change_log_skips_a_committed_batch(spark, tmp_path):
-    table = ChangeLog(spark, str(tmp_path / "log"), "k STRING, n BIGINT")
-    df = spark.createDataFrame([("a", 1)], "k STRING, n BIGINT")
-    assert table.append(df, 0)
-    assert not table.append(df, 0)
-    assert table.append(df, 1)
-    assert sorted(tuple(r) for r in table.read().collect()) == [("a", 1, 0), ("a", 1, 1)]
-
-
 def test_reviews_streams_match_batch(spark, tmp_path):
     specs = [
         ("landing/reviews/2021/02/28/r.csv", None, ["ID,USER_ID,REVIEW", "1,u1,good"]),
@@ -160,82 +150,69 @@ def test_late_readings_are_counted_not_lost(spark, tmp_path):
     assert got == [("2019", None, 0, 1), ("2020", 1, 4, 2)]
 
 
-def test_compaction_keeps_the_view_and_later_batches(spark, tmp_path):
-    source, table, ckpt = str(tmp_path / "src"), str(tmp_path / "table"), str(tmp_path / "ckpt")
-    rows = _deliveries(TEXT_SPECS)
-    _land(spark, source, rows[:4], 1)
-    _land(spark, source, rows[4:7], 2)
-    jobs.run_token_count(spark, source, table, ckpt)
-    log = jobs.token_count_table(spark, table)
-    before = _rows(jobs.current_token_counts(spark, table))
-    covered = log.compact(lambda df: df.groupBy("token").agg(F.max_by("n", "commit").alias("n")))
-    assert covered == max(log.committed())
-    assert log.compact(lambda df: df) is None
-    assert _rows(jobs.current_token_counts(spark, table)) == before
-    _land(spark, source, rows[7:], 3)
-    jobs.run_token_count(spark, source, table, ckpt)
-    expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
-    assert _rows(jobs.current_token_counts(spark, table)) == expected
-    assert log.read().where(F.col("commit") < covered).count() == 0
-
-
-def test_token_count_recovers_from_a_crash_around_a_commit(spark, tmp_path, monkeypatch):
+def test_token_count_recovers_from_a_stop_around_a_write(spark, tmp_path, monkeypatch):
     rows = _deliveries(TEXT_SPECS)
     expected = _rows(text.count_tokens(spark.createDataFrame(rows, SCHEMA)))
-    original = ChangeLog.append
-    for crash_after_write in (True, False):
-        base = tmp_path / ("after" if crash_after_write else "before")
+    write = jobs.write_batch
+    for after_write in (True, False):
+        base = tmp_path / ("after" if after_write else "before")
         source, table, ckpt = str(base / "src"), str(base / "table"), str(base / "ckpt")
         _land(spark, source, rows[:4], 1)
         _land(spark, source, rows[4:7], 2)
         _land(spark, source, rows[7:], 3)
 
-        def flaky(self, df, commit, crash_after_write=crash_after_write):
-            if commit == 1:
-                if crash_after_write:
-                    original(self, df, commit)
-                raise RuntimeError("simulated crash")
-            return original(self, df, commit)
+        def stop(batch, folder, number, after_write=after_write):
+            if number != 1 or after_write:
+                write(batch, folder, number)
+            if number == 1:
+                raise RuntimeError("stopped")
 
-        monkeypatch.setattr(ChangeLog, "append", flaky)
-        try:
+        monkeypatch.setattr(jobs, "write_batch", stop)
+        with pytest.raises(Exception, match="stopped"):
             jobs.run_token_count(spark, source, table, ckpt, max_files_per_trigger=1)
-        except Exception:
-            pass
-        monkeypatch.setattr(ChangeLog, "append", original)
+        monkeypatch.setattr(jobs, "write_batch", write)
         jobs.run_token_count(spark, source, table, ckpt, max_files_per_trigger=1)
         assert _rows(jobs.current_token_counts(spark, table)) == expected
-        assert sorted(jobs.token_count_table(spark, table).committed()) == [0, 1, 2]
 
 
-def test_late_readings_recover_between_their_two_commits(spark, tmp_path, monkeypatch):
-    specs = [
-        ("landing/weather/2020/03/02/a.csv", T0, ["2020-03-01,S1,5", "2020-02-20,S1,3"]),
-        ("landing/weather/2020/01/03/b.csv", T0 + timedelta(days=1), ["2020-01-01,S1,-9", "2020-02-15,S1,1"]),
-        ("landing/weather/2019/12/03/d.csv", T0 + timedelta(days=2), ["2019-12-01,S1,-8", "2020-04-01,S3,9"]),
-    ]
-    rows = _deliveries(specs)
+# Made-up readings for the tests.
+LATE_SPECS = [
+    ("landing/weather/2020/03/02/a.csv", T0, ["2020-03-01,S1,5", "2020-02-20,S1,3"]),
+    ("landing/weather/2020/01/03/b.csv", T0 + timedelta(days=1), ["2020-01-01,S1,-9", "2020-02-15,S1,1"]),
+    ("landing/weather/2019/12/03/d.csv", T0 + timedelta(days=2), ["2019-12-01,S1,-8", "2020-04-01,S3,9"]),
+]
+
+
+def test_late_readings_recover_between_their_two_writes(spark, tmp_path, monkeypatch):
+    rows = _deliveries(LATE_SPECS)
     src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")
     for i in range(3):
         _land(spark, src, rows[2 * i: 2 * i + 2], i + 1)
-    original = ChangeLog.append
+    write = late_readings.write_batch
 
-    def flaky(self, df, commit):
-        if commit == 1 and self.root.endswith("marks"):
-            raise RuntimeError("simulated crash")
-        return original(self, df, commit)
+    def stop(batch, folder, number):
+        if number == 1 and folder.endswith("marks"):
+            raise RuntimeError("stopped")
+        write(batch, folder, number)
 
-    monkeypatch.setattr(ChangeLog, "append", flaky)
-    try:
+    monkeypatch.setattr(late_readings, "write_batch", stop)
+    with pytest.raises(Exception, match="stopped"):
         late_readings.run_min_temperature_watermarked(spark, src, table, ckpt, max_files_per_trigger=1)
-    except Exception:
-        pass
-    monkeypatch.setattr(ChangeLog, "append", original)
+    monkeypatch.setattr(late_readings, "write_batch", write)
     late_readings.run_min_temperature_watermarked(spark, src, table, ckpt, max_files_per_trigger=1)
     got = _rows(late_readings.current_min_temperature(spark, table))
     assert got == [("2019", None, 0, 1), ("2020", 1, 4, 1)]
 
 
+def test_readings_out_of_order_stop_the_stream(spark, tmp_path):
+    rows = _deliveries(LATE_SPECS)
+    src = str(tmp_path / "src")
+    _land(spark, src, rows[2:4], 1)
+    _land(spark, src, rows[:2], 2)
+    with pytest.raises(Exception, match="came after one of"):
+        late_readings.run_min_temperature_watermarked(spark, src, str(tmp_path / "t"), str(tmp_path / "c"), max_files_per_trigger=1)
+
+
 def test_an_arrival_may_go_on_in_the_next_batch(spark, tmp_path):
     # Made-up readings: both lines arrived together, the second is read in a later batch.
     rows = _deliveries([("landing/weather/2020/03/02/a.csv", T0, ["2020-03-01,S1,5", "2020-01-01,S1,-9"])])
@@ -260,3 +237,21 @@ def test_reviews_of_a_very_late_file_count(spark, tmp_path):
     jobs.run_reviews_per_arrival_day(spark, src, table, ckpt, max_files_per_trigger=1)
     found = jobs.current_reviews_per_arrival_day(spark, table).groupBy("user_id").sum("n").collect()
     assert sorted(map(tuple, found)) == [("A", 2), ("B", 1)]
+
+
+def test_review_bursts_survive_restart_and_equal_the_batch(spark, tmp_path):
+    # Made-up reviews: A is silent for exactly a week, then for longer; 3 is delivered again, 5 has no user.
+    hours = [0, 24, 192, 361, 400]
+    rows = _deliveries(
+        [(f"landing/reviews/2020/01/0{i}/r.csv", T0 + timedelta(hours=h), [f"{i},A,fine, really", f"{i}0,B,good"]) for i, h in enumerate(hours, 1)]
+        + [("landing/reviews/2020/01/09/r.csv", T0 + timedelta(hours=500), ["3,A,fine", "5,,fine", "x,A,fine", None])]
+        + [("landing/reviews/2020/01/08/r.csv", None, ["9,A,fine"])]
+    )
+    src, table, ckpt = str(tmp_path / "src"), str(tmp_path / "t"), str(tmp_path / "c")
+    for i, part in enumerate((rows[:3], rows[3:8], rows[8:])):
+        _land(spark, src, part + part[:1], i + 1)
+        jobs.run_review_bursts(spark, src, table, ckpt, max_files_per_trigger=1)
+    found = _rows(jobs.current_review_bursts(spark, table))
+    at = lambda h: T0 + timedelta(hours=h)
+    assert found == _rows(reviews.bursts_of_reviews(reviews.first_records(spark.createDataFrame(rows, SCHEMA))))
+    assert found == [(user, at(0), at(192), 3) if early else (user, at(361), at(400), 2) for user in "AB" for early in (True, False)]

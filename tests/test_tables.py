@@ -1,8 +1,11 @@
-"""Merge tables: re-runs change nothing, newer deliveries and records win."""
+"""Clean tables over several runs, stopped ones included, and corrected readings."""
 
 from datetime import datetime
+from itertools import permutations
 
-from feedline.plans import landing
+import pytest
+
+from feedline.plans import clean_tables, landing, movies, temperatures, voters
 
 SCHEMA = "path STRING, offset BIGINT, line STRING, arrived_at TIMESTAMP_NTZ"
 T1, T2 = datetime(2020, 1, 1), datetime(2020, 3, 1)
@@ -12,45 +15,69 @@ def _rows(df):
     return sorted((tuple(r) for r in df.collect()), key=repr)
 
 
-def test_snapshot_merge_is_idempotent_and_newer_delivery_replaces_path(spark, tmp_path):
-    root = str(tmp_path / "snapshot")
-    first = spark.createDataFrame(
-        [("a", 0, "a0", T1), ("a", 5, "a5", T1), ("a", 5, "a5", T1), ("b", 0, "b0", None)], SCHEMA
-    )
-    assert landing.merge_snapshot(spark, root, first)
-    before = _rows(landing.current_snapshot(landing.snapshot_table(spark, root)))
-    assert before == sorted([("a", 0, "a0", T1), ("a", 5, "a5", T1), ("b", 0, "b0", None)], key=repr)
-    assert not landing.merge_snapshot(spark, root, first)
-    assert len(landing.snapshot_table(spark, root).committed()) == 1
-    newer = spark.createDataFrame([("a", 0, "a0 fixed", T2), ("c", 0, "c0", T1)], SCHEMA)
-    assert landing.merge_snapshot(spark, root, newer)
-    after = _rows(landing.current_snapshot(landing.snapshot_table(spark, root)))
-    assert after == sorted([("a", 0, "a0 fixed", T2), ("b", 0, "b0", None), ("c", 0, "c0", T1)], key=repr)
-    # an older delivery arriving late does not replace the newer one
-    stale = spark.createDataFrame([("a", 0, "stale", datetime(2020, 2, 1))], SCHEMA)
-    assert landing.merge_snapshot(spark, root, stale)
-    assert _rows(landing.current_snapshot(landing.snapshot_table(spark, root))) == after
-
-
-def test_voter_roll_merge_inserts_updates_and_ignores_reruns(spark, tmp_path):
-    root = str(tmp_path / "roll")
+# Made-up deliveries for the tests: a is delivered three times, once without a reading.
+READINGS = [
+    [("a", 0, "2020-01-01,S,1", None), ("a", 15, "2020-01-02,S,2", None), ("a", 15, "2020-01-02,S,2", None)],
+    [("a", 0, "2020-01-01,S,5", T1), ("b", 0, "date,station,temp", T1), ("b", 18, "2020-01-03,S,3", T1)],
+    [("a", 0, "withdrawn", T2)],
+]
+
+
+@pytest.mark.parametrize("order", list(permutations(range(3))))
+def test_readings_do_not_depend_on_the_order_of_landing(spark, tmp_path, order):
+    table, folder, landed = clean_tables.CLEAN_TABLES["readings"], str(tmp_path / "t"), []
+    for i in order:
+        landed += READINGS[i]
+        assert clean_tables.refresh(spark.createDataFrame(landed, SCHEMA), folder, table)
+    assert not clean_tables.refresh(spark.createDataFrame(landed, SCHEMA), folder, table)
+    found = clean_tables.current_rows(spark, folder, table)
+    assert _rows(found) == [("b", 18, T1, "2020-01-03", "2020", "S", 3)]
+
+
+def test_records_are_replaced_by_newer_ones(spark, tmp_path):
+    table, folder = clean_tables.CLEAN_TABLES["reviews"], str(tmp_path / "t")
+    first = [("a", 0, "1,u,good, very good,", T1), ("a", 9, "2,,", T1), ("a", 12, "3,u", T1), ("b", 0, "07,u,x", None), ("b", 9, None, None)]
+    later = [("c", 0, "1,u,bad", T2), ("d", 0, "1,u,old", None), ("d", 9, "7,u,y", None), ("d", 9, "7,u,y", None)]
+    clean_tables.refresh(spark.createDataFrame(first, SCHEMA), folder, table)
+    clean_tables.refresh(spark.createDataFrame(first + later, SCHEMA), folder, table)
+    found = clean_tables.current_rows(spark, folder, table).select("review_id", "user_id", "review", "arrived_at")
+    assert _rows(found) == [("07", "u", "x", None), ("1", "u", "bad", T2), ("2", "", "", T1), ("7", "u", "y", None)]
+
+
+def test_a_stopped_run_is_taken_up_again(spark, tmp_path, monkeypatch):
+    table, folder = clean_tables.CLEAN_TABLES["voters"], str(tmp_path / "t")
     # Made-up voter records for the test.
-    first = spark.createDataFrame(
-        [("v/1", 0, "id,name,gender,age", T1), ("v/1", 19, "1,Ann Lee,F,30", T1), ("v/1", 34, "2,Bo Ray,M,41", T1)],
-        SCHEMA,
-    )
-    assert landing.merge_voter_roll(spark, root, first)
-    assert not landing.merge_voter_roll(spark, root, first)
-    second = spark.createDataFrame([("v/2", 0, "1,Ann Lee,F,31", T2), ("v/2", 15, "3,Cy Dee,X,22", T2)], SCHEMA)
-    assert landing.merge_voter_roll(spark, root, second)
-    assert not landing.merge_voter_roll(spark, root, first.unionByName(second))
-    roll = _rows(landing.current_roll_from_table(landing.roll_table(spark, root)))
-    assert roll == [("1", "Ann Lee", "F", "31", T2), ("2", "Bo Ray", "M", "41", T1), ("3", "Cy Dee", "X", "22", T2)]
+    rows = [("a", 0, "1,Ann Lee,F,30", T1), ("a", 15, "2,Bo Ray,M,41", T1)]
+    clean_tables.refresh(spark.createDataFrame(rows[:1], SCHEMA), folder, table)
+    write = clean_tables.write_batch
+
+    def stop_before_deliveries(records, path, batch):
+        if path.endswith("deliveries"):
+            raise RuntimeError("stopped")
+        write(records, path, batch)
+
+    monkeypatch.setattr(clean_tables, "write_batch", stop_before_deliveries)
+    with pytest.raises(RuntimeError):
+        clean_tables.refresh(spark.createDataFrame(rows, SCHEMA), folder, table)
+    monkeypatch.setattr(clean_tables, "write_batch", write)
+    assert clean_tables.refresh(spark.createDataFrame(rows, SCHEMA), folder, table)
+    found = clean_tables.current_rows(spark, folder, table).select("voter_id", "name")
+    assert _rows(found) == [("1", "Ann Lee"), ("2", "Bo Ray")]
+    assert sorted(p.name for p in (tmp_path / "t" / "rows").glob("batch=*")) == ["batch=0", "batch=1"]
+
+
+def test_refresh_reports_the_sizes_of_all_tables(spark, data_dir, tmp_path):
+    for _ in range(2):
+        found = dict(_rows(clean_tables.refresh_clean_tables(spark, f"{data_dir}/odd", str(tmp_path / "t"))))
+    assert found == {
+        "readings": temperatures.typed_readings(landing.latest_deliveries(spark, f"{data_dir}/odd")).count(),
+        "voters": voters.voter_roll(spark, f"{data_dir}/odd").count(),
+        "reviews": clean_tables.review_records(spark, f"{data_dir}/odd").count(),
+        "movies": movies.movie_catalogue(spark, f"{data_dir}/odd").count(),
+    }
 
 
 def test_corrections_follow_line_numbers_not_offsets(spark):
-    from feedline.plans import temperatures
-
     def delivery(path, arrived, lines):
         rows, offset = [], 0
         for line in lines:
@@ -68,8 +95,6 @@ def test_corrections_follow_line_numbers_not_offsets(spark):
 
 
 def test_daily_minimum_counts_corrected_readings(spark):
-    from feedline.plans import temperatures
-
     def delivery(path, arrived, lines):
         rows, offset = [], 0
         for line in lines:
