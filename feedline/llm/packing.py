@@ -17,7 +17,7 @@ import base64
 import os
 import zlib
 from collections.abc import Iterable, Iterator
-from functools import cache
+from functools import cache, partial
 from itertools import count
 
 import numpy as np
@@ -32,6 +32,8 @@ from feedline.llm.tables import table
 #: The split pattern that belongs to the byte-level vocabulary.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 END_OF_DOCUMENT = 0
+#: Tokens that belong to the vocabulary but not to its rank file.
+ADDED_TOKENS = {"<|endoftext|>": 50256}
 
 PIECE_COLUMNS = ["start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset"]
 PIECES = ", ".join(f"{name} bigint" for name in PIECE_COLUMNS)
@@ -42,7 +44,7 @@ def byte_bpe(vocabulary: str) -> tiktoken.Encoding:
     """The byte-level BPE tokenizer of a rank file (base64 token and id per line)."""
     with open(vocabulary, "rb") as lines:
         ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
-    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    return tiktoken.Encoding("byte_bpe", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens=ADDED_TOKENS)
 
 
 class Packer:
@@ -127,7 +129,7 @@ def pack_documents(
     schema = f"doc_id {source.schema['doc_id'].dataType.simpleString()}, {PIECES}"
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(vocabulary).encode_ordinary
+        encode = partial(byte_bpe(vocabulary).encode, allowed_special="all")
         packer = Packer(length, open_sequences)
         numbers = count(TaskContext.get().partitionId() << 33)
         id_type = pa.null()

@@ -10,10 +10,11 @@ or ``main`` element stands around the container, all of that element is kept.
 Elements that cannot hold article text (scripts, forms, navigation and the
 like) and those whose class or id names furniture (advertisements, notices,
 comments) are left out with all they contain. A layout such as ``with-sidebar``
-names furniture too, so names do not count on ``main``, on an ``article`` outside
-others, or on an element with most of the page's points, unless a whole name is
-that of furniture: comments can be longer than the article. A page of which
-nothing would be left is read without regard to names.
+names furniture too, so names do not count on ``main``, and on an ``article`` outside
+others or an element with most of the page's points only where a whole name is that
+of furniture: comments can be longer than the article, and each an ``article`` too.
+Ids of headings and sections repeat the words of the heading, so ``related-work`` hides
+nothing there. A page of which nothing would be left is read without regard to names.
 """
 
 from __future__ import annotations
@@ -42,11 +43,19 @@ FURNITURE_WORDS = (
     r"""sidebar|side-bar|comments?|replies|disqus|menu|nav(?:bar|igation)?|breadcrumbs?|header|footer|cookies?|"""
     r"""consent|notice|alert|popup|modal|newsletter|subscribe|share|sharing|social|related|recommended|widget)"""
 )
+
+
+def named_like_furniture(attributes: str, letters: str) -> re.Pattern:
+    """Finds furniture words in these attributes; ``letters`` cannot stand next to them."""
+    return re.compile(rf"""\b(?:{attributes})\s*=\s*["']?[^"'>]*?(?<![{letters}]){FURNITURE_WORDS}(?![{letters}])""", re.I)
+
+
 #: Furniture words as part of a name, and as a whole one.
-FURNITURE_NAMES, WHOLE_NAMES = (
-    re.compile(rf"""\b(?:class|id|role)\s*=\s*["']?[^"'>]*?(?<![{letters}]){FURNITURE_WORDS}(?![{letters}])""", re.I)
-    for letters in ("a-z", r"\w-")
-)
+FURNITURE_NAMES = named_like_furniture("class|id|role", "a-z")
+WHOLE_NAMES = named_like_furniture("class|id|role", r"\w-")
+#: Site generators make the ids of headings and sections from the words of the heading.
+FURNITURE_CLASSES = named_like_furniture("class|role", "a-z")
+HEADED_TAGS = frozenset("section h1 h2 h3 h4 h5 h6".split())
 BLOCK_TAGS = frozenset(
     "html body article section main div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th "
     "caption blockquote pre figure figcaption address details summary fieldset hr center".split()
@@ -76,6 +85,16 @@ class Element:
         return self.points * (1 - self.linked / self.text) if self.text else 0.0
 
 
+def names_furniture(tag: str, attributes: str, open_tags: Counter[str]) -> bool:
+    """Whether an element's class, id or role says that it is no part of the article."""
+    if tag == "article" and not open_tags[tag]:
+        return bool(WHOLE_NAMES.search(attributes))
+    if tag in HEADED_TAGS:
+        whole_id = tag == "section" and WHOLE_NAMES.search(attributes)
+        return bool(whole_id or FURNITURE_CLASSES.search(attributes))
+    return bool(FURNITURE_NAMES.search(attributes))
+
+
 def read_blocks(page: str, shown: Container[int] = ()) -> tuple[list[str], list[Element]]:
     """The text blocks of a page outside furniture, and its block elements. Those
     whose numbers are in ``shown`` are not left out for their names."""
@@ -135,9 +154,8 @@ def read_blocks(page: str, shown: Container[int] = ()) -> tuple[list[str], list[
                 if current.tag in CLOSES_ITSELF.get(name, ()) or current.tag == "p":
                     current = close(current)
                 furniture = current.furniture or name in FURNITURE_TAGS
-                exempt = name in ("html", "body", "main") or (name == "article" and not open_tags[name])
-                named = not furniture and not exempt and FURNITURE_NAMES.search(tag["attributes"])
-                hidden = current.hidden or furniture or (bool(named) and len(elements) not in shown)
+                named = not furniture and name not in ("html", "body", "main") and names_furniture(name, tag["attributes"], open_tags)
+                hidden = current.hidden or furniture or (named and len(elements) not in shown)
                 current = Element(name, current, hidden, len(blocks))
                 current.furniture, current.named = furniture, tag["attributes"] if named else ""
                 elements.append(current)

@@ -1,33 +1,36 @@
 """Reply-ordered chats from messages that quote each other.
 
 Messages of a mailbox or forum name what they answer only by quoting it. Lines
-that begin with ``>`` are quotations, one level for each sign. Each line is a
-passage; its letters and digits, without case, are hashed. The hashes of a
-message's quoted passages are joined to those of passages that messages of the same
-conversation wrote themselves. Of the shallowest level with a known passage, the
-message that wrote most is the one replied to: where the message answered is
-missing, deeper quotations still name the one before it. A passage belongs to the
-message that wrote it first.
+that begin with ``>`` are quotations, one level for each sign. The passages of a
+message are the sentences of each level, which hold together when a mail program
+wraps them anew, and its lines. Their letters and digits, without case, are hashed,
+and quoted passages are matched with those that messages of the same conversation
+wrote themselves. A passage that several wrote is that of the last one before the
+quotation. Of the shallowest level with a known passage, the message that wrote most
+is the one replied to: where the message answered is missing, deeper quotations still
+name the one before it.
 
 Links always lead to earlier messages, so each conversation falls into trees.
 Their roots and the depth of each message are found by doubling: every pass
 replaces a link by the link behind it, and a chain of thousands of replies takes a
 dozen passes. Messages that have reached their root leave the work. Quotations are then cut out of the texts.
 
-All steps are DataFrame expressions, aggregates and joins. Passages are counted
-before they are joined, and no conversation is gathered in one place.
+All steps are DataFrame expressions, aggregates, windows and joins, and no conversation
+is gathered in one place.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedline.llm.tables import keep
+from feedline.operators.records import compute_once
 
 QUOTE_SIGNS = r"^[ \t]*(?:>[ \t]*)+"
 #: The line with which mail programs introduce a quotation.
 INTRODUCTION = r"^On .{1,200} wrote:[ \t]*$"
+SENTENCE_END = r"[.!?…。！？]+(?:\s|$)"
 
 
 def quote_level(line: Column) -> Column:
@@ -35,40 +38,53 @@ def quote_level(line: Column) -> Column:
     return F.length(F.regexp_replace(F.regexp_extract(line, QUOTE_SIGNS, 0), "[^>]", ""))
 
 
-def own_text(text: Column) -> Column:
+def message_lines(text: Column) -> Column:
+    """The lines of a text as structs of ``level`` and ``text``, the text without quote signs.
+    The level of a line that introduces a quotation right after it is -1."""
+    lines = F.split(text, "\r?\n")
+    # A blank line may stand between the introduction and what it introduces.
+    follows = lambda at: (quote_level(F.get(lines, at + 1)) > 0) | (
+        (F.trim(F.get(lines, at + 1)) == "") & (quote_level(F.get(lines, at + 2)) > 0)
+    )
+    introduces = lambda line, at: line.rlike(INTRODUCTION) & F.coalesce(follows(at), F.lit(False))
+    return F.transform(
+        lines,
+        lambda line, at: F.struct(
+            F.when(introduces(line, at), F.lit(-1)).otherwise(quote_level(line)).alias("level"),
+            F.regexp_replace(line, QUOTE_SIGNS, "").alias("text"),
+        ),
+    )
+
+
+def own_text(lines: Column) -> Column:
     """A text without its quotations and their introductions, trimmed."""
-    lines = F.filter(F.split(text, "\r?\n"), lambda x: (quote_level(x) == 0) & ~x.rlike(INTRODUCTION))
-    return F.regexp_replace(F.array_join(lines, "\n"), r"^\s+|\s+$", "")
+    own = F.transform(F.filter(lines, lambda line: line["level"] == 0), lambda line: line["text"])
+    return F.regexp_replace(F.array_join(own, "\n"), r"^\s+|\s+$", "")
 
 
 def passages(messages: DataFrame) -> DataFrame:
-    """``conversation, message, level, hash``: the lines of each message that have words."""
-    line = F.split("text", "\r?\n")
-    parts = F.transform(
-        line,
-        lambda x: F.struct(
-            F.when(x.rlike(INTRODUCTION), F.lit(-1)).otherwise(quote_level(x)).alias("level"),
-            F.regexp_replace(F.lower(F.regexp_replace(x, QUOTE_SIGNS, "")), r"[^\p{L}\p{N}]+", "").alias("words"),
-        ),
+    """``conversation, message, level, hash, letters``: the different sentences and lines of each level."""
+    levels = F.array_distinct(F.transform(F.filter("lines", lambda line: line["level"] >= 0), lambda line: line["level"]))
+    leveled = messages.select("conversation", "message", "lines", F.explode(levels).alias("level"))
+    own = F.transform(F.filter("lines", lambda line: line["level"] == F.col("level")), lambda line: line["text"])
+    texts = compute_once(leveled.select("conversation", "message", "level", own.alias("own")), all=F.array_join("own", " "))
+    pieces = F.concat("own", F.split("all", SENTENCE_END))
+    words = texts.select("conversation", "message", "level", F.explode(pieces).alias("piece")).select(
+        "conversation", "message", "level", F.regexp_replace(F.lower("piece"), r"[^\p{L}\p{N}]+", "").alias("words")
     )
-    lines = messages.select("conversation", "message", F.explode(parts).alias("part"))
-    filled = lines.select("conversation", "message", "part.*").where("words != '' and level >= 0")
-    return filled.select("conversation", "message", "level", F.xxhash64("words").alias("hash"))
+    filled = words.where("words != ''")
+    return filled.select("conversation", "message", "level", F.xxhash64("words").alias("hash"), F.length("words").alias("letters")).distinct()
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
     """``conversation, message, reply_to`` for messages that quote an earlier one.
     ``message`` and ``reply_to`` are structs of the number ``message`` and a ``key``."""
-    found = keep(passages(messages))
-    authors = found.where("level = 0").groupBy("conversation", "hash").agg(F.min("message").alias("author"))
-    quoted = found.where("level > 0").groupBy("conversation", "message", "level", "hash").agg(F.count("*").alias("lines"))
-    votes = (
-        quoted.join(authors, ["conversation", "hash"])
-        .where("author.message < message.message")
-        .groupBy("conversation", "message", "level", "author")
-        .agg(F.sum("lines").alias("lines"))
-    )
-    best = F.struct(-F.col("level"), "lines", "author")
+    found = passages(messages).withColumn("author", F.when(F.col("level") == 0, F.col("message")))
+    # Only occurrences of one passage within one conversation are put in order.
+    earlier = Window.partitionBy("conversation", "hash").orderBy("message.message").rangeBetween(Window.unboundedPreceding, -1)
+    quoted = found.withColumn("author", F.max("author").over(earlier)).where("level > 0 and author is not null")
+    votes = quoted.groupBy("conversation", "message", "level", "author").agg(F.sum("letters").alias("letters"))
+    best = F.struct(-F.col("level"), "letters", "author")
     return votes.groupBy("conversation", "message").agg(F.max_by("author", best).alias("reply_to"))
 
 
@@ -106,13 +122,14 @@ def format_chats(messages: DataFrame) -> DataFrame:
     """
     content = [F.coalesce(name, F.lit("")).alias(name) for name in ("role", "text")]
     different = messages.where("conversation is not null").select("conversation", "message", *content).distinct()
-    single = keep(different.withColumn("id", F.struct("message", F.xxhash64("role", "text").alias("key"))))
-    numbered = single.where("message is not null").select("conversation", F.col("id").alias("message"), "text")
+    named = different.withColumn("id", F.struct("message", F.xxhash64("role", "text").alias("key")))
+    single = keep(compute_once(named, lines=message_lines(F.col("text"))).drop("text"))
+    numbered = single.where("message is not null").select("conversation", F.col("id").alias("message"), "lines")
     links = keep(reply_links(numbered))
     trees = reply_trees(links).withColumnRenamed("message", "id")
     keys = ["conversation", "id"]
     placed = single.join(links.withColumnRenamed("message", "id"), keys, "left").join(trees, keys, "left")
-    own = placed.withColumns({"thread": F.coalesce("thread", "id"), "text": own_text(F.col("text"))})
+    own = placed.withColumns({"thread": F.coalesce("thread", "id"), "text": own_text(F.col("lines"))})
     return own.select(
         "conversation",
         F.col("thread.message").alias("thread"),

@@ -168,6 +168,7 @@ def test_packed_pieces_rebuild_every_document(spark, odd):
 
     folder = os.environ["TOKENIZER_DIR"]
     texts = [(i, prose(i, 7 * i % 900)) for i in range(300)]
+    texts += [(300, "One text <|endoftext|> and  <|endoftext|><|endoftext|>\n another <|endoftext"), (301, "<|endoftext|>")]
     corpus = docs(spark, texts).unionByName(odd.where("doc_id = 9")).repartition(3)
     pieces = packing.pack_documents(corpus, os.path.join(folder, "byte_bpe_50k.tiktoken"), open_sequences=4).toPandas()
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))

@@ -40,6 +40,23 @@ def test_names_do_not_hide_the_article():
     assert page_text.main_text("<div class='notice'><p>Closed today</p></div>") == "Closed today"
 
 
+def test_ids_of_headings_and_sections_hide_nothing():
+    text = "The text of the article, with a comma, is long enough."
+    parts = [f'<h2 id="related-work">Related work</h2><p>{text}</p>', f'<section id="social-impact"><h2>Impact</h2><p>{text}</p></section>']
+    expected = f"{text}\nRelated work\n{text}\nImpact\n{text}"
+    for tag in ("article", "main", "div"):
+        assert page_text.main_text(f"<body><{tag}><p>{text}</p>{''.join(parts)}</{tag}></body>") == expected
+
+
+def test_comments_marked_up_as_articles_are_left_out():
+    text = "The text of the article, with a comma, is long enough."
+    # The comments are made up.
+    comments = "<article class='comment'><p>Nice, very nice, thank you all for this.</p></article>" * 20
+    assert page_text.main_text(f"<body><article class='post'><p>{text}</p></article>{comments}</body>") == text
+    assert page_text.main_text(f"<body><article><p>{text}</p>{comments}</article></body>") == text
+    assert page_text.main_text(f"<body><div><p>{text}</p></div><section id='comments'>{comments}</section></body>") == text
+
+
 def test_deeply_nested_pages_take_linear_time():
     depth = 60_000
     page = "<div>" * depth + "<p>Deep text, long enough to earn points.</p></ul>" * depth
@@ -127,6 +144,21 @@ def test_deeper_quotations_stand_in_for_missing_messages(spark):
     assert [(r["thread"], r["depth"], r["reply_to"]) for r in found] == [(1, 0, None), (1, 1, 1)]
 
 
+def test_wrapped_repeated_and_introduced_quotations(spark):
+    # Made-up messages: 3 quotes 1 in lines of another width, 5 answers the later thanks.
+    rows = [
+        (1, 1, "user", "The ferry leaves the old pier at nine. It takes\nan hour to reach the island."),
+        (1, 2, "assistant", "Thanks!"),
+        (1, 3, "user", "On Monday, Ann wrote:\n\n> The ferry leaves the old\n> pier at nine. It takes an hour to\n> reach the island.\nWe missed it."),
+        (1, 4, "assistant", "Thanks!\nOn reflection she wrote:\nnothing."),
+        (1, 5, "user", "> Thanks!\nNot at all."),
+    ]
+    messages = spark.createDataFrame(rows, "conversation int, message int, role string, text string")
+    found = quotations.format_chats(messages).orderBy("message").collect()
+    assert [r["reply_to"] for r in found] == [None, None, 1, None, 4]
+    assert found[2]["text"] == "We missed it." and found[3]["text"] == rows[3][3]
+
+
 def test_different_messages_with_one_number_are_kept(spark):
     # Made-up messages: two share a number with an empty one, two have none.
     rows = [
