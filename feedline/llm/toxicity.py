@@ -19,7 +19,6 @@ every text in full, in one pass without a shuffle.
 from __future__ import annotations
 
 import math
-import zlib
 from collections import Counter
 from collections.abc import Iterator
 from itertools import pairwise
@@ -34,11 +33,12 @@ from feedline.llm.tables import table
 
 WINDOW_WORDS = 6
 DICTIONARY_BYTES = 65_536
-TOXIC_WORDS = 80
 #: Gap in bytes from which a window counts as toxic.
 TOXIC_GAP = 4
-#: Labelled documents that the model is fitted on, and the longest of them.
-TRAINING_ROWS, TRAINING_CHARS = 10_000, 20_000
+#: The ordinary dictionary is trained on this many times its size, taken evenly from all texts.
+PASSAGES_PER_BYTE = 50
+#: Labelled documents that the model is fitted on, and the length from which no more are added.
+TRAINING_ROWS, TRAINING_CHARS = 10_000, 50_000_000
 
 
 def windows(text: str | None, size: int = WINDOW_WORDS) -> list[bytes]:
@@ -46,9 +46,9 @@ def windows(text: str | None, size: int = WINDOW_WORDS) -> list[bytes]:
     return [b" %b " % b" ".join(words[at : at + size]) for at in range(0, len(words), size)]
 
 
-def typical_words(toxic: list[str], ordinary: list[str], limit: int = TOXIC_WORDS) -> list[bytes]:
-    """Words of the toxic texts whose beginnings hardly occur in the ordinary ones,
-    most frequent last."""
+def toxic_dictionary(toxic: list[str], ordinary: list[str], size: int = DICTIONARY_BYTES) -> bytes:
+    """The words of the toxic texts whose beginnings hardly occur in the ordinary ones,
+    most frequent last, as many as fit into ``size``."""
 
     def split(text: str) -> list[bytes]:
         return text.lower().encode("utf-8", "replace").split()
@@ -81,14 +81,15 @@ def typical_words(toxic: list[str], ordinary: list[str], limit: int = TOXIC_WORD
 
     marked = {beginning for beginning in here if typical(beginning)}
     found = [(n, w) for w, n in words.items() if n > 1 and len(w) < 40 and beginnings(w) & marked]
-    return [word for _, word in sorted(found)[-limit:]]
+    return (b" %b " % b" ".join(word for _, word in sorted(found)))[-size:]
 
 
 def ordinary_dictionary(texts: list[str], size: int = DICTIONARY_BYTES) -> bytes:
-    """A dictionary trained on passages of the texts, or their end where they are too short to train on."""
-    passages = [p for text in texts for p in windows(text[:3000], 2 * WINDOW_WORDS)][:60_000]
+    """A dictionary trained on passages from all over the texts, or their end where they are too short to train on."""
+    passages = [passage for text in texts for passage in windows(text, 2 * WINDOW_WORDS)]
+    step = -(-sum(map(len, passages)) // (PASSAGES_PER_BYTE * size)) or 1
     try:
-        return zstandard.train_dictionary(size, passages).as_bytes()
+        return zstandard.train_dictionary(size, passages[::step]).as_bytes()
     except zstandard.ZstdError:
         return b"".join(passages)[-size:] or b" " * 8
 
@@ -143,7 +144,7 @@ def fit_toxicity(texts: list[str], toxic: list[int]) -> ToxicityModel:
     kinds = [[t for t, kind, late in zip(texts, toxic, unseen) if kind == wanted and not late] for wanted in (1, 0)]
     model = ToxicityModel(ordinary_dictionary(kinds[1]), b" ", np.array([-3.0, 0, 0, 0, 0]))
     if kinds[0] and kinds[1]:
-        model.toxic = b" %b " % b" ".join(typical_words(*kinds))
+        model.toxic = toxic_dictionary(*kinds)
         if 0 < labels[unseen].sum() < unseen.sum():
             held_back = [text for text, late in zip(texts, unseen) if late]
             model.weights = logistic_weights(model.features(held_back), labels[unseen])
@@ -157,15 +158,21 @@ def held_out(doc_id: Column) -> Column:
 
 def training_sample(docs: DataFrame, labels: DataFrame) -> tuple[list[str], list[int]]:
     """Texts and labels of at most ``TRAINING_ROWS`` labelled documents outside the
-    held-out fold, in an order that depends on their ids only. Of documents that
-    share an id, one is taken."""
+    held-out fold, in an order that depends on their ids only, until they have
+    ``TRAINING_CHARS`` characters. Of documents that share an id, one is taken."""
     usable = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull() & ~held_out(F.col("doc_id")))
     chosen = usable.groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     chosen = chosen.orderBy(F.xxhash64("doc_id"), "doc_id").limit(TRAINING_ROWS)
-    texts = docs.select("doc_id", "text").where(F.length("text") <= TRAINING_CHARS)
+    texts = docs.select("doc_id", "text").where("text is not null")
     single = texts.join(F.broadcast(chosen), "doc_id").groupBy("doc_id", "toxic").agg(F.min("text").alias("text"))
-    rows = sorted(single.collect(), key=lambda row: (zlib.crc32(b"%d" % row["doc_id"]), row["doc_id"]))
-    return [row["text"] for row in rows], [int(row["toxic"]) for row in rows]
+    found, toxic, size = [], [], 0
+    for row in single.orderBy(F.crc32(F.col("doc_id").cast("string")), "doc_id").toLocalIterator():
+        found.append(row["text"])
+        toxic.append(int(row["toxic"]))
+        size += len(row["text"])
+        if size >= TRAINING_CHARS:
+            break
+    return found, toxic
 
 
 def score_toxicity(docs: DataFrame, labels: DataFrame) -> DataFrame:

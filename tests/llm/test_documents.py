@@ -134,6 +134,28 @@ def test_toxicity_on_held_out_rows(spark, odd):
     assert toxicity.drop_toxic(odd, known.limit(0)).count() == 9
 
 
+def test_varied_insults_are_found():
+    pick = random.Random(7)
+    # Made-up insults: far more than any text holds.
+    insults = ["".join(pick.choice("bcdfghjklmnpqrstvwxz") + pick.choice("aeiou") for _ in range(4)) for _ in range(400)]
+    texts = []
+    for i in range(6000):
+        words = prose(i, 80).split()
+        for _ in range(4 * (i % 4 == 0)):
+            words.insert(pick.randrange(len(words)), pick.choice(insults))
+        texts.append(" ".join(words))
+    model = toxicity.fit_toxicity(texts[:4800], [int(i % 4 == 0) for i in range(4800)])
+    judged = model.scores(texts[4800:]) >= 0.5
+    assert judged[::4].mean() >= 0.85 and np.delete(judged, np.s_[::4]).mean() < 0.03
+
+
+def test_toxicity_with_text_ids_and_empty_tables(spark):
+    rows = spark.createDataFrame([(f"d{i}", "scrub the deck" if i % 2 else "mop the hall") for i in range(60)], "doc_id string, text string")
+    known = rows.selectExpr("doc_id", "int(text like 's%') as toxic")
+    assert toxicity.score_toxicity(rows, known).count() == 60
+    assert toxicity.score_toxicity(rows.limit(0), known).count() == 0
+
+
 def test_toxicity_sample_has_one_text_for_each_id(spark):
     rows = docs(spark, [(1, "b"), (1, "a"), (2, "c"), (None, "d"), (3, None)] * 50)
     labels = spark.createDataFrame([(1, 0), (1, 1), (2, 0), (3, 1), (None, 1)], "doc_id bigint, toxic int")
