@@ -3,7 +3,7 @@
 Rules decide first: a rule names a host with all its subdomains and the
 beginning of a path, and the longest that fits wins. Addresses that no rule
 covers are judged by a logistic regression on hashed character n-grams of host
-and path. It is trained on a small labelled table of addresses, so a host that
+and path and on the host's name parts. It is trained on a small labelled table of addresses, so a host that
 spells a known theme in a new way is still recognised.
 
 Everything runs in Spark expressions and Spark ML; the addresses are read once
@@ -46,6 +46,7 @@ adult-cams.test/live hot-singles.test/meet xxx-videos.test/watch sexy-chat.test/
 cracked-games.test/download free-keygen.test/get warez-files.test/zip torrent-cracks.test/top fake-watches.test/shop
 replica-bags.test/buy miracle-diet.test/lose weight-loss-pills.test/offer crypto-doubler.test/invest
 free-gift-cards.test/win prize-winner.test/claim cheap-viagra.test/order cheap-followers.test/buy
+adult-dating.test/join videos.adult.test/new casino.lucky-win.test/play spam.offers.test/mail
 """.split()
 ALLOWED_ADDRESSES = """
 city-library.test/books daily-news.test/en/2024/05 news.harbour.test/world/41 blog.garden.test/spring
@@ -98,17 +99,19 @@ def character_ngrams(text: Column, sizes: tuple[int, ...] = (4, 5)) -> Column:
 
 
 def _features(host: Column, path: Column) -> Column:
-    """N-grams of host and path, told apart by a first letter. The top-level
-    domain says nothing about content, nor do digits."""
-    name = F.concat(F.lit("^"), F.regexp_replace(host, r"\.[^.]*$", ""), F.lit("$"))
+    """N-grams of host and path and the host's whole name parts, told apart by a first
+    letter. The top-level domain says nothing about content, nor do digits."""
+    bare = F.regexp_replace(host, r"\.[^.]*$", "")
+    name = F.concat(F.lit("^"), bare, F.lit("$"))
     shape = F.regexp_replace(path, "[0-9]+", "0")
     return F.concat(
+        F.transform(F.split(bare, "[-._0-9]+"), lambda part: F.concat(F.lit("w"), part)),
         F.transform(character_ngrams(name), lambda g: F.concat(F.lit("h"), g)),
         F.transform(character_ngrams(shape), lambda g: F.concat(F.lit("p"), g)),
     )
 
 
-def train_url_model(labelled: DataFrame, n_features: int = 1 << 14) -> PipelineModel:
+def train_url_model(labelled: DataFrame, n_features: int = 1 << 18) -> PipelineModel:
     """Logistic regression on ``url`` and ``blocked`` (0 or 1)."""
     host, path = host_and_path(F.col("url"))
     grams = labelled.select(_features(host, path).alias("grams"), F.col("blocked").cast("double").alias("label"))

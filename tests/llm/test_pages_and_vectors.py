@@ -86,6 +86,17 @@ def test_url_rules_and_model(spark):
     assert [tuple(r)[1:5] for r in found] == list(urls.values())
 
 
+def test_addresses_that_the_model_has_not_seen(spark):
+    # Made-up addresses on themes of the training table, and ordinary ones in invented words.
+    unwanted = "casino-royal.example/en/4 pills-direct.example/ www.free-bets.example/x/12 spam-sender.example/de/7 adult-films.example/ track-ads.example/p"
+    ordinary = "thanthi.example/en/44 www.ndoreth.example/ blog.heating.example/de/9 m.lakeside.example/fr/3 orthnti.example/es/21 library.example/books"
+    urls = [f"https://{address}" for address in (unwanted + " " + ordinary).split()]
+    pages = spark.createDataFrame(list(enumerate(urls)), "page_id int, url string")
+    found = url_filter.judge_urls(pages, url_filter.labelled_addresses(spark), rules={"none.test/": "allow"}).orderBy("page_id").collect()
+    assert [row["verdict"] for row in found] == ["block"] * 6 + ["allow"] * 6
+    assert url_filter.judge_urls(pages.limit(0), url_filter.labelled_addresses(spark)).count() == 0
+
+
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 1000)
     monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 40)
