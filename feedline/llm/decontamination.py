@@ -31,7 +31,7 @@ SLICE = 1 << 19
 #: Shared q-grams that are counted at once, which bounds memory for phrases common to many items.
 SHARED_GRAMS = 1 << 23
 #: Benchmark characters that one pass over the documents looks for.
-BENCHMARK_BLOCK = 5_000_000
+BENCHMARK_BLOCK = 1_000_000
 #: Length of the short passages and the distance between their starts.
 EXCERPT_LENGTH, EXCERPT_STEP = 50, 10
 #: Odd multipliers of the rolling and the table hash.
