@@ -96,6 +96,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "write_token_count_with_average": reports.write_token_count_with_average,
     "inverted_index": search.inverted_index,
     "file_keywords": search.file_keywords,
+    "copied_passages": search.copied_passages,
     "temperature_anomalies": climate.temperature_anomalies,
     "shared_frost": climate.shared_frost,
     "minimum_as_known": climate.minimum_as_known,

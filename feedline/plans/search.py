@@ -1,6 +1,7 @@
-"""Finding things in the prose corpus: a token index and keywords per file.
+"""Finding things in the prose corpus: a token index, keywords per file and passages
+that several files share.
 
-Both read the newest delivery of each file, each line once, and leave empty
+All read the newest delivery of each file, each line once, and leave empty
 tokens out.
 """
 
@@ -9,6 +10,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedline.functions.tokens import split_tokens
+from feedline.operators.aggregates import with_sorted_position
 from feedline.operators.deliveries import newest_delivery
 from feedline.plans.text import tokens
 from feedline.session import checkpoint_root, scratch_path
@@ -16,6 +19,8 @@ from feedline.sources.landing import read_landing
 
 #: Folders that an index is dealt over; a lookup reads one of them.
 INDEX_BUCKETS = 64
+#: Words that are searched for shared passages at once.
+BLOCK_WORDS = 4096
 
 
 def _bucket(token):
@@ -64,6 +69,51 @@ def keywords_per_file(lines: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("path", "rank", "token", "n", "score")
 
 
+def shared_passages(lines: DataFrame, min_words: int = 20) -> DataFrame:
+    """``path, first_offset, last_offset, n_words, first_path``: every longest run of words
+    in a file of which each ``min_words`` in a row also stand in another file.
+
+    ``first_path`` is the first file in byte order that holds the run's beginning, and the
+    offsets are those of the lines on which the run begins and ends. Line breaks and
+    spacing make no difference.
+
+    Words are numbered through the whole corpus and cut into overlapping blocks, so a
+    huge file is spread over many tasks. A passage is reduced to the first and last file
+    that hold it before files are compared, and no pairs of files are formed.
+    """
+    checkpoint_root(lines.sparkSession)
+    each = newest_delivery(lines).where(F.col("line").isNotNull()).select("path", "offset", F.posexplode(split_tokens("line")).alias("at", "word"))
+    placed = with_sorted_position(each.where(F.col("word") != ""), ["path", "offset", "at"])
+    # The first words of a block also end the one before it.
+    block, before = F.floor(F.col("pos") / BLOCK_WORDS), F.floor((F.col("pos") - min_words + 1) / BLOCK_WORDS)
+    dealt = placed.select("path", "offset", "pos", "word", F.explode(F.array_distinct(F.array(block, before))).alias("block"))
+    blocks = dealt.groupBy("path", "block").agg(F.sort_array(F.collect_list(F.struct("pos", "offset", "word"))).alias("words"))
+    last = F.size("words") - min_words
+    run = lambda at: F.struct(
+        F.get("words", at)["pos"].alias("start"),
+        F.get("words", at)["offset"].alias("first_offset"),
+        F.get("words", at + min_words - 1)["offset"].alias("last_offset"),
+        F.xxhash64(F.slice("texts", at + 1, min_words)).alias("hash"),
+    )
+    long_enough = blocks.where(last >= 0).select("path", "words", F.col("words.word").alias("texts"), last.alias("last"))
+    grams = long_enough.select("path", F.inline(F.transform(F.sequence(F.lit(0), F.col("last")), run))).distinct().checkpoint()
+    files = grams.groupBy("hash").agg(F.min("path").alias("first_path"), F.max("path").alias("last_path"))
+    shared = grams.join(files.where("first_path != last_path"), "hash")
+    # Within a run both the place in the corpus and the place among shared passages grow by one.
+    numbered = with_sorted_position(shared, ["start"]).withColumn("run", F.col("start") - F.col("pos"))
+    return numbered.groupBy("path", "run").agg(
+        F.min_by("first_offset", "start").alias("first_offset"),
+        F.max_by("last_offset", "start").alias("last_offset"),
+        (F.count(F.lit(1)) + min_words - 1).alias("n_words"),
+        F.min_by("first_path", "start").alias("first_path"),
+    ).drop("run")
+
+
+def copied_passages(spark: SparkSession, root: str) -> DataFrame:
+    """Passages of twenty words and more that stand in several prose files."""
+    return shared_passages(read_landing(spark, root, "raw_text"))
+
+
 def inverted_index(spark: SparkSession, root: str, folder: str | None = None) -> DataFrame:
     """``token, path, n, offsets``: write the corpus index as a table and read it."""
     folder = folder or scratch_path(spark, "inverted-index")

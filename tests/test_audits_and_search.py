@@ -1,5 +1,6 @@
 """Audits and searches on small made-up deliveries with answers worked out by hand."""
 
+import random
 from datetime import date, datetime
 
 import pytest
@@ -79,3 +80,33 @@ def test_average_is_the_last_line(spark, tmp_path):
     assert [tuple(r) for r in found] == [(1, "AverageCount\t1"), (2, "beta\t1"), (3, "zeta\t2"), (4, "AverageCount\t1")]
     with pytest.raises(Exception, match="(?i)exist"):
         reports.write_token_count_with_average(spark, str(tmp_path), str(tmp_path / "out"))
+
+
+@pytest.mark.parametrize("block", [7, 4096])
+def test_shared_passages_equal_brute_force(spark, monkeypatch, block):
+    monkeypatch.setattr(search, "BLOCK_WORDS", block)
+    pick = random.Random(6)
+    # Made-up files of few words, so that many passages occur in several of them.
+    files = {name: [pick.choice("abc") for _ in range(pick.randrange(120))] for name in "pqrst"}
+    files["t"] += files["p"][10:60]
+    rows, lines = [], {}
+    for name, words in files.items():
+        while words:
+            n = pick.randrange(1, 9)
+            lines.setdefault(name, []).extend([len(rows)] * len(words[:n]))
+            rows.append((name, " " * pick.randrange(2) + "  ".join(words[:n])))
+            words = words[n:]
+    files = {name: " ".join(line for path, line in rows if path == name).split() for name in files}
+    grams = lambda name: [tuple(files[name][i : i + 5]) for i in range(len(files[name]) - 4)]
+    expected = set()
+    for name in files:
+        holders = [sorted(other for other in files if gram in grams(other)) for gram in grams(name)]
+        start = None
+        for i, found in enumerate([*holders, []]):
+            if len(found) > 1 and start is None:
+                start = i
+            elif len(found) < 2 and start is not None:
+                expected.add((name, lines[name][start], lines[name][i + 3], i - start + 4, holders[start][0]))
+                start = None
+    found = search.shared_passages(landed(spark, *rows, ("p", "old", None), ("u", None)), 5).collect()
+    assert len(found) == len(expected) > 5 and set(map(tuple, found)) == expected
