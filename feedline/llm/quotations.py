@@ -30,7 +30,7 @@ from feedline.operators.records import compute_once
 QUOTE_SIGNS = r"^[ \t]*(?:>[ \t]*)+"
 #: The line with which mail programs introduce a quotation.
 INTRODUCTION = r"^On .{1,200} wrote:[ \t]*$"
-SENTENCE_END = r"[.!?…。！？]+(?:\s|$)"
+SENTENCE_ENDS = ".!?…。！？"
 
 
 def quote_level(line: Column) -> Column:
@@ -64,16 +64,17 @@ def own_text(lines: Column) -> Column:
 
 def passages(messages: DataFrame) -> DataFrame:
     """``conversation, message, level, hash, letters``: the different sentences and lines of each level."""
-    levels = F.array_distinct(F.transform(F.filter("lines", lambda line: line["level"] >= 0), lambda line: line["level"]))
+    levels = F.array_distinct(F.filter("lines.level", lambda level: level >= 0))
     leveled = messages.select("conversation", "message", "lines", F.explode(levels).alias("level"))
     own = F.transform(F.filter("lines", lambda line: line["level"] == F.col("level")), lambda line: line["text"])
-    texts = compute_once(leveled.select("conversation", "message", "level", own.alias("own")), all=F.array_join("own", " "))
-    pieces = F.concat("own", F.split("all", SENTENCE_END))
-    words = texts.select("conversation", "message", "level", F.explode(pieces).alias("piece")).select(
-        "conversation", "message", "level", F.regexp_replace(F.lower("piece"), r"[^\p{L}\p{N}]+", "").alias("words")
-    )
+    # Letters, digits, the ends of sentences and those of lines.
+    bare = F.regexp_replace(F.lower(F.array_join(own, "\n")), rf"[^\p{{L}}\p{{N}}{SENTENCE_ENDS}\n]+", "")
+    texts = compute_once(leveled.select("conversation", "message", "level", bare.alias("bare")), text=F.col("bare")).drop("bare")
+    lines = F.split(F.translate("text", SENTENCE_ENDS, ""), "\n")
+    sentences = F.split(F.translate("text", "\n", ""), f"[{SENTENCE_ENDS}]+")
+    words = texts.select("conversation", "message", "level", F.explode(F.array_distinct(F.concat(lines, sentences))).alias("words"))
     filled = words.where("words != ''")
-    return filled.select("conversation", "message", "level", F.xxhash64("words").alias("hash"), F.length("words").alias("letters")).distinct()
+    return filled.select("conversation", "message", "level", F.xxhash64("words").alias("hash"), F.length("words").alias("letters"))
 
 
 def reply_links(messages: DataFrame) -> DataFrame:
