@@ -10,9 +10,10 @@ their exact inner products.
 Vectors of unequal length are first completed to one length by an extra
 component, so that the smallest angle belongs to the largest inner product.
 
-The vectors are dealt over shards of a fixed size with a forest each, and the
-queries over blocks; every block searches every shard, and the best of all
-shards are merged. A crowd of equal vectors is spread over the shards.
+The vectors are dealt over shards of a fixed size with a forest each, which all
+queries search; the best of all shards are merged. Queries come in blocks that fit a
+worker's memory, so a forest is built again only for each further block. A crowd of
+equal vectors is spread over the shards.
 """
 
 from __future__ import annotations
@@ -24,14 +25,16 @@ from pyspark.sql import functions as F
 
 from feedline.llm.tables import keep, table
 
-SHARD_ROWS, BLOCK_QUERIES = 8192, 4096
-TREES, BITS = 16, 32
-#: Candidates that the runs of all trees hold together, repeats included, as a
-#: share of the shard. Vectors without any structure need this much for nine in
-#: ten of the nearest; clustered ones get by with far less.
-CANDIDATE_SHARE = 1.4
-#: Shards up to this size are candidates as a whole.
-SMALL_SHARD = 256
+#: Vectors in a shard, and vector components that the queries of a block have together.
+SHARD_ROWS, BLOCK_COMPONENTS = 8192, 1 << 22
+TREES, BITS = 64, 32
+#: The runs of all trees hold this many candidates, repeats included, times a power of
+#: the shard's rows. The nearest share longer prefixes in larger shards, so with this
+#: power the recall is the same in all of them: 0.95 for vectors without any structure,
+#: of which half are ranked in a shard of 8,192. Clustered ones get by with fewer.
+CANDIDATES, GROWTH = 5.0, 0.8
+#: Queries that descend the trees at once.
+DESCENT = 512
 
 
 class PrefixForest:
@@ -53,6 +56,10 @@ class PrefixForest:
     def candidates(self, queries: np.ndarray, wanted: int):
         """For each query the rows that share its prefixes, at least ``wanted``
         over all trees if there are as many."""
+        for start in range(0, len(queries), DESCENT):
+            yield from self._descend(queries[start : start + DESCENT], wanted)
+
+    def _descend(self, queries: np.ndarray, wanted: int):
         hashes = self.hash(np.column_stack((queries, np.zeros(len(queries)))))
         runs = np.empty((self.bits + 1, 2, *hashes.shape), np.int64)
         for shared in range(self.bits + 1):
@@ -87,7 +94,7 @@ def usable(vector: Column) -> Column:
     return F.coalesce(vector.isNotNull() & finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, candidate_share: float = CANDIDATE_SHARE) -> DataFrame:
+def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, candidates: float = CANDIDATES) -> DataFrame:
     """``query_id, rank, vec_id, score``: the ``k`` vectors found nearest to each query.
 
     Both tables have ``id`` and ``vector``. A vector with the query's own id is
@@ -101,7 +108,7 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, candidate_share
     usual = lengths.orderBy(F.desc("count"), "length").first()
     length, n_rows = (usual["length"], usual["count"]) if usual else (0, 0)
     rows, asked = (keep(t.where(F.size("vector") == length)) for t in parts)
-    shards, blocks = 1 + n_rows // SHARD_ROWS, 1 + asked.count() // BLOCK_QUERIES
+    shards, blocks = 1 + n_rows // SHARD_ROWS, 1 + asked.count() * length // BLOCK_COMPONENTS
     every = lambda n: F.explode(F.sequence(F.lit(0), F.lit(n - 1)))
     dealt = lambda n: F.pmod(F.xxhash64("id"), F.lit(n)).cast("int")
     index = rows.select("*", dealt(shards).alias("shard"), every(blocks).alias("block"))
@@ -115,7 +122,8 @@ def nearest(vectors: DataFrame, queries: DataFrame, k: int = 20, candidate_share
             ids, first = np.unique(stored["id"].to_numpy(), return_index=True)
             matrix, points = _matrix(stored["vector"])[first], _matrix(wanted["vector"])
             forest = PrefixForest(matrix)
-            least = max(int(candidate_share * len(ids)), TREES * min(len(ids), SMALL_SHARD))
+            # With k rows for each tree, at least one tree holds k different ones, or all there are.
+            least = max(int(candidates * len(ids) ** GROWTH), TREES * min(len(ids), k + 1))
             for own, point, rows in zip(wanted["id"].to_numpy(), points, forest.candidates(points, least)):
                 rows = rows[ids[rows] != own]
                 scores = np.einsum("ij,j->i", matrix[rows], point)

@@ -99,7 +99,7 @@ def test_addresses_that_the_model_has_not_seen(spark):
 
 def test_neighbours_against_brute_force(spark, monkeypatch):
     monkeypatch.setattr(neighbours, "SHARD_ROWS", 1000)
-    monkeypatch.setattr(neighbours, "BLOCK_QUERIES", 40)
+    monkeypatch.setattr(neighbours, "BLOCK_COMPONENTS", 16 * 40)
     pick = np.random.default_rng(4)
     vectors = pick.normal(size=(3000, 16)) * pick.uniform(0.5, 2, size=(3000, 1))
     vectors[100:400] = vectors[100]
@@ -122,6 +122,18 @@ def test_neighbours_against_brute_force(spark, monkeypatch):
     assert neighbours.nearest(table.limit(0), table.limit(0)).count() == 0
 
 
+def test_recall_of_full_shards_without_ranking_them_whole():
+    pick = np.random.default_rng(5)
+    vectors = pick.normal(size=(neighbours.SHARD_ROWS, 64))
+    queries = pick.normal(size=(100, 64))
+    wanted = int(neighbours.CANDIDATES * len(vectors) ** neighbours.GROWTH)
+    hits = ranked = 0
+    for query, rows in zip(queries, neighbours.PrefixForest(vectors).candidates(queries, wanted)):
+        hits += np.isin(np.argsort(-(vectors @ query))[:20], rows).sum()
+        ranked += len(rows)
+    assert hits > 0.9 * 20 * 100 and ranked < 0.6 * 100 * len(vectors)
+
+
 def test_chats_follow_quotations(spark):
     # Made-up messages; 4 answers 1 although 3 came between them.
     rows = [
