@@ -101,6 +101,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
     "shared_frost": climate.shared_frost,
     "minimum_as_known": climate.minimum_as_known,
     "temperature_trends": climate.temperature_trends,
+    "temperature_forecast": climate.temperature_forecast,
     "trending_review_words": reviews.trending_review_words,
     "genre_rules": models.genre_rules,
     "listing_matches": listings.listing_matches,

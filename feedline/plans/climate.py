@@ -21,6 +21,8 @@ from feedline.sources.landing import read_landing
 NOT_MEASURED = 9999
 #: Stands before every arrival, where rows without an arrival time belong.
 BEFORE_ALL = "0001-01-01 00:00:00"
+#: Days before and after a date, in any year, that tell what is usual on it.
+SEASON_DAYS = 12
 
 
 def dated_readings(lines: DataFrame) -> DataFrame:
@@ -151,6 +153,28 @@ def station_trends(lines: DataFrame) -> DataFrame:
     )
 
 
+def forecasts(readings: DataFrame, n_days: int = 14) -> DataFrame:
+    """``station, date, forecast`` for the ``n_days`` after the latest of ``readings``
+    (``station, day, temperature``).
+
+    The forecast is the median of what the station measured at this time of the year,
+    ``SEASON_DAYS`` days more or less, in all years, or at any time if it never measured
+    then. Medians shrug off faulty readings and are read off counts, so a hot station
+    costs no more than others.
+    """
+    checkpoint_root(readings.sparkSession)
+    counts = count_by_key(readings, "station", "day", "temperature").checkpoint()
+    last_day = F.lit(counts.agg(F.max("day")).first()[0]).cast("date")
+    dates = F.transform(F.sequence(F.lit(1), F.lit(n_days)), lambda n: F.date_add(last_day, n))
+    apart = lambda date: F.abs(F.pmod(F.dayofyear("day") - F.dayofyear(date) + 182, F.lit(365)) - 182)
+    near = counts.select("station", "temperature", "n", F.explode(F.filter(dates, lambda date: apart(date) <= SEASON_DAYS)).alias("date"))
+    total = lambda rows, *keys: rows.groupBy(*keys, "temperature").agg(F.sum("n").alias("n"))
+    seasonal = medians(total(near, "station", "date"), ["station", "date"], "temperature", "seasonal")
+    overall = medians(total(counts, "station"), ["station"], "temperature", "overall")
+    wanted = overall.select("station", "overall", F.explode(dates).alias("date"))
+    return wanted.join(seasonal, ["station", "date"], "left").select("station", "date", F.coalesce("seasonal", "overall").alias("forecast"))
+
+
 # Jobs over the landing table -------------------------------------------------
 
 
@@ -172,3 +196,9 @@ def minimum_as_known(spark: SparkSession, root: str) -> DataFrame:
 def temperature_trends(spark: SparkSession, root: str) -> DataFrame:
     """How many degrees a year each weather station is warming, the seasons taken out."""
     return station_trends(read_landing(spark, root, "raw_temperatures"))
+
+
+def temperature_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Each weather station's expected temperature on the fourteen days after the latest reading."""
+    readings = dated_readings(read_landing(spark, root, "raw_temperatures"))
+    return forecasts(readings.where(F.col("temperature") != NOT_MEASURED))
