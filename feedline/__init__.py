@@ -12,7 +12,7 @@ Layout:
 * ``operators`` - DataFrame -> DataFrame building blocks (filters,
   aggregates, delivery de-duplication, sketches, graph labelling).
 * ``sources`` - readers and writers (landing tables, text folders,
-  key/value text reports, change-log tables).
+  key/value text reports, tables that grow by batches).
 * ``plans`` - the reports and jobs, one module per feed.
 * ``streaming`` - Structured Streaming versions of the jobs.
 """
