@@ -31,7 +31,7 @@ TREES, BITS = 64, 32
 #: The runs of all trees hold this many candidates, repeats included, times a power of
 #: the shard's rows. The nearest share longer prefixes in larger shards, so with this
 #: power the recall is the same in all of them: 0.95 for vectors without any structure,
-#: of which half are ranked in a shard of 8,192. Clustered ones get by with fewer.
+#: of which about half are ranked in a shard of 8,192. Clustered ones get by with fewer.
 CANDIDATES, GROWTH = 5.0, 0.8
 #: Queries that descend the trees at once.
 DESCENT = 512
