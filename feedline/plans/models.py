@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from feedline.functions import fields as fx
+from feedline.operators.joins import join_small
 from feedline.plans import movies, temperatures
 from feedline.session import checkpoint_root
 from feedline.sources.landing import read_landing
@@ -90,17 +91,34 @@ def _best(scores: DataFrame, key: str, k: int) -> DataFrame:
     return scores.withColumn("place", F.row_number().over(order)).where(F.col("place") <= k)
 
 
-def suggest_genres(lines: DataFrame, suggestions: int = 3) -> DataFrame:
+def _rarer_tags(titles: DataFrame, by_word: DataFrame, by_tag: DataFrame, by_length: DataFrame) -> DataFrame:
+    """``title, tag, score`` of the tags seen with a word of a title and of the best for its length."""
+    with_words = (
+        titles.select("title", "length", F.explode("words").alias("word"))
+        .join(by_word, "word")
+        .groupBy("title", "length", "tag")
+        .agg(F.sum(F.log(F.col("n") + 1)).alias("gain"))
+        .join(by_tag, "tag")
+        .select("title", "tag", F.expr("prior - length * weight + gain").alias("score"))
+    )
+    scores = with_words.unionByName(titles.join(by_length, "length").select("title", "tag", "score"))
+    return scores.groupBy("title", "tag").agg(F.max("score").alias("score"))
+
+
+def suggest_genres(lines: DataFrame, suggestions: int = 3, common_tags: int = 64) -> DataFrame:
     """``title, tags, suggested, hit`` for held-out records and those without genres.
 
     Multinomial naive Bayes over all tags, kept as sparse counts of word and tag.
     A tag's score for a title is a part that depends on the title's length only,
-    and one for each word that the tag has been seen with. The best tags of a
-    title are thus among those seen with one of its words and the best few for its
-    length. ``hit`` tells whether a suggested tag is right; it is NULL for records
+    and one for each word that the tag has been seen with. The ``common_tags`` most
+    frequent tags are scored for every title. The many others are scored only for
+    titles where one could be among the best: where the best of them for the length,
+    with the most that any of them gains from each word, would reach the last place.
+    ``hit`` tells whether a suggested tag is right; it is NULL for records
     without genres. Without any known genres there are no rows.
     """
-    checkpoint_root(lines.sparkSession)
+    spark = lines.sparkSession
+    checkpoint_root(spark)
     data = titled_records(lines).checkpoint(eager=True)
     seen = data.where("known and not held_out").select("words", F.explode("tags").alias("tag"))
     by_word = seen.select("tag", F.explode("words").alias("word")).groupBy("word", "tag").agg(F.count(F.lit(1)).alias("n"))
@@ -108,25 +126,50 @@ def suggest_genres(lines: DataFrame, suggestions: int = 3) -> DataFrame:
     n_words = by_word.select("word").distinct().count()
     by_tag = seen.groupBy("tag").agg(
         F.log(F.count(F.lit(1))).alias("prior"), F.log(F.sum(F.size("words")) + n_words + 1).alias("weight")
-    )
+    ).checkpoint(eager=True)
+    common = by_tag.orderBy(F.desc("prior"), "tag").limit(common_tags).collect()
+    if not common:
+        return spark.createDataFrame([], "title STRING, tags STRING, suggested STRING, hit BOOLEAN")
+    names = [row["tag"] for row in common]
     asked = data.where("held_out or not known")
     titles = asked.select("title", "words", F.size("words").alias("length")).distinct()
 
+    rarer = by_tag.where(~F.col("tag").isin(names))
     longest = titles.agg(F.max("length")).first()[0] or 0
-    any_length = by_tag.select("*", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("length"))
-    by_length = _best(any_length.withColumn("score", F.expr("prior - length * weight")), "length", suggestions)
-    with_words = (
-        titles.select("title", "length", F.explode("words").alias("word"))
-        .join(by_word, "word")
-        .groupBy("title", "length", "tag")
-        .agg(F.sum(F.log(F.col("n") + 1)).alias("gain"))
-        .join(by_tag, "tag")
-        .select("title", "tag", F.expr("prior - length * weight + gain").alias("score"))
+    any_length = rarer.select("*", F.explode(F.sequence(F.lit(0), F.lit(longest))).alias("length"))
+    by_length = _best(any_length.withColumn("score", F.expr("prior - length * weight")), "length", suggestions).checkpoint()
+
+    gain = F.log(F.col("n") + 1)
+    gains = by_word.groupBy("word").agg(
+        *[F.sum(F.when(F.col("tag") == name, gain)).alias(f"gain{i}") for i, name in enumerate(names)],
+        F.max(F.when(~F.col("tag").isin(names), gain)).alias("rarer_gain"),
     )
-    scores = with_words.unionByName(titles.join(by_length, "length").select("title", "tag", "score"))
-    best = _best(scores.groupBy("title", "tag").agg(F.max("score").alias("score")), "title", suggestions)
-    suggested = best.groupBy("title").agg(F.array_sort(F.collect_list(F.struct("place", "tag"))).alias("best"))
-    return asked.join(suggested.select("title", F.col("best.tag").alias("suggested")), "title").select(
+    words = titles.select("title", "words", "length", F.explode_outer("words").alias("word"))
+    total = lambda name: F.coalesce(F.sum(name), F.lit(0.0)).alias(name)
+    totals = join_small(words, gains, "word", "left").groupBy("title", "words", "length").agg(
+        *[total(f"gain{i}") for i in range(len(names))], total("rarer_gain")
+    )
+    # Negated, so that the best come first and equal ones in the order of their tags.
+    scores = F.array(*[
+        F.struct((F.col("length") * row["weight"] - row["prior"] - F.col(f"gain{i}")).alias("loss"), F.lit(row["tag"]).alias("tag"))
+        for i, row in enumerate(common)
+    ])
+    best = totals.select("title", "words", "length", "rarer_gain", F.slice(F.sort_array(scores), 1, suggestions).alias("best"))
+    reach = by_length.where("place = 1").select("length", F.col("score").alias("reach"))
+    best = best.join(F.broadcast(reach), "length", "left").checkpoint()
+
+    last = -F.get("best", F.lit(suggestions - 1))["loss"]
+    # Sums in another order can differ in their last digits.
+    open_places = F.col("reach").isNotNull() & F.coalesce(F.col("reach") + F.col("rarer_gain") >= last - 1e-6, F.lit(True))
+    contested = best.where(open_places)
+    candidates = contested.select("title", F.inline("best")).select("title", "tag", (-F.col("loss")).alias("score"))
+    others = _rarer_tags(contested, by_word.where(~F.col("tag").isin(names)), rarer, by_length)
+    places = _best(candidates.unionByName(others), "title", suggestions)
+    settled = places.groupBy("title").agg(F.array_sort(F.collect_list(F.struct("place", "tag"))).alias("best"))
+    suggested = best.where(~open_places).select("title", F.col("best.tag").alias("suggested")).unionByName(
+        settled.select("title", F.col("best.tag").alias("suggested"))
+    )
+    return asked.join(suggested, "title").select(
         "title",
         F.array_join("tags", "|").alias("tags"),
         F.array_join("suggested", "|").alias("suggested"),

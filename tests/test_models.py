@@ -38,6 +38,30 @@ def test_rare_tags_and_unknown_genres_get_suggestions(spark):
     assert models.suggest_genres(landing_rows(spark, ["A,1,,1990", "B,2,,1991"])).count() == 0
 
 
+def test_tags_of_single_films_are_not_paired_with_every_title(spark, monkeypatch):
+    # Made-up catalogue: one word stands in all titles, and each film has a tag of its own.
+    lines = landing_rows(spark, [f"The word{i},{i},Comedy|Drama|War|Tag{i},1990" for i in range(600)])
+    paired, score = [], models._rarer_tags
+    monkeypatch.setattr(models, "_rarer_tags", lambda titles, *rest: paired.append(titles.count()) or score(titles, *rest))
+    found = models.suggest_genres(lines, common_tags=3).collect()
+    assert len(found) > 80 and all(row["suggested"] == "Comedy|Drama|War" for row in found)
+    assert paired == [0]
+
+
+def test_suggestions_do_not_depend_on_which_tags_count_as_common(spark):
+    # Made-up titles of few words, with tags from very common to unique ones.
+    rng = random.Random(5)
+    words = lambda: " ".join(f"w{int(rng.paretovariate(0.6)) % 90}" for _ in range(rng.randrange(1, 9)))
+    tags = lambda: "|".join(f"t{int(rng.paretovariate(0.5)) % 400}" for _ in range(rng.randrange(4)))
+    lines = landing_rows(spark, [f"{words()},{i},{tags()},1990" for i in range(1500)] + [",1,,1990", "...,2,,1990"]).cache()
+    # Tags of equal scores may change places where sums differ in their last digits.
+    suggested = lambda n: {row["title"]: row["suggested"] for row in models.suggest_genres(lines, common_tags=n).collect()}
+    every, few, one = suggested(400), suggested(5), suggested(1)
+    assert len(every) > 300 and every.keys() == few.keys() == one.keys()
+    for found in (few, one):
+        assert sum(found[title] != tags for title, tags in every.items()) <= len(every) // 100
+
+
 def test_station_clusters_separate_distinct_climates(spark):
     lines = ["date,station,temp"]
     # Made-up readings for the test: two mild coastal stations, two continental ones.
