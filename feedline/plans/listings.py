@@ -43,35 +43,60 @@ def typed_listings(lines: DataFrame) -> DataFrame:
     )
 
 
-def title_parts(length: Column) -> Column:
+def title_parts(length: Column, edits: Column) -> Column:
     """``part, start, size`` of the parts into which a film's title of that length is cut:
-    one more than the edits that any fitting title allows."""
-    parts = F.floor(F.floor(length * 5 / 4) / 5) + 1
-    cut = lambda part: F.floor(part * length / parts)
+    one more than ``edits``."""
+    cut = lambda part: F.floor(part * length / (edits + 1))
     return F.transform(
-        F.sequence(F.lit(0), (parts - 1).cast("int")),
+        F.sequence(F.lit(0), edits),
         lambda part: F.struct(part.alias("part"), cut(part).cast("int").alias("start"), (cut(part + 1) - cut(part)).cast("int").alias("size")),
     )
 
 
+def _fifth(length: Column) -> Column:
+    return F.floor(length / 5).cast("int")
+
+
+def _known_by(start: Column) -> Column:
+    """A number for a part's text and place, which keeps the joined rows short."""
+    return F.xxhash64("length", "edits", "cut.part", F.substr("key", start + 1, F.col("cut.size"))).alias("known_by")
+
+
+def film_parts(films: DataFrame) -> DataFrame:
+    """``year, key, known_by``: each film's title, cut for every number of edits that a fitting title can have."""
+    length = F.length("key")
+    edits = F.explode(F.sequence(_fifth(length), _fifth(F.floor(length * 5 / 4)))).alias("edits")
+    cut = films.select("year", "key", length.alias("length"), edits)
+    cut = cut.select("*", F.explode(title_parts(F.col("length"), F.col("edits"))).alias("cut"))
+    return cut.select("year", "key", _known_by(F.col("cut.start")))
+
+
+def sought_parts(wanted: DataFrame) -> DataFrame:
+    """``year, key, known_by``: the parts of fitting films that can stand in each wanted title.
+
+    Take the first part up to which there are fewer edits than parts. It is whole, has as
+    many edits before it as parts, and the rest after it. So it can have moved no further
+    than its number from the start, and than the edits left from the end.
+    """
+    length = F.length("key")
+    least, most = F.ceil(length * 4 / 5).cast("int"), F.floor(length * 5 / 4).cast("int")
+    lengths = wanted.select("year", "key", F.explode(F.sequence(least, most)).alias("length"))
+    lengths = lengths.withColumn("edits", _fifth(F.greatest(length, F.col("length"))))
+    cut = lengths.select("*", F.explode(title_parts(F.col("length"), F.col("edits"))).alias("cut"))
+    start, before, after = F.col("cut.start"), F.col("cut.part"), F.col("edits") - F.col("cut.part")
+    longer = length - F.col("length")
+    first = F.greatest(start - before, start + longer - after, F.lit(0))
+    last = F.least(start + before, start + longer + after, length - F.col("cut.size"))
+    placed = cut.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("start"))
+    return placed.select("year", "key", _known_by(F.col("start")))
+
+
 def close_titles(wanted: DataFrame, films: DataFrame) -> DataFrame:
     """``year, key, film_key, distance`` for titles of equal ``year`` that differ by at most a
     fifth of the longer one. Both tables have distinct rows of ``year`` and ``key``, the plain title."""
-    text = lambda key, start: F.substr(key, start + 1, F.col("cut.size")).alias("text")
-    length = F.length("key")
-    stored = films.select("year", F.col("key").alias("film_key"), length.alias("length"), F.explode(title_parts(length)).alias("cut"))
-    stored = stored.select("year", "film_key", "length", "cut.part", text(F.col("film_key"), F.col("cut.start")))
-    # The same cuts for every length that a fitting film can have, at every place they can have moved to.
-    least, most = F.ceil(length * 4 / 5), F.floor(length * 5 / 4)
-    lengths = wanted.select("year", "key", F.explode(F.sequence(least.cast("int"), most.cast("int"))).alias("length"))
-    sought = lengths.select("year", "key", "length", F.explode(title_parts(F.col("length"))).alias("cut"))
-    moves = F.floor(F.greatest(length, F.col("length")) / 5).cast("int")
-    first, last = F.greatest(F.col("cut.start") - moves, F.lit(0)), F.least(F.col("cut.start") + moves, length - F.col("cut.size"))
-    placed = sought.where(first <= last).select("*", F.explode(F.sequence(first, last)).alias("start"))
-    places = placed.select("year", "key", "length", "cut.part", text(F.col("key"), F.col("start"))).distinct()
-    pairs = places.join(stored, ["year", "length", "part", "text"]).select("year", "key", "film_key").distinct()
-    limit = F.floor(F.greatest(length, F.length("film_key")) / 5)
-    return pairs.withColumn("distance", F.levenshtein("key", "film_key")).where(F.col("distance") <= limit)
+    pairs = sought_parts(wanted).join(film_parts(films).withColumnRenamed("key", "film_key"), ["year", "known_by"])
+    measured = pairs.select("year", "key", "film_key", F.levenshtein("key", "film_key").alias("distance"))
+    return measured.where(F.col("distance") <= _fifth(F.greatest(F.length("key"), F.length("film_key")))).distinct()
 
 
 def matched_listings(listings: DataFrame, catalogue: DataFrame) -> DataFrame:

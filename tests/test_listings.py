@@ -70,3 +70,10 @@ def test_edited_titles(spark, seed):
     films = landed([f"{title},{i},War,{year()}" for i, title in enumerate(titles)])
     typed = landed([f"{edited(pick.choice(titles))}, {i} ,War,{year()}" for i in range(200)] + ["no id,x", None])
     assert len(check(spark, typed, films)) == 200
+
+
+def test_titles_are_sought_by_few_parts(spark):
+    # Each of these rows is shuffled, so their number decides how much disk a large catalogue needs.
+    title = spark.createDataFrame([(1990, "abcdefghijklmnopqrst")], "year INT, key STRING")
+    assert listings.sought_parts(title).count() < 150
+    assert listings.film_parts(title).count() < 20
