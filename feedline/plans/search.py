inverted_index: group and store the index by a single sort

Symptom: Building the index spilled to disk. On 107 MB of prose with 900 MB executor heaps, 906 MB were spilled.
Evidence: Collecting aggregates sort their rows once they hold more than 128 groups, with each key kept twice. This happened before the shuffle and twice after it, as the range partitioner ran the whole grouping again to draw its boundaries.
Fix: Words are dealt by the index's own order (bucket, token, path) before they are grouped, and the aggregate reads them from sorted rows. One sort serves the grouping and the files, and the boundaries are drawn from plain words.
Effect: at 1 GB of input CPU 1386 -> 824 s, shuffle 2.96 -> 1.87 GB, spill 1.05 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 52 -> 21 s, peak JVM execution memory of a task 369 -> 604 MB; at 6 GB of input CPU 6050 -> 4362 s, shuffle 18.33 -> 11.29 GB, spill 5.13 -> 0.08 GB, read 4.58 -> 3.91 GB, longest task 75 -> 20 s, peak JVM execution memory of a task 369 -> 705 MB; with hot keys, at 1 GB of input CPU 1204 -> 973 s, shuffle 2.96 -> 1.86 GB, spill 1.05 -> 0.00 GB, read 0.50 -> 0.50 GB, longest task 41 -> 26 s, peak JVM execution memory of a task 369 -> 604 MB.

@@ -14,7 +14,7 @@ from feedline.functions.tokens import split_tokens
 from feedline.operators.aggregates import with_sorted_position
 from feedline.operators.deliveries import newest_delivery
 from feedline.plans.text import tokens
-from feedline.session import checkpoint_root, scratch_path
+from feedline.session import checkpoint_root, scratch_path, sorted_aggregates
 from feedline.sources.landing import read_landing
 
 #: Folders that an index is dealt over; a lookup reads one of them.
@@ -32,13 +32,23 @@ def file_tokens(lines: DataFrame) -> DataFrame:
     return tokens(newest_delivery(lines), keep=("path", "offset")).where(F.col("token") != "")
 
 
-def write_index(lines: DataFrame, folder: str) -> None:
-    """Write ``token, path, n, offsets`` so that one token's rows lie together."""
-    index = file_tokens(lines).groupBy("token", "path").agg(
+def index_rows(lines: DataFrame) -> DataFrame:
+    """``bucket, token, path, n, offsets``, dealt and sorted as an index is stored.
+
+    Occurrences are dealt by the index's own order before they are grouped. With
+    ``sorted_aggregates`` one sort then serves both the grouping and the files.
+    """
+    dealt = file_tokens(lines).withColumn("bucket", _bucket(F.col("token"))).repartitionByRange("bucket", "token", "path")
+    index = dealt.groupBy("bucket", "token", "path").agg(
         F.count(F.lit(1)).alias("n"), F.sort_array(F.collect_set("offset")).alias("offsets")
     )
-    dealt = index.withColumn("bucket", _bucket(F.col("token"))).repartitionByRange("bucket", "token")
-    dealt.sortWithinPartitions("bucket", "token").write.partitionBy("bucket").parquet(folder)
+    return index.sortWithinPartitions("bucket", "token")
+
+
+def write_index(lines: DataFrame, folder: str) -> None:
+    """Write ``token, path, n, offsets`` so that one token's rows lie together."""
+    with sorted_aggregates(lines.sparkSession):
+        index_rows(lines).write.partitionBy("bucket").parquet(folder)
 
 
 def read_index(spark: SparkSession, folder: str) -> DataFrame:

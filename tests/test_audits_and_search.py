@@ -1,12 +1,14 @@
 """Audits and searches on small made-up deliveries with answers worked out by hand."""
 
 import random
+import re
 from datetime import date, datetime
 
 import pytest
 from pyspark.sql import functions as F
 
 from feedline.plans import audits, movies, reports, search
+from feedline.session import sorted_aggregates
 
 SCHEMA = "path STRING, offset BIGINT, line STRING, arrived_at TIMESTAMP_NTZ"
 T1, T2 = datetime(2020, 1, 1), datetime(2020, 2, 1)
@@ -74,6 +76,28 @@ def test_index_and_keywords_use_the_newest_delivery(spark, tmp_path):
     ]
 
 
+def test_index_is_grouped_and_stored_by_one_sort(spark):
+    # Every further sort or shuffle of single words is one more that can spill.
+    rows = landed(spark, ("a", "x y x"), ("a", None), ("b", "x"))
+    with sorted_aggregates(spark):
+        index = search.index_rows(rows.unionByName(rows))
+        plan = index._jdf.queryExecution().executedPlan().toString()
+        found = sorted(map(tuple, index.drop("bucket").collect()))
+    assert "ObjectHashAggregate" not in plan
+    assert len(re.findall(r"\bSort \[", plan)) == 1
+    assert len(re.findall(r"\bExchange (?:hash|range)partitioning", plan)) == 2
+    assert found == [("x", "a", 2, [0]), ("x", "b", 1, [2]), ("y", "a", 1, [0])]
+
+
+def test_sorted_aggregates_end_with_their_block(spark):
+    key = "spark.sql.execution.useObjectHashAggregateExec"
+    before = spark.conf.get(key)
+    with pytest.raises(ValueError), sorted_aggregates(spark):
+        assert spark.conf.get(key) == "false"
+        raise ValueError
+    assert spark.conf.get(key) == before
+
+
 def test_average_is_the_last_line(spark, tmp_path):
     landed(spark, ("a", "zeta AverageCount zeta"), ("a", "beta ")).write.parquet(str(tmp_path / "raw_text.parquet"))
     found = reports.write_token_count_with_average(spark, str(tmp_path), str(tmp_path / "out")).orderBy("pos").collect()
