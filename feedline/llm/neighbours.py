embedding_neighbours: descend the trees only as far as runs are used

Symptom: The search for nearest vectors took 1179 CPU seconds for each GB of embeddings, 966 of them in Python.
Evidence: In a profile over one shard, finding the candidates took as long as ranking them. Each query was looked up at all 33 depths of each of the 64 trees, though runs are large enough only near the top. The choice between two depths was made tree by tree in Python.
Fix: The descent stops at the first depth at which no query's runs hold enough candidates. The depth of each tree then follows from running sums over all queries at once. The candidates are the same.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 272 -> 201 s, shuffle 0.07 -> 0.07 GB, spill 0.00 -> 0.00 GB, read 0.08 -> 0.08 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 102 -> 102 MB; at 6 GB of input CPU 5430 -> 3037 s, shuffle 2.94 -> 2.94 GB, spill 0.00 -> 0.00 GB, read 0.77 -> 0.77 GB, longest task 268 -> 154 s, peak JVM execution memory of a task 570 -> 570 MB; with hot keys, at 0.6 GB of input CPU 226 -> 144 s, shuffle 0.05 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 9 -> 5 s, peak JVM execution memory of a task 101 -> 101 MB.

@@ -62,23 +62,28 @@ class PrefixForest:
     def _descend(self, queries: np.ndarray, wanted: int):
         hashes = self.hash(np.column_stack((queries, np.zeros(len(queries)))))
         runs = np.empty((self.bits + 1, 2, *hashes.shape), np.int64)
+        sizes = np.zeros((self.bits + 1, *hashes.shape), np.int64)
         for shared in range(self.bits + 1):
             low = hashes >> (self.bits - shared) << (self.bits - shared)
             high = low + (1 << (self.bits - shared))
             for tree, ordered in enumerate(self.sorted):
                 runs[shared, 0, tree] = np.searchsorted(ordered, low[tree])
                 runs[shared, 1, tree] = np.searchsorted(ordered, high[tree])
-        sizes = runs[:, 1] - runs[:, 0]
-        enough = sizes.sum(axis=1) >= wanted
-        depth = np.where(enough.any(axis=0), self.bits - np.argmax(enough[::-1], axis=0), 0)
-        for query, shared in enumerate(depth):
-            deeper = min(shared + 1, self.bits)
-            held = sizes[deeper, :, query].sum()
+            sizes[shared] = runs[shared, 1] - runs[shared, 0]
+            # Runs only shrink further down. Below the first bit at which none hold enough, none are used.
+            if shared and (sizes[shared].sum(axis=0) < wanted).all():
+                break
+        enough = sizes[: shared + 1].sum(axis=1) >= wanted
+        depth = np.maximum(enough.sum(axis=0) - 1, 0)
+        deeper, query = np.minimum(depth + 1, self.bits), np.arange(len(queries))
+        # From the deeper runs, one tree after another goes up by a bit until all together hold enough.
+        least = sizes[deeper, :, query]
+        more = sizes[depth, :, query] - least
+        held = least.sum(axis=1, keepdims=True) + more.cumsum(axis=1) - more
+        ends = np.where((held < wanted)[:, None], runs[depth, :, :, query], runs[deeper, :, :, query])
+        for lows, highs in ends.tolist():
             chosen = np.zeros(len(self.vectors), bool)
-            for tree, order in enumerate(self.order):
-                level = shared if held < wanted else deeper
-                held += sizes[level, tree, query] - sizes[deeper, tree, query]
-                low, high = runs[level, :, tree, query]
+            for order, low, high in zip(self.order, lows, highs):
                 chosen[order[low:high]] = True
             yield np.flatnonzero(chosen)
 

@@ -1,6 +1,7 @@
 """Operators on pages, addresses, vectors and messages, on small made-up rows."""
 
 import numpy as np
+import pytest
 
 from feedline.llm import neighbours, page_text, quotations, url_filter
 
@@ -134,6 +135,37 @@ def test_recall_of_full_shards_without_ranking_them_whole():
     assert hits > 0.9 * 20 * 100 and ranked < 0.6 * 100 * len(vectors)
 
 
+@pytest.mark.parametrize("wanted", [0, 40, 700, 10**6])
+@pytest.mark.parametrize("bits", [3, 32])
+def test_trees_go_up_one_after_another_until_they_hold_enough(wanted, bits):
+    pick = np.random.default_rng(6)
+    vectors = pick.normal(size=(200, 4))
+    vectors[:60] = vectors[0]
+    queries = np.concatenate([vectors[50:70], pick.normal(size=(20, 4))])
+    forest = neighbours.PrefixForest(vectors, trees=8, bits=bits)
+    stored, asked = (forest.hash(np.column_stack((v, extra))) for v, extra in [
+        (vectors, np.sqrt((vectors**2).sum(axis=1).max() - (vectors**2).sum(axis=1))), (queries, np.zeros(len(queries))),
+    ])
+    for query, found in enumerate(forest.candidates(queries, wanted)):
+        levels = [(stored >> (bits - n)) == (asked[:, query, None] >> (bits - n)) for n in range(bits + 1)]
+        shared = max([n for n, runs in enumerate(levels) if runs.sum() >= wanted], default=0)
+        runs = levels[min(shared + 1, bits)].copy()
+        for tree in range(8):
+            if runs.sum() < wanted:
+                runs[tree] = levels[shared][tree]
+        assert found.tolist() == np.flatnonzero(runs.any(axis=0)).tolist()
+
+
+def test_descent_ends_where_runs_are_too_small(monkeypatch):
+    pick = np.random.default_rng(7)
+    forest = neighbours.PrefixForest(pick.normal(size=(1000, 8)), trees=4)
+    searches, search = [], np.searchsorted
+    monkeypatch.setattr(np, "searchsorted", lambda *args: searches.append(args) or search(*args))
+    assert len(list(forest.candidates(pick.normal(size=(50, 8)), 1000))) == 50
+    # A quarter of the rows in each tree share two or three bits of the 32.
+    assert len(searches) < 10 * 2 * 4
+
+
 def test_chats_follow_quotations(spark):
     # Made-up messages; 4 answers 1 although 3 came between them.
     rows = [
