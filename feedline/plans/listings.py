listing_matches: cut each film's title once, not for each number of edits

Symptom: Matching listings shuffled far more than it read: 2,077 MB written and 2,334 MB read for 132 MB of listings and films.
Evidence: Two thirds of it were title parts. Each film was cut anew for every number of edits that a fitting title can have, 10 rows a film, and each row carried an 8-byte hash.
Fix: A film is cut once, into one part more than the most edits. A listing's title looks only for as many of these parts as its own edits need. Parts are known by a 4-byte hash. Shorter parts give more pairs to compare, so the edit distance now stops at the largest one that fits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 812 -> 781 s, shuffle 2.19 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 10 -> 10 s, peak JVM execution memory of a task 269 -> 252 MB; at 6 GB of input CPU 4797 -> 3255 s, shuffle 12.97 -> 10.23 GB, spill 0.00 -> 0.00 GB, read 0.63 -> 0.63 GB, longest task 39 -> 38 s, peak JVM execution memory of a task 352 -> 352 MB; with hot keys, at 1 GB of input CPU 700 -> 605 s, shuffle 2.19 -> 1.73 GB, spill 0.00 -> 0.00 GB, read 0.10 -> 0.10 GB, longest task 9 -> 9 s, peak JVM execution memory of a task 269 -> 252 MB.

@@ -3,8 +3,8 @@
 Titles are compared by edit distance. A film fits if its year is the same and at most
 a fifth of the longer title would have to change. Most listings repeat a film's title,
 and for these an equality join is enough. For the rest, films are cut into one more
-part than edits are allowed: however the edits fall, one part is left whole and stands
-in the listing's title, hardly shifted. A join on these parts finds all candidates.
+part than any fitting title has edits: however the edits fall, one part is left whole and
+stands in the listing's title, hardly shifted. A join on these parts finds all candidates.
 """
 
 from __future__ import annotations
@@ -43,31 +43,36 @@ def typed_listings(lines: DataFrame) -> DataFrame:
     )
 
 
-def title_parts(length: Column, edits: Column) -> Column:
+def _fifth(length: Column) -> Column:
+    return F.floor(length / 5).cast("int")
+
+
+def most_edits(length: Column) -> Column:
+    """The edits between a film's title of that length and the longest title that it fits."""
+    return _fifth(F.floor(length * 5 / 4))
+
+
+def title_parts(length: Column, most: Column) -> Column:
     """``part, start, size`` of the parts into which a film's title of that length is cut:
-    one more than ``edits``."""
-    cut = lambda part: F.floor(part * length / (edits + 1))
+    one more than ``most``, its ``most_edits``."""
+    cut = lambda part: F.floor(part * length / (most + 1))
     return F.transform(
-        F.sequence(F.lit(0), edits),
+        F.sequence(F.lit(0), most),
         lambda part: F.struct(part.alias("part"), cut(part).cast("int").alias("start"), (cut(part + 1) - cut(part)).cast("int").alias("size")),
     )
 
 
-def _fifth(length: Column) -> Column:
-    return F.floor(length / 5).cast("int")
-
-
 def _known_by(start: Column) -> Column:
-    """A number for a part's text and place, which keeps the joined rows short."""
-    return F.xxhash64("length", "edits", "cut.part", F.substr("key", start + 1, F.col("cut.size"))).alias("known_by")
+    """A short number for a part's text and place. Different parts may share one, as the
+    titles are compared afterwards."""
+    return F.hash("length", "cut.part", F.substr("key", start + 1, F.col("cut.size"))).alias("known_by")
 
 
 def film_parts(films: DataFrame) -> DataFrame:
-    """``year, key, known_by``: each film's title, cut for every number of edits that a fitting title can have."""
+    """``year, key, known_by``: each part of each film's title."""
     length = F.length("key")
-    edits = F.explode(F.sequence(_fifth(length), _fifth(F.floor(length * 5 / 4)))).alias("edits")
-    cut = films.select("year", "key", length.alias("length"), edits)
-    cut = cut.select("*", F.explode(title_parts(F.col("length"), F.col("edits"))).alias("cut"))
+    cut = films.select("year", "key", length.alias("length"), most_edits(length).alias("most"))
+    cut = cut.select("*", F.explode(title_parts(F.col("length"), F.col("most"))).alias("cut"))
     return cut.select("year", "key", _known_by(F.col("cut.start")))
 
 
@@ -75,14 +80,15 @@ def sought_parts(wanted: DataFrame) -> DataFrame:
     """``year, key, known_by``: the parts of fitting films that can stand in each wanted title.
 
     Take the first part up to which there are fewer edits than parts. It is whole, has as
-    many edits before it as parts, and the rest after it. So it can have moved no further
-    than its number from the start, and than the edits left from the end.
+    many edits before it as parts, and the rest after it. So no more parts than edits come
+    before it, and it can have moved no further than its number from the start, and than
+    the edits left from the end.
     """
     length = F.length("key")
-    least, most = F.ceil(length * 4 / 5).cast("int"), F.floor(length * 5 / 4).cast("int")
-    lengths = wanted.select("year", "key", F.explode(F.sequence(least, most)).alias("length"))
-    lengths = lengths.withColumn("edits", _fifth(F.greatest(length, F.col("length"))))
-    cut = lengths.select("*", F.explode(title_parts(F.col("length"), F.col("edits"))).alias("cut"))
+    shortest, longest = F.ceil(length * 4 / 5).cast("int"), F.floor(length * 5 / 4).cast("int")
+    lengths = wanted.select("year", "key", F.explode(F.sequence(shortest, longest)).alias("length"))
+    lengths = lengths.withColumns({"edits": _fifth(F.greatest(length, F.col("length"))), "most": most_edits(F.col("length"))})
+    cut = lengths.select("*", F.explode(title_parts(F.col("length"), F.col("most"))).alias("cut")).where("cut.part <= edits")
     start, before, after = F.col("cut.start"), F.col("cut.part"), F.col("edits") - F.col("cut.part")
     longer = length - F.col("length")
     first = F.greatest(start - before, start + longer - after, F.lit(0))
@@ -95,8 +101,10 @@ def close_titles(wanted: DataFrame, films: DataFrame) -> DataFrame:
     """``year, key, film_key, distance`` for titles of equal ``year`` that differ by at most a
     fifth of the longer one. Both tables have distinct rows of ``year`` and ``key``, the plain title."""
     pairs = sought_parts(wanted).join(film_parts(films).withColumnRenamed("key", "film_key"), ["year", "known_by"])
-    measured = pairs.select("year", "key", "film_key", F.levenshtein("key", "film_key").alias("distance"))
-    return measured.where(F.col("distance") <= _fifth(F.greatest(F.length("key"), F.length("film_key")))).distinct()
+    most = _fifth(F.greatest(F.length("key"), F.length("film_key")))
+    # With a limit the comparison ends early, and gives -1 for titles that differ more.
+    distance = F.call_function("levenshtein", F.col("key"), F.col("film_key"), most)
+    return pairs.select("year", "key", "film_key", distance.alias("distance")).where("distance >= 0").distinct()
 
 
 def matched_listings(listings: DataFrame, catalogue: DataFrame) -> DataFrame:

@@ -76,4 +76,28 @@ def test_titles_are_sought_by_few_parts(spark):
     # Each of these rows is shuffled, so their number decides how much disk a large catalogue needs.
     title = spark.createDataFrame([(1990, "abcdefghijklmnopqrst")], "year INT, key STRING")
     assert listings.sought_parts(title).count() < 150
-    assert listings.film_parts(title).count() < 20
+    # One part more than the edits to the longest title that fits, which has 25 letters.
+    assert listings.film_parts(title).count() == 6
+
+
+def test_titles_that_fit_by_a_hair(spark):
+    # Every length up to 45 with as many edits as just fit, and with one more.
+    pick = random.Random(9)
+    letters = lambda n: [pick.choice("abcdef") for _ in range(n)]
+    wanted, films = set(), set()
+    for length in range(46):
+        for _ in range(12):
+            film = letters(length)
+            title, edits = film[:], max(length // 5, 5 * length // 4 // 5) + pick.randrange(2)
+            kind = pick.choice(["change", "add", "drop", "mixed"])
+            for _ in range(edits):
+                at = pick.randrange(len(title) + 1)
+                how = pick.choice(["change", "add", "drop"]) if kind == "mixed" else kind
+                title[at : at + (how != "add")] = letters(how != "drop")
+            wanted.add("".join(title))
+            films.add("".join(film))
+    rows = lambda titles: spark.createDataFrame([(1990, title) for title in sorted(titles)], "year INT, key STRING")
+    found = {(r["key"], r["film_key"]): r["distance"] for r in listings.close_titles(rows(wanted), rows(films)).collect()}
+    near = ((a, b) for a in wanted for b in films if 5 * abs(len(a) - len(b)) <= max(len(a), len(b)))
+    assert found == {(a, b): d for a, b in near if 5 * (d := distance(a, b)) <= max(len(a), len(b))}
+    assert len(found) > 200
